@@ -65,9 +65,16 @@ FLIGHT_KEY = ["source", "dest", "travelDate"]
 BOOKING_ORDER = ["travelDate", "bookingTime", "source_file", "row_no"]
 
 
-def distinct_deliveries(raw: DataFrame, key=DELIVERY_KEY) -> DataFrame:
-    """One row per delivered row; identical copies collapse (partial aggregation)."""
-    return raw.dropDuplicates(list(key))
+def distinct_deliveries(raw: DataFrame) -> DataFrame:
+    """One row per delivered row: identical copies collapse.
+
+    A row delivered twice is identical in every column, so a plain
+    ``distinct`` over the columns at hand gives one row per
+    ``(source_file, row_no)``. Grouping on every column keeps the aggregation
+    hash-based with map-side combining, where keeping ``first()`` of each
+    text column for a key would force a sort-based aggregation.
+    """
+    return raw.distinct()
 
 
 def typed_fields(raw: DataFrame) -> dict[str, Column]:

@@ -9,13 +9,16 @@ hot value of a leading column is still split across partitions.
 
 The tagged rows are checkpointed to the shared checkpoint folder before the
 counts are taken, so the counts and the positions always come from the same
-materialized data, and a lost executor cannot renumber anything.
+materialized data, and a lost executor cannot renumber anything. The input is
+persisted while the range boundaries are sampled and the checkpoint is
+written, so its plan runs once instead of once per job.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,12 +46,16 @@ def dense_ids(
     checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c) if isinstance(c, str) else c for c in order]
-    tagged = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn(_POS, F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        tagged = (
+            source.repartitionByRange(n, *order)
+            .sortWithinPartitions(*order)
+            .withColumn(_POS, F.monotonically_increasing_id())
+            .checkpoint(eager=True)
+        )
+    finally:
+        source.unpersist()
     part = F.shiftright(F.col(_POS), _LOCAL_BITS)
     local = F.col(_POS).bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     offsets = (

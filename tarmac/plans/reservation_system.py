@@ -226,16 +226,18 @@ def csv_read_inferred(spark: SparkSession, data_dir: str, output_dir: str | None
 # --- row-level views of the raw bookings -------------------------------------
 
 
-def _distinct_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+def _distinct_raw(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    """One row per delivered row, with only the delivery key and ``fields`` read."""
     prepare(spark)
-    return cleaning.distinct_deliveries(read_table(spark, data_dir, BOOKING_REQUESTS))
+    raw = read_table(spark, data_dir, BOOKING_REQUESTS).select(*cleaning.DELIVERY_KEY, *fields)
+    return cleaning.distinct_deliveries(raw)
 
 
 def parse_time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered row's raw bookingTime and its zero-padded time of day (or NULL)."""
     from tarmac.functions import parse_time_of_day as parse
 
-    return _distinct_raw(spark, data_dir).select(
+    return _distinct_raw(spark, data_dir, "bookingTime").select(
         "source_file", "row_no", F.col("bookingTime").alias("raw"), parse("bookingTime").alias("booking_time")
     )
 
@@ -244,7 +246,7 @@ def parse_travel_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered row's raw travelDate and its parsed timestamp (or NULL)."""
     from tarmac.functions import parse_travel_date as parse
 
-    return _distinct_raw(spark, data_dir).select(
+    return _distinct_raw(spark, data_dir, "travelDate").select(
         "source_file", "row_no", F.col("travelDate").alias("raw"), parse("travelDate").alias("travel_date")
     )
 
@@ -253,7 +255,7 @@ def parse_party_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered row's party size and age as 32-bit integers (or NULL)."""
     from tarmac.functions import parse_int32
 
-    return _distinct_raw(spark, data_dir).select(
+    return _distinct_raw(spark, data_dir, "npass", "age").select(
         "source_file", "row_no", parse_int32("npass").alias("npass"), parse_int32("age").alias("age")
     )
 

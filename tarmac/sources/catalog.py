@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tarmac.session import checkpoint_dir
 
 
-def _shared_base(spark: SparkSession) -> str:
+def shared_base(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint folder, where jobs keep their working tables."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
@@ -30,7 +31,7 @@ def default_tables_root(spark: SparkSession, data_dir: str) -> str:
     """A per-input folder for result tables beside the shared checkpoint folder."""
     digest = hashlib.md5(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
     leaf = data_dir.rstrip("/").rsplit("/", 1)[-1] or "data"
-    return f"{_shared_base(spark)}/tarmac-tables/{leaf}-{digest}"
+    return f"{shared_base(spark)}/tarmac-tables/{leaf}-{digest}"
 
 
 def new_run_id() -> str:
