@@ -307,3 +307,123 @@ def wide_table_dependency_check(spark: SparkSession, data_dir: str) -> DataFrame
         for lhs, attrs in WIDE_DEPENDENCIES
     ]
     return _union_all(parts)
+
+
+# --- the same tables in plain SQL (DuckDB dialect), used to test the jobs ------
+
+#: Distinct deliveries with the ten fields blank-as-NULL and strictly parsed.
+TYPED_BOOKINGS_SQL = """
+SELECT source_file, row_no, file_time,
+  NULLIF(firstname, '') AS firstname,
+  NULLIF(lastname, '') AS lastname,
+  NULLIF(address, '') AS address,
+  CASE WHEN regexp_full_match(age, '-?[0-9]+') THEN TRY_CAST(age AS INTEGER) END AS age,
+  NULLIF(source, '') AS source,
+  NULLIF(dest, '') AS dest,
+  CASE WHEN regexp_full_match(travelDate, '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?')
+        AND (length(travelDate) = 10 OR substr(travelDate, 12, 2) <= '23')
+       THEN TRY_CAST(travelDate AS TIMESTAMP) END AS travelDate,
+  NULLIF(class, '') AS class,
+  CASE WHEN regexp_full_match(bookingTime, '[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}')
+        AND TRY_CAST(split_part(bookingTime, ':', 1) AS INTEGER) <= 23
+        AND TRY_CAST(split_part(bookingTime, ':', 2) AS INTEGER) <= 59
+        AND TRY_CAST(split_part(bookingTime, ':', 3) AS INTEGER) <= 59
+       THEN lpad(split_part(bookingTime, ':', 1), 2, '0') || ':' ||
+            lpad(split_part(bookingTime, ':', 2), 2, '0') || ':' ||
+            lpad(split_part(bookingTime, ':', 3), 2, '0') END AS bookingTime,
+  CASE WHEN regexp_full_match(npass, '-?[0-9]+') THEN TRY_CAST(npass AS INTEGER) END AS npass
+FROM (SELECT DISTINCT * FROM booking_requests)
+"""
+
+#: The passenger table: valid bookings numbered in booking order, with flight ids.
+CLEAN_BOOKINGS_SQL = f"""
+WITH typed AS ({TYPED_BOOKINGS_SQL}),
+kept AS (
+  SELECT * FROM typed
+  WHERE npass <> 0 AND firstname IS NOT NULL AND lastname IS NOT NULL AND address IS NOT NULL
+    AND age IS NOT NULL AND source IS NOT NULL AND dest IS NOT NULL AND travelDate IS NOT NULL
+    AND class IS NOT NULL AND bookingTime IS NOT NULL AND npass IS NOT NULL
+),
+numbered AS (
+  SELECT *, row_number() OVER (ORDER BY travelDate, bookingTime, source_file, row_no) - 1 AS PassengerID
+  FROM kept
+),
+flights AS (
+  SELECT source, dest, travelDate,
+         'F' || CAST(row_number() OVER (ORDER BY min(PassengerID)) AS VARCHAR) AS Flight_ID
+  FROM numbered GROUP BY source, dest, travelDate
+)
+SELECT n.PassengerID, n.firstname, n.lastname, n.address, n.age, n.source, n.dest, n.travelDate,
+       n.class, n.bookingTime, n.npass, f.Flight_ID
+FROM numbered n JOIN flights f USING (source, dest, travelDate)
+"""
+
+PARSE_TIME_OF_DAY_SQL = f"""
+SELECT t.source_file, t.row_no, r.bookingTime AS raw, t.bookingTime AS booking_time
+FROM ({TYPED_BOOKINGS_SQL}) t
+JOIN (SELECT DISTINCT source_file, row_no, bookingTime FROM booking_requests) r USING (source_file, row_no)
+"""
+
+PARSE_TRAVEL_DATE_SQL = f"""
+SELECT t.source_file, t.row_no, r.travelDate AS raw, t.travelDate AS travel_date
+FROM ({TYPED_BOOKINGS_SQL}) t
+JOIN (SELECT DISTINCT source_file, row_no, travelDate FROM booking_requests) r USING (source_file, row_no)
+"""
+
+PARSE_PARTY_SIZE_SQL = f"SELECT source_file, row_no, npass, age FROM ({TYPED_BOOKINGS_SQL})"
+
+DUPLICATE_DELIVERIES_SQL = """
+SELECT source_file, row_no, count(*) AS copies
+FROM booking_requests GROUP BY source_file, row_no HAVING count(*) > 1
+"""
+
+BOOKING_QUARANTINE_SQL = f"""
+WITH raw AS (SELECT DISTINCT * FROM booking_requests),
+typed AS ({TYPED_BOOKINGS_SQL}),
+judged AS (
+  SELECT r.*,
+    CASE
+      WHEN t.npass = 0 THEN 'npass_zero'
+      WHEN NULLIF(r.firstname, '') IS NULL OR NULLIF(r.lastname, '') IS NULL OR NULLIF(r.address, '') IS NULL
+        OR NULLIF(r.age, '') IS NULL OR NULLIF(r.source, '') IS NULL OR NULLIF(r.dest, '') IS NULL
+        OR NULLIF(r.travelDate, '') IS NULL OR NULLIF(r.class, '') IS NULL
+        OR NULLIF(r.bookingTime, '') IS NULL OR NULLIF(r.npass, '') IS NULL THEN 'missing_field'
+      WHEN t.npass IS NULL THEN 'bad_npass'
+      WHEN t.age IS NULL THEN 'bad_age'
+      WHEN t.travelDate IS NULL THEN 'bad_travel_date'
+      WHEN t.bookingTime IS NULL THEN 'bad_booking_time'
+    END AS reason
+  FROM raw r JOIN typed t USING (source_file, row_no)
+)
+SELECT source_file, row_no, reason, firstname, lastname, address, age, source, dest, travelDate,
+       class, bookingTime, npass
+FROM judged WHERE reason IS NOT NULL
+"""
+
+FLIGHTS_TABLE_SQL = f"""
+SELECT DISTINCT Flight_ID, source, dest AS destination, travelDate FROM ({CLEAN_BOOKINGS_SQL})
+"""
+
+CLASS_TABLE_SQL = f"SELECT DISTINCT class AS Class_type FROM ({CLEAN_BOOKINGS_SQL})"
+
+SEATS_TABLE_SQL = "SELECT class_type AS Class_type, max_seats FROM cabins"
+
+AIRPORT_LIST_SQL = "SELECT iata_code AS IATA_code FROM airport_codes WHERE iata_code IS NOT NULL AND iata_code <> ''"
+
+PASSENGER_PREVIEW_SQL = f"SELECT * FROM ({CLEAN_BOOKINGS_SQL}) WHERE PassengerID < 5"
+
+#: Seats granted per booking before cabins: the flight's capacity minus the
+#: positive demand of the earlier bookings, clamped to the party size.
+ADMIT_BOOKINGS_SQL = f"""
+WITH p AS ({CLEAN_BOOKINGS_SQL}),
+cap AS (SELECT sum(max_seats) AS c FROM cabins),
+prior AS (
+  SELECT PassengerID, Flight_ID, npass,
+         coalesce(sum(CASE WHEN npass > 0 THEN CAST(npass AS BIGINT) END) OVER (
+           PARTITION BY Flight_ID ORDER BY PassengerID ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before
+  FROM p
+)
+SELECT PassengerID, Flight_ID, npass AS requested,
+       CAST(CASE WHEN npass < 1 THEN 0 ELSE greatest(0, least(npass, (SELECT c FROM cap) - before)) END AS INTEGER) AS granted
+FROM prior
+"""
