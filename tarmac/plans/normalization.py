@@ -335,3 +335,79 @@ def normalize_and_replace(
             )
         )
     return deps._union_all(summaries)
+
+
+# --- results in plain SQL (DuckDB dialect), used to test the jobs ---------------
+# They state the results for the shipped declarations: the key (PassengerID,
+# Flight_ID, res_ID, check_in_ID) and the split by dependencies 2 to 5.
+
+NULL_KEY_ROWS_SQL = """
+SELECT * FROM legacy_manifest
+WHERE PassengerID IS NULL OR Flight_ID IS NULL OR res_ID IS NULL OR check_in_ID IS NULL
+"""
+
+DUPLICATE_KEYS_SQL = """
+SELECT PassengerID, Flight_ID, res_ID, check_in_ID, count(*) AS n
+FROM legacy_manifest GROUP BY PassengerID, Flight_ID, res_ID, check_in_ID HAVING count(*) > 1
+"""
+
+DECOMPOSE_PASSENGERS_SQL = """
+SELECT PassengerID, firstname, lastname, address, age, class, bookingTime, npass FROM (
+  SELECT *, row_number() OVER (PARTITION BY PassengerID ORDER BY res_ID NULLS LAST) AS rn
+  FROM legacy_manifest WHERE PassengerID IS NOT NULL
+) WHERE rn = 1
+"""
+
+DECOMPOSE_FLIGHTS_SQL = """
+SELECT Flight_ID, source, dest, travelDate FROM (
+  SELECT *, row_number() OVER (PARTITION BY Flight_ID ORDER BY PassengerID NULLS LAST, res_ID NULLS LAST) AS rn
+  FROM legacy_manifest WHERE Flight_ID IS NOT NULL
+) WHERE rn = 1
+"""
+
+DECOMPOSE_RESERVATIONS_SQL = """
+SELECT res_ID, seat_num FROM (
+  SELECT *, row_number() OVER (PARTITION BY res_ID ORDER BY PassengerID NULLS LAST) AS rn
+  FROM legacy_manifest WHERE res_ID IS NOT NULL
+) WHERE rn = 1
+"""
+
+DECOMPOSE_CHECK_INS_SQL = """
+SELECT check_in_ID, checkInDate FROM (
+  SELECT *, row_number() OVER (PARTITION BY check_in_ID ORDER BY PassengerID NULLS LAST, res_ID NULLS LAST) AS rn
+  FROM legacy_manifest WHERE check_in_ID IS NOT NULL
+) WHERE rn = 1
+"""
+
+DECOMPOSE_LINK_SQL = "SELECT DISTINCT PassengerID, Flight_ID, res_ID, check_in_ID FROM legacy_manifest"
+
+DECOMPOSITION_REJOIN_CHECK_SQL = f"""
+WITH joined AS (
+  SELECT l.PassengerID, p.firstname, p.lastname, p.address, p.age, f.source, f.dest, f.travelDate,
+         p.class, p.bookingTime, p.npass, l.Flight_ID, l.res_ID, r.seat_num, l.check_in_ID, c.checkInDate
+  FROM ({DECOMPOSE_LINK_SQL}) l
+  LEFT JOIN ({DECOMPOSE_PASSENGERS_SQL}) p ON p.PassengerID = l.PassengerID
+  LEFT JOIN ({DECOMPOSE_FLIGHTS_SQL}) f ON f.Flight_ID = l.Flight_ID
+  LEFT JOIN ({DECOMPOSE_RESERVATIONS_SQL}) r ON r.res_ID = l.res_ID
+  LEFT JOIN ({DECOMPOSE_CHECK_INS_SQL}) c ON c.check_in_ID = l.check_in_ID
+),
+original AS (SELECT DISTINCT * FROM legacy_manifest)
+SELECT 'lost' AS side, * FROM (SELECT * FROM original EXCEPT SELECT * FROM joined)
+UNION ALL
+SELECT 'spurious' AS side, * FROM (SELECT * FROM joined EXCEPT SELECT * FROM original)
+"""
+
+CHECK_1NF_SQL = """
+WITH stats AS (
+  SELECT count(*) FILTER (WHERE PassengerID IS NULL OR Flight_ID IS NULL OR res_ID IS NULL OR check_in_ID IS NULL)
+           AS n_null_key_rows,
+         count(*) - (SELECT count(*) FROM (SELECT DISTINCT PassengerID, Flight_ID, res_ID, check_in_ID
+                                            FROM legacy_manifest)) AS n_duplicate_rows
+  FROM legacy_manifest
+)
+SELECT n_null_key_rows = 0 AND n_duplicate_rows = 0 AS ok,
+       CASE WHEN n_null_key_rows > 0 THEN 'Primary key has null values.'
+            WHEN n_duplicate_rows > 0 THEN 'Found duplicate values in keys.' END AS reason,
+       n_null_key_rows, n_duplicate_rows
+FROM stats
+"""

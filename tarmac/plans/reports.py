@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions import label_number
 from tarmac.operators.joins import join_dimension
-from tarmac.plans.reservation_system import ReservationSystem
+from tarmac.plans.reservation_system import CLEAN_BOOKINGS_SQL, ReservationSystem
 from tarmac.sources import codes
 from tarmac.sources.datasets import AIRPORT_CODES, read_table
 
@@ -293,3 +293,38 @@ def approx_distinct_travellers(spark: SparkSession, data_dir: str, rsd: float =
     return passenger.groupBy("source", "dest").agg(
         F.greatest(F.lit(1), F.approx_count_distinct(traveller, rsd)).cast("long").alias("est_travellers")
     )
+
+
+# --- the same reports in plain SQL (DuckDB dialect), used to test the jobs -----
+
+ROUTE_REQUEST_COUNTS_SQL = f"""
+SELECT source, dest, count(*) AS total_requests FROM ({CLEAN_BOOKINGS_SQL}) GROUP BY source, dest
+"""
+
+TOP_ROUTES_SQL = f"""
+SELECT source, dest, count(*) AS total_requests
+FROM ({CLEAN_BOOKINGS_SQL})
+WHERE travelDate >= TIMESTAMP '{TOP_ROUTES_FROM}' AND travelDate < TIMESTAMP '{TOP_ROUTES_BEFORE}'
+GROUP BY source, dest
+ORDER BY total_requests DESC, source, dest
+LIMIT 3
+"""
+
+FLIGHT_SCHEDULE_SQL = f"""
+SELECT DISTINCT Flight_ID, source, dest, travelDate
+FROM ({CLEAN_BOOKINGS_SQL})
+WHERE source = '{DEFAULT_SOURCE}' AND dest = '{DEFAULT_DEST}'
+  AND travelDate BETWEEN TIMESTAMP '{SCHEDULE_FROM}' AND TIMESTAMP '{SCHEDULE_TO}'
+"""
+
+UNKNOWN_AIRPORT_BOOKINGS_SQL = f"""
+WITH p AS ({CLEAN_BOOKINGS_SQL}),
+known AS (SELECT DISTINCT iata_code AS code FROM airport_codes WHERE iata_code IS NOT NULL AND iata_code <> ''),
+flags AS (
+  SELECT PassengerID, source, dest,
+         source IN (SELECT code FROM known) AS source_known,
+         dest IN (SELECT code FROM known) AS dest_known
+  FROM p
+)
+SELECT * FROM flags WHERE NOT source_known OR NOT dest_known
+"""

@@ -113,3 +113,18 @@ def reservation_edits_apply(spark: SparkSession, data_dir: str, store: TableStor
     store.write_version(rejected, "Reservations_rejected_edits")
     saved, _ = store.write_version(table, "Reservations_edited")
     return saved
+
+
+# --- results in plain SQL (DuckDB dialect), used to test the jobs ---------------
+
+RESERVATIONS_AS_TEXT_SQL = f"""
+SELECT CAST(res_ID AS VARCHAR) AS res_ID, seat_num FROM ({normalization.DECOMPOSE_RESERVATIONS_SQL})
+"""
+
+TOP_RESERVATIONS_TEXT_SQL = f"SELECT * FROM ({RESERVATIONS_AS_TEXT_SQL}) ORDER BY res_ID DESC LIMIT 5"
+
+INSERT_RESERVATION_SQL = f"""
+SELECT * FROM ({RESERVATIONS_AS_TEXT_SQL}) UNION ALL SELECT '{SAMPLE_RESERVATION[0]}', '{SAMPLE_RESERVATION[1]}'
+"""
+
+DELETE_RESERVATION_SQL = RESERVATIONS_AS_TEXT_SQL
