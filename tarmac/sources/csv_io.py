@@ -31,6 +31,12 @@ CSV_OPTIONS = {
     "multiLine": "true",
 }
 
+#: Reading tells the two empty fields apart: an unquoted empty field is NULL
+#: and a quoted one (``""``) the empty string. The reader maps a field to NULL
+#: when it equals ``nullValue`` and a quoted empty field to ``emptyValue``, so
+#: ``nullValue`` is set to a character that never occurs in the text.
+READ_OPTIONS = dict(CSV_OPTIONS, nullValue="\u0000", emptyValue="")
+
 WIDE_SCHEMA = StructType(
     [
         StructField("PassengerID", LongType()),
@@ -60,12 +66,12 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV written by :func:`write_csv` with a known schema."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV with a header, inferring column types from the text."""
-    opts = dict(CSV_OPTIONS, inferSchema="true")
+    opts = dict(READ_OPTIONS, inferSchema="true")
     opts.pop("timestampNTZFormat")
     return spark.read.options(**opts).option("preferDate", "false").csv(path)
 
