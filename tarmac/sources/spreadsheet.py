@@ -92,12 +92,13 @@ def read_spreadsheet_xml(spark: SparkSession, path: str) -> DataFrame:
     """Read SpreadsheetML files into sheet rows: source_file, sheet_no, row_no, cells.
 
     Each ``Worksheet`` element is one record, so rows keep their order inside
-    a sheet; sheets are numbered by their position in the file.
+    a sheet; sheets are numbered by their position in the file. Namespaces are
+    ignored, so ``ss:Index`` and ``ss:Type`` are read as ``Index`` and ``Type``.
     """
     cell = StructType(
         [
-            StructField("_ss:Index", IntegerType()),
-            StructField("Data", StructType([StructField("_VALUE", StringType()), StructField("_ss:Type", StringType())])),
+            StructField("_Index", IntegerType()),
+            StructField("Data", StructType([StructField("_VALUE", StringType()), StructField("_Type", StringType())])),
         ]
     )
     sheet = StructType(
@@ -130,7 +131,7 @@ def read_spreadsheet_xml(spark: SparkSession, path: str) -> DataFrame:
     cells = F.transform(
         F.coalesce(F.col("row.Cell"), F.array()),
         lambda c: F.struct(
-            c["_ss:Index"].alias("ss_index"), c["Data"]["_VALUE"].alias("value"), c["Data"]["_ss:Type"].alias("value_type")
+            c["_Index"].alias("ss_index"), c["Data"]["_VALUE"].alias("value"), c["Data"]["_Type"].alias("value_type")
         ),
     )
     return per_sheet.join(offsets, ["source_file", "sheet_no"]).select(

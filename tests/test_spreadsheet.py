@@ -46,3 +46,35 @@ def test_header_names_columns_per_file(spark):
     df = spark.createDataFrame(data, "source_file string, sheet_no int, row_no long, values array<string>")
     got = sorted(tuple(r) for r in promote_header(df.drop("sheet_no"), fields).collect())
     assert got == [("f1", 1, "1", "2", "3"), ("f2", 1, "1", None, "3")]
+
+
+# A made-up SpreadsheetML 2003 workbook: two sheets, a sparse row, an empty cell.
+WORKBOOK = """<?xml version="1.0"?>
+<Workbook xmlns="urn:schemas-microsoft-com:office:spreadsheet"
+ xmlns:ss="urn:schemas-microsoft-com:office:spreadsheet">
+ <Worksheet ss:Name="one">
+  <Table>
+   <Row><Cell><Data ss:Type="String">x</Data></Cell><Cell><Data ss:Type="String">y</Data></Cell></Row>
+   <Row><Cell><Data ss:Type="String"> a </Data></Cell><Cell ss:Index="3"><Data ss:Type="Number">3</Data></Cell></Row>
+  </Table>
+ </Worksheet>
+ <Worksheet ss:Name="two">
+  <Table>
+   <Row><Cell/><Cell><Data ss:Type="String">b</Data></Cell></Row>
+  </Table>
+ </Worksheet>
+</Workbook>
+"""
+
+
+def test_read_spreadsheet_xml(spark, scratch):
+    import os
+
+    from tarmac.sources.spreadsheet import read_spreadsheet_xml
+
+    path = os.path.join(scratch, "book.xml")
+    with open(path, "w") as fh:
+        fh.write(WORKBOOK)
+    rows = read_spreadsheet_xml(spark, path)
+    got = {r.row_no: (r.sheet_no, r["values"]) for r in expand_cells(rows).collect()}
+    assert got == {0: (1, ["x", "y"]), 1: (1, [" a ", None, "3"]), 2: (2, [None, "b"])}
