@@ -161,14 +161,27 @@ def dependency_stats(df: DataFrame, lhs: Sequence[str], attrs: Sequence[str]) ->
     )
 
 
-def determined_columns(df: DataFrame, lhs: Sequence[str], attrs: Sequence[str]) -> DataFrame:
-    """For every a in attrs: attr and determined (no two rows agree on lhs and differ on a)."""
+def _differs_by_hash(a: str) -> Column:
+    """True when a group surely holds two different values of ``a`` (NULL being a value).
+
+    Different 64-bit hashes mean different values, and a group with both NULL
+    and non-NULL rows differs too. The aggregates are fixed-width longs, so the
+    grouping stays hash-based and ships eight bytes per column.
+    """
+    h = F.xxhash64(_c(a))
+    n = F.count(_c(a))
+    return (F.min(h) != F.max(h)) | ((n > 0) & (n < F.count(F.lit(1))))
+
+
+def _differs_exactly(a: str) -> Column:
+    """True when a group holds two different values of ``a``, compared exactly."""
+    return F.min(F.struct(_c(a))) != F.max(F.struct(_c(a)))
+
+
+def _determined(df: DataFrame, lhs: Sequence[str], attrs: Sequence[str], differs) -> DataFrame:
     attrs = list(attrs)
     per_group = df.groupBy(*[_c(c) for c in lhs]).agg(
-        *[
-            (F.min(F.struct(_c(a))) != F.max(F.struct(_c(a)))).alias(f"__x{i}")
-            for i, a in enumerate(attrs)
-        ]
+        *[differs(a).alias(f"__x{i}") for i, a in enumerate(attrs)]
     )
     verdict = per_group.agg(*[F.max(F.col(f"__x{i}").cast("int")).alias(f"__m{i}") for i in range(len(attrs))])
     rows = F.array(
@@ -180,6 +193,42 @@ def determined_columns(df: DataFrame, lhs: Sequence[str], attrs: Sequence[str])
     return verdict.select(F.explode(rows).alias("r")).select("r.attr", "r.determined")
 
 
+def determined_columns(df: DataFrame, lhs: Sequence[str], attrs: Sequence[str]) -> DataFrame:
+    """For every a in attrs: attr and determined (no two rows agree on lhs and differ on a).
+
+    NULL counts as a value equal to itself and repeated rows count.
+    """
+    return _determined(df, lhs, attrs, _differs_exactly)
+
+
+def determined_pairs(df: DataFrame, lhs_columns: Sequence[Sequence[str]], attrs_of) -> DataFrame:
+    """Every (lhs, attr) with attr in ``attrs_of(lhs)`` that lhs determines in the data.
+
+    Two passes keep the common case cheap and the answer exact: a hashed pass
+    rules out every pair whose group shows two different hashes, and only the
+    remaining candidates (few, for real tables) are checked by comparing the
+    values themselves. The candidates are a bounded list of column names.
+    """
+    hashed = _union_all(
+        _determined(df, lhs, attrs_of(lhs), _differs_by_hash).select(
+            F.array(*[F.lit(c) for c in lhs]).alias("lhs"), "attr", "determined"
+        )
+        for lhs in lhs_columns
+    )
+    candidates: dict[tuple[str, ...], list[str]] = {}
+    for r in hashed.filter("determined").collect():
+        candidates.setdefault(tuple(r.lhs), []).append(r.attr)
+    exact = [
+        _determined(df, list(lhs), attrs, _differs_exactly)
+        .filter("determined")
+        .select(F.array(*[F.lit(c) for c in lhs]).alias("lhs"), "attr")
+        for lhs, attrs in candidates.items()
+    ]
+    if not exact:
+        return df.sparkSession.createDataFrame([], "lhs array<string>, attr string")
+    return _union_all(exact)
+
+
 def validate_dependencies(df: DataFrame, fds: Sequence[Dependency]) -> DataFrame:
     """decl_id, lhs, attr, holds, violating_groups, redundant_rows for each declared pair."""
     parts = [
@@ -197,18 +246,15 @@ def validate_dependencies(df: DataFrame, fds: Sequence[Dependency]) -> DataFrame
 def attribute_closure(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every other column, with whether ``columns`` determine it in the data."""
     others = [c for c in df.columns if c not in set(columns)]
-    return determined_columns(df, columns, others)
+    found = determined_pairs(df, [list(columns)], lambda lhs: others).select("attr", F.lit(True).alias("__d"))
+    every = df.sparkSession.createDataFrame([(c,) for c in others], "attr string")
+    return every.join(found, "attr", "left").select("attr", F.coalesce("__d", F.lit(False)).alias("determined"))
 
 
 def discover_dependencies(df: DataFrame) -> DataFrame:
     """Every single-column dependency ``lhs -> rhs`` that holds in the rows."""
-    parts = [
-        determined_columns(df, [lhs], [c for c in df.columns if c != lhs])
-        .filter("determined")
-        .select(F.lit(lhs).alias("lhs"), F.col("attr").alias("rhs"))
-        for lhs in df.columns
-    ]
-    return _union_all(parts)
+    found = determined_pairs(df, [[c] for c in df.columns], lambda lhs: [c for c in df.columns if c not in lhs])
+    return found.select(F.col("lhs")[0].alias("lhs"), F.col("attr").alias("rhs"))
 
 
 def superkey_check(df: DataFrame, column_sets: Sequence[Dependency], keys: Sequence[Sequence[str]]) -> DataFrame:

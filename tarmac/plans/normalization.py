@@ -169,31 +169,35 @@ def approx_fd_strength(spark: SparkSession, data_dir: str, rsd: float = 0.01) ->
     is 1 when every lhs combination has one attr value.
     """
     manifest, decls = _inputs(spark, data_dir)
-    parts = []
-    for fd in decls.fds:
+    fds = [fd for fd in decls.fds if fd.rhs]
+    if not fds:
+        return _empty(spark, "decl_id int, attr string, est_lhs_values bigint, est_pairs bigint, strength double")
+    aggs = []
+    for j, fd in enumerate(fds):
         lhs = F.struct(*[F.col(f"`{c}`") for c in fd.lhs])
-        aggs = [F.approx_count_distinct(lhs, rsd).alias("__l")]
+        aggs.append(F.approx_count_distinct(lhs, rsd).alias(f"__l{j}"))
         aggs += [
-            F.approx_count_distinct(F.struct(lhs, F.col(f"`{a}`")), rsd).alias(f"__p{i}")
+            F.approx_count_distinct(F.struct(lhs, F.col(f"`{a}`")), rsd).alias(f"__p{j}_{i}")
             for i, a in enumerate(fd.rhs)
         ]
-        est = manifest.agg(*aggs)
-        rows = F.array(
-            *[
-                F.struct(F.lit(a).alias("attr"), F.col(f"__p{i}").alias("est_pairs"))
-                for i, a in enumerate(fd.rhs)
-            ]
-        )
-        parts.append(
-            est.select(F.col("__l").alias("est_lhs_values"), F.explode(rows).alias("r")).select(
+    rows = F.array(
+        *[
+            F.struct(
                 F.lit(fd.decl_id).cast("int").alias("decl_id"),
-                "r.attr",
-                F.col("est_lhs_values").cast("long").alias("est_lhs_values"),
-                F.col("r.est_pairs").cast("long").alias("est_pairs"),
-                (F.col("est_lhs_values") / F.col("r.est_pairs")).alias("strength"),
+                F.lit(a).alias("attr"),
+                F.col(f"__l{j}").cast("long").alias("est_lhs_values"),
+                F.col(f"__p{j}_{i}").cast("long").alias("est_pairs"),
             )
-        )
-    return deps._union_all(parts)
+            for j, fd in enumerate(fds)
+            for i, a in enumerate(fd.rhs)
+        ]
+    )
+    return (
+        manifest.agg(*aggs)
+        .select(F.explode(rows).alias("r"))
+        .select("r.*")
+        .withColumn("strength", F.col("est_lhs_values") / F.col("est_pairs"))
+    )
 
 
 # --- normal forms -----------------------------------------------------------------
