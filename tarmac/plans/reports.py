@@ -328,3 +328,75 @@ flags AS (
 )
 SELECT * FROM flags WHERE NOT source_known OR NOT dest_known
 """
+
+#: Seats granted per flight: the sum of each booking's granted seats, since a
+#: flight's seat total does not depend on which cabins the seats fall in.
+_ADMITTED_SQL = f"""
+WITH p AS ({CLEAN_BOOKINGS_SQL}),
+cap AS (SELECT sum(max_seats) AS c FROM cabins),
+prior AS (
+  SELECT *, coalesce(sum(CASE WHEN npass > 0 THEN CAST(npass AS BIGINT) END) OVER (
+           PARTITION BY Flight_ID ORDER BY PassengerID ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before
+  FROM p
+)
+SELECT *, CASE WHEN npass < 1 THEN 0 ELSE greatest(0, least(npass, (SELECT c FROM cap) - before)) END AS granted
+FROM prior
+"""
+
+_FLIGHT_SEATS_SQL = f"""
+SELECT Flight_ID, any_value(source) AS source, any_value(dest) AS dest, any_value(travelDate) AS travelDate,
+       sum(granted) AS seats
+FROM ({_ADMITTED_SQL}) GROUP BY Flight_ID
+"""
+
+FLIGHT_OCCUPANCY_SQL = f"""
+SELECT Flight_ID, round(seats / (SELECT sum(max_seats) FROM cabins), 4) AS percent_full
+FROM ({_FLIGHT_SEATS_SQL}) WHERE seats > 0
+"""
+
+ROUTE_OCCUPANCY_SQL = f"""
+SELECT source, dest AS destination, count(*) AS n_flights,
+       avg(seats / (SELECT sum(max_seats) FROM cabins)) AS avg_occupancy
+FROM ({_FLIGHT_SEATS_SQL}) GROUP BY source, dest
+"""
+
+_ROUTE_AVAILABILITY_SQL = f"""
+SELECT Flight_ID, travelDate,
+       CAST((SELECT sum(max_seats) FROM cabins) - seats AS INTEGER) AS seats_available
+FROM ({_FLIGHT_SEATS_SQL})
+WHERE source = '{DEFAULT_SOURCE}' AND dest = '{DEFAULT_DEST}'
+"""
+
+SEAT_AVAILABILITY_SQL = f"""
+SELECT * FROM ({_ROUTE_AVAILABILITY_SQL})
+ORDER BY travelDate, CAST(substr(Flight_ID, 2) AS BIGINT) LIMIT 100
+"""
+
+NEXT_AVAILABLE_FLIGHT_SQL = f"""
+SELECT * FROM ({_ROUTE_AVAILABILITY_SQL}) WHERE seats_available > 0
+ORDER BY travelDate, CAST(substr(Flight_ID, 2) AS BIGINT) LIMIT 1
+"""
+
+DAILY_ROUTE_DEMAND_SQL = f"""
+SELECT CAST(travelDate AS DATE) AS travel_day, source, dest, count(*) AS bookings,
+       CAST(coalesce(sum(CASE WHEN npass > 0 THEN npass END), 0) AS BIGINT) AS seats_requested,
+       CAST(sum(granted) AS BIGINT) AS seats_granted
+FROM ({_ADMITTED_SQL}) GROUP BY CAST(travelDate AS DATE), source, dest
+"""
+
+OVERSOLD_FLIGHTS_SQL = f"""
+SELECT * FROM (
+  SELECT Flight_ID,
+         CAST(coalesce(sum(CASE WHEN npass > 0 THEN npass END), 0) AS BIGINT) AS seats_requested,
+         CAST(sum(granted) AS BIGINT) AS seats_granted,
+         CAST(coalesce(sum(CASE WHEN npass > 0 THEN npass END), 0) - sum(granted) AS BIGINT) AS seats_denied,
+         count(*) FILTER (WHERE npass > 0 AND granted = 0) AS bookings_unserved
+  FROM ({_ADMITTED_SQL}) GROUP BY Flight_ID
+) WHERE seats_denied > 0
+"""
+
+UNSEATED_BOOKINGS_SQL = f"""
+SELECT PassengerID, Flight_ID, npass, CAST(granted AS INTEGER) AS seats_granted,
+       CASE WHEN granted = 0 THEN 'none' ELSE 'partial' END AS status
+FROM ({_ADMITTED_SQL}) WHERE granted = 0 OR granted < npass
+"""

@@ -30,6 +30,13 @@ CASES = {
     "top_routes": (reports.top_routes, reports.TOP_ROUTES_SQL),
     "flight_schedule": (reports.flight_schedule, reports.FLIGHT_SCHEDULE_SQL),
     "unknown_airport_bookings": (reports.unknown_airport_bookings, reports.UNKNOWN_AIRPORT_BOOKINGS_SQL),
+    "flight_occupancy": (reports.flight_occupancy, reports.FLIGHT_OCCUPANCY_SQL),
+    "route_occupancy": (reports.route_occupancy, reports.ROUTE_OCCUPANCY_SQL),
+    "seat_availability": (reports.seat_availability, reports.SEAT_AVAILABILITY_SQL),
+    "next_available_flight": (reports.next_available_flight, reports.NEXT_AVAILABLE_FLIGHT_SQL),
+    "daily_route_demand": (reports.daily_route_demand, reports.DAILY_ROUTE_DEMAND_SQL),
+    "oversold_flights": (reports.oversold_flights, reports.OVERSOLD_FLIGHTS_SQL),
+    "unseated_bookings": (reports.unseated_bookings, reports.UNSEATED_BOOKINGS_SQL),
     "null_key_rows": (normalization.null_key_rows, normalization.NULL_KEY_ROWS_SQL),
     "duplicate_keys": (normalization.duplicate_keys, normalization.DUPLICATE_KEYS_SQL),
     "check_1nf": (normalization.check_1nf, normalization.CHECK_1NF_SQL),
