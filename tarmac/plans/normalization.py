@@ -415,3 +415,53 @@ SELECT n_null_key_rows = 0 AND n_duplicate_rows = 0 AS ok,
        n_null_key_rows, n_duplicate_rows
 FROM stats
 """
+
+#: The shipped dependencies of legacy_manifest (decl_id, lhs, rhs), as the
+#: SQL statements below assume them.
+SHIPPED_DEPENDENCIES = (
+    (2, ("PassengerID",), ("firstname", "lastname", "address", "age", "class", "bookingTime", "npass")),
+    (3, ("Flight_ID",), ("source", "dest", "travelDate")),
+    (4, ("res_ID",), ("seat_num",)),
+    (5, ("check_in_ID",), ("checkInDate",)),
+    (6, ("source", "dest", "travelDate"), ("Flight_ID",)),
+    (7, ("Flight_ID", "seat_num"), ("res_ID",)),
+    (8, ("res_ID",), ("check_in_ID",)),
+)
+#: Columns of the shipped key (PassengerID, Flight_ID, res_ID, check_in_ID).
+SHIPPED_PRIME = ("PassengerID", "Flight_ID", "res_ID", "check_in_ID")
+
+
+def _pair_evidence_sql(decl_id: int, lhs: tuple[str, ...], attr: str) -> str:
+    group = ", ".join(lhs)
+    names = ", ".join(f"'{c}'" for c in lhs)
+    return f"""
+SELECT CAST({decl_id} AS INTEGER) AS decl_id, [{names}] AS lhs, '{attr}' AS attr,
+       count(*) FILTER (WHERE d > 1) = 0 AS holds,
+       count(*) FILTER (WHERE d > 1) AS violating_groups,
+       CAST((SELECT count(*) FROM legacy_manifest) - sum(d) AS BIGINT) AS redundant_rows
+FROM (SELECT {group}, count(DISTINCT {{'v': {attr}}}) AS d FROM legacy_manifest GROUP BY {group})"""
+
+
+VALIDATE_DEPENDENCIES_SQL = "\nUNION ALL".join(
+    _pair_evidence_sql(d, lhs, a) for d, lhs, rhs in SHIPPED_DEPENDENCIES for a in rhs
+)
+
+#: Non-prime dependents of a determinant that is a proper part of the key:
+#: the partial dependencies, which here are also every 3NF violation.
+_PARTIAL_PAIRS = [
+    (d, lhs, a)
+    for d, lhs, rhs in SHIPPED_DEPENDENCIES
+    if set(lhs) < set(SHIPPED_PRIME)
+    for a in rhs
+    if a not in SHIPPED_PRIME
+]
+
+CHECK_2NF_SQL = "\nUNION ALL\n".join(
+    f"SELECT decl_id, lhs, attr, holds, violating_groups FROM ({_pair_evidence_sql(d, lhs, a)})"
+    for d, lhs, a in _PARTIAL_PAIRS
+)
+
+CHECK_3NF_SQL = "\nUNION ALL\n".join(
+    f"SELECT decl_id, lhs, attr, 'partial' AS kind, holds, violating_groups FROM ({_pair_evidence_sql(d, lhs, a)})"
+    for d, lhs, a in _PARTIAL_PAIRS
+)

@@ -40,6 +40,9 @@ CASES = {
     "null_key_rows": (normalization.null_key_rows, normalization.NULL_KEY_ROWS_SQL),
     "duplicate_keys": (normalization.duplicate_keys, normalization.DUPLICATE_KEYS_SQL),
     "check_1nf": (normalization.check_1nf, normalization.CHECK_1NF_SQL),
+    "validate_dependencies": (normalization.validate_dependencies, normalization.VALIDATE_DEPENDENCIES_SQL),
+    "check_2nf": (normalization.check_2nf, normalization.CHECK_2NF_SQL),
+    "check_3nf": (normalization.check_3nf, normalization.CHECK_3NF_SQL),
     "decompose_passengers": (normalization.decompose_passengers, normalization.DECOMPOSE_PASSENGERS_SQL),
     "decompose_flights": (normalization.decompose_flights, normalization.DECOMPOSE_FLIGHTS_SQL),
     "decompose_reservations": (normalization.decompose_reservations, normalization.DECOMPOSE_RESERVATIONS_SQL),
