@@ -465,3 +465,40 @@ CHECK_3NF_SQL = "\nUNION ALL\n".join(
     f"SELECT decl_id, lhs, attr, 'partial' AS kind, holds, violating_groups FROM ({_pair_evidence_sql(d, lhs, a)})"
     for d, lhs, a in _PARTIAL_PAIRS
 )
+
+#: The sixteen columns of legacy_manifest, in table order.
+MANIFEST_COLUMNS = (
+    "PassengerID", "firstname", "lastname", "address", "age", "source", "dest", "travelDate",
+    "class", "bookingTime", "npass", "Flight_ID", "res_ID", "seat_num", "check_in_ID", "checkInDate",
+)
+
+
+def _determines_sql(lhs: str, rhs: str) -> str:
+    return (
+        f"SELECT '{lhs}' AS lhs, '{rhs}' AS rhs, max(d) <= 1 AS holds FROM "
+        f"(SELECT count(DISTINCT {{'v': {rhs}}}) AS d FROM legacy_manifest GROUP BY {lhs})"
+    )
+
+
+FD_DISCOVERY_SQL = (
+    "SELECT lhs, rhs FROM (\n"
+    + "\nUNION ALL\n".join(_determines_sql(a, b) for a in MANIFEST_COLUMNS for b in MANIFEST_COLUMNS if a != b)
+    + "\n) WHERE holds"
+)
+
+ATTRIBUTE_CLOSURE_SQL = (
+    "SELECT rhs AS attr, holds AS determined FROM (\n"
+    + "\nUNION ALL\n".join(_determines_sql("PassengerID", b) for b in MANIFEST_COLUMNS if b != "PassengerID")
+    + "\n)"
+)
+
+#: Every shipped declaration of legacy_manifest with its column set: the key
+#: (decl 1) and the dependencies.
+_SHIPPED_COLUMN_SETS = ((1, SHIPPED_PRIME),) + tuple((d, lhs) for d, lhs, _ in SHIPPED_DEPENDENCIES)
+
+SUPERKEY_CHECK_SQL = "\nUNION ALL\n".join(
+    f"SELECT CAST({d} AS INTEGER) AS decl_id, {str(set(SHIPPED_PRIME) <= set(lhs)).upper()} AS contains_key, "
+    f"count(*) = count(DISTINCT {{{', '.join(repr(c) + ': ' + c for c in lhs)}}}) AS unique_in_data "
+    f"FROM legacy_manifest"
+    for d, lhs in _SHIPPED_COLUMN_SETS
+)

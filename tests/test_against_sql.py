@@ -42,6 +42,9 @@ CASES = {
     "check_1nf": (normalization.check_1nf, normalization.CHECK_1NF_SQL),
     "validate_dependencies": (normalization.validate_dependencies, normalization.VALIDATE_DEPENDENCIES_SQL),
     "check_2nf": (normalization.check_2nf, normalization.CHECK_2NF_SQL),
+    "fd_discovery": (normalization.fd_discovery, normalization.FD_DISCOVERY_SQL),
+    "attribute_closure": (normalization.attribute_closure, normalization.ATTRIBUTE_CLOSURE_SQL),
+    "superkey_check": (normalization.superkey_check, normalization.SUPERKEY_CHECK_SQL),
     "check_3nf": (normalization.check_3nf, normalization.CHECK_3NF_SQL),
     "decompose_passengers": (normalization.decompose_passengers, normalization.DECOMPOSE_PASSENGERS_SQL),
     "decompose_flights": (normalization.decompose_flights, normalization.DECOMPOSE_FLIGHTS_SQL),
