@@ -380,7 +380,7 @@ FROM booking_requests GROUP BY source_file, row_no HAVING count(*) > 1
 BOOKING_QUARANTINE_SQL = f"""
 WITH raw AS (SELECT DISTINCT * FROM booking_requests),
 typed AS ({TYPED_BOOKINGS_SQL}),
-judged AS (
+reasons AS (
   SELECT r.*,
     CASE
       WHEN t.npass = 0 THEN 'npass_zero'
@@ -397,7 +397,7 @@ judged AS (
 )
 SELECT source_file, row_no, reason, firstname, lastname, address, age, source, dest, travelDate,
        class, bookingTime, npass
-FROM judged WHERE reason IS NOT NULL
+FROM reasons WHERE reason IS NOT NULL
 """
 
 FLIGHTS_TABLE_SQL = f"""
