@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.arrays import LOWER, byte_set, text_chunks
 from tarmac.llm.rowstore import RowStore
-from tarmac.llm.tables import benchmark, documents, utf8
+from tarmac.llm.tables import aliased, benchmark, documents, restored, utf8
 
 WINDOW_WORDS = 10
 #: Patterns that one search of the corpus looks for (they take at most a few hundred bytes each).
@@ -214,11 +214,11 @@ def _union(spans):
 
 def without_benchmark(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of ``docs`` in which no benchmark window occurs, with all their columns."""
-    columns = {name: f"c{k}" for k, name in enumerate(docs.columns)}
-    store = RowStore(docs.toDF(*columns.values()))
+    plain, columns = aliased(docs)
+    store = RowStore(plain)
     keyed = store.rows.select(F.struct("part", "row").alias("address"), F.col(columns["text"]).alias("text"))
     hit = passages_in(keyed, items, "address", "text").where(F.size("items") > 0)
-    return store.without(hit.select("doc_id.*")).select(*[F.col(c).alias(name) for name, c in columns.items()])
+    return restored(store.without(hit.select("doc_id.*")), columns)
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm import golomb
 from tarmac.llm.rowstore import RowStore
-from tarmac.llm.tables import documents, utf8
+from tarmac.llm.tables import aliased, documents, restored, utf8
 
 _MESSAGE = "part int, owner int, n int, width int, quotients binary, remainders binary, repeated binary"
 _ANSWER = "part int, owner int, n int, repeated binary"
@@ -112,11 +112,11 @@ def duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
 def without_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows that stay, with all their columns."""
-    columns = {name: f"c{k}" for k, name in enumerate(docs.columns)}
-    store, groups = _grouped(docs.toDF(*columns.values()), columns[doc_id], columns[text])
+    plain, columns = aliased(docs)
+    store, groups = _grouped(plain, columns[doc_id], columns[text])
     rows = store.rows.select("part", "row", "_sha").join(groups, "_sha")
     dropped = rows.where("_first.part != part or _first.row != row")
-    return store.without(dropped).select(*[F.col(c).alias(name) for name, c in columns.items()])
+    return restored(store.without(dropped), columns)
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

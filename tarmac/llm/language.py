@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.arrays import LOWER, mix, text_chunks
-from tarmac.llm.tables import documents, utf8
+from tarmac.llm.tables import aliased, documents, restored
 
 GRAM_BYTES = 4
 #: An n-gram belongs to a language when it is at least this share of the language's n-grams,
@@ -118,17 +118,17 @@ def train(labelled: DataFrame) -> LanguageFilter:
     return LanguageFilter(kept.select("lang", "gram").toPandas(), priors)
 
 
-def identify(docs: DataFrame, model: LanguageFilter, keep: list[str | Column]) -> DataFrame:
+def identify(docs: DataFrame, model: LanguageFilter, keep: list[str | Column], text: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``score`` (0 to 1) to the columns in ``keep``.
 
-    A text that is null or has no letter is ``und`` with score 0. A text with
+    ``keep`` has names other than these two. A text that is null or has no letter is ``und`` with score 0. A text with
     letters always gets a learned language; ties go to the language with more
     training text, then by name.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    source = docs.select(*keep, F.col("text").alias("_text"))
+    source = docs.select(*keep, F.col(text).alias("_text"))
     names = source.columns[:-1]
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema.fields[:-1])
+    schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in source.schema.fields[:-1])
 
     def predict(batches):
         filters = shared.value
@@ -154,7 +154,15 @@ def identify(docs: DataFrame, model: LanguageFilter, keep: list[str | Column]) -
             columns = [batch.column(k) for k in range(len(names))]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(languages[best], pa.string()), pa.array(score)], [*names, "lang_pred", "score"])
 
-    return source.mapInArrow(predict, f"{schema}, lang_pred string, score double")
+    return source.mapInArrow(predict, f"{schema}lang_pred string, score double")
+
+
+def in_known_language(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
+    """The rows of ``docs`` whose text has a language; those without any letter go."""
+    plain, columns = aliased(docs)
+    labelled = plain.where(~held_out(columns[doc_id])).select(F.col(columns[text]).alias("text"), F.col(columns[lang]).alias("lang"))
+    found = identify(plain, train(labelled), list(columns.values()), columns[text])
+    return restored(found.where(F.col("lang_pred") != UNKNOWN), columns)
 
 
 def _has_letter(text: str) -> bool:

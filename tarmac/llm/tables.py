@@ -54,3 +54,14 @@ def tokenizer_dir() -> str:
 def utf8(text) -> F.Column:
     """A text column with null read as the empty text."""
     return F.coalesce(text, F.lit(""))
+
+
+def aliased(df: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``df`` with neutral column names, which clash with none that an operator adds; and the new name of each."""
+    names = {name: f"c{k}" for k, name in enumerate(df.columns)}
+    return df.toDF(*names.values()), names
+
+
+def restored(df: DataFrame, names: dict[str, str]) -> DataFrame:
+    """Only the columns of the table given to ``aliased``, under their own names."""
+    return df.select(*[F.col(new).alias(name) for name, new in names.items()])
