@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from tarmac.llm.tables import buckets, working_path
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row's place in its low 33 bits
-_MARKED = "shiftright(_words[cast(row div 64 as int)], cast(row % 64 as int)) & 1 = 1"
+# a bitmap ends with its last marked row, and a part without marks has none
+_MARKED = "coalesce(shiftright(get(_words, cast(row div 64 as int)), cast(row % 64 as int)) & 1 = 1, false)"
 
 
 def _bitmap(rows: pa.Table) -> pa.Table:
@@ -52,4 +53,4 @@ class RowStore:
 
     def without(self, addresses: DataFrame) -> DataFrame:
         """The stored rows at all other addresses."""
-        return self._joined(addresses, "left").where(f"_words is null or row >= 64L * size(_words) or not ({_MARKED})").drop("_words")
+        return self._joined(addresses, "left").where(f"not {_MARKED}").drop("_words")
