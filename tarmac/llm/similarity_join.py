@@ -35,7 +35,7 @@ SHINGLE_WORDS = 5
 #: Similarity of at least SIMILAR / 100.
 SIMILAR = 80
 #: Shingles of a chunk of a large block; a task holds two chunks.
-CHUNK_SHINGLES = 8_000_000
+CHUNK_SHINGLES = 1_000_000
 _PACKED = "deal int, owner int, keys binary, sizes binary, places binary, shingles binary"
 _REPEATED = 0xFFFF
 _DOCUMENTS = 0x8000  # documents of a message: their places take 16 bits
