@@ -10,20 +10,15 @@ sends one row per task.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import golomb
+from tarmac.llm import exchange
 from tarmac.llm.rowstore import RowStore
 from tarmac.llm.tables import aliased, documents, restored, utf8
 
-_MESSAGE = "part int, owner int, n int, width int, quotients binary, remainders binary, repeated binary"
-_ANSWER = "part int, owner int, n int, repeated binary"
-
 
 def normalised(text: str | Column) -> Column:
     """A text with every run of blanks as one space; null is the empty text."""
@@ -37,35 +32,12 @@ def _fingerprints(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.unique(first, return_inverse=True, return_counts=True)
 
 
-def _sender(owners: int):
-    shift = np.uint64(64 - int(math.log2(owners)))
-
-    def send(rows: pa.Table) -> pa.Table:
+def _send(owners: int):
+    def run(rows: pa.Table) -> pa.Table:
         prints, _, counts = _fingerprints(rows)
-        owner = (prints >> shift).astype(np.int64) if owners > 1 else np.zeros(len(prints), np.int64)
-        bounds = np.searchsorted(owner, np.arange(owners + 1))
-        part, out = rows.column("part")[0].as_py(), []
-        for k in np.flatnonzero(np.diff(bounds)).tolist():
-            own = slice(bounds[k], bounds[k + 1])
-            start = np.uint64(0) if owners == 1 else np.uint64(k) << shift
-            out.append((part, k, int(bounds[k + 1] - bounds[k]), *golomb.encode(prints[own] - start), np.packbits(counts[own] > 1).tobytes()))
-        names = [x.split()[0] for x in _MESSAGE.split(", ")]
-        kinds = [pa.int32()] * 4 + [pa.binary()] * 3
-        return pa.table([pa.array(x, kind) for x, kind in zip(zip(*out), kinds)], names=names)
-
-    return send
-
-
-def _own(messages: pa.Table) -> pa.Table:
-    """An owner's answers: which fingerprints of each part occur more than once in the corpus."""
-    rows = messages.to_pylist()
-    prints = [golomb.decode(m["n"], m["width"], m["quotients"], m["remainders"]) for m in rows]
-    _, inverse, senders = np.unique(np.concatenate(prints), return_inverse=True, return_counts=True)
-    own = np.concatenate([np.unpackbits(np.frombuffer(m["repeated"], np.uint8), count=m["n"]) for m in rows])
-    repeated = np.bincount(inverse, own, len(senders)) + senders > 1
-    cuts = np.cumsum([m["n"] for m in rows])[:-1]
-    answers = [np.packbits(x).tobytes() for x in np.split(repeated[inverse], cuts)]
-    return messages.select(["part", "owner", "n"]).append_column("repeated", pa.array(answers, pa.binary()))
+        return exchange.messages(rows.column("part")[0].as_py(), prints, counts > 1, owners)
+
+    return run
 
 
 def _suspects(rows: pa.Table, answers: pa.Table) -> pa.Table:
@@ -73,18 +45,15 @@ def _suspects(rows: pa.Table, answers: pa.Table) -> pa.Table:
     if not rows.num_rows:
         return pa.table({"part": pa.array([], pa.int32()), "row": pa.array([], pa.int64())})
     _, place, _ = _fingerprints(rows)
-    answers = sorted(answers.to_pylist(), key=lambda a: a["owner"])
-    repeated = np.concatenate([np.unpackbits(np.frombuffer(a["repeated"], np.uint8), count=a["n"]) for a in answers])
-    return rows.select(["part", "row"]).filter(pa.array(repeated[place].astype(bool)))
+    return rows.select(["part", "row"]).filter(pa.array(exchange.answered(answers)[place]))
 
 
 def _grouped(docs: DataFrame, doc_id: str, text: str) -> tuple[RowStore, DataFrame]:
     """The stored documents, and for every text that occurs more than once its first row and its number of rows."""
     store = RowStore(docs.withColumn("_sha", F.unhex(F.sha2(normalised(text), 256))))
     hashes = store.rows.select("part", "row", "_sha")
-    # both the owners and what one owner receives grow with the root of the corpus
-    owners = 1 << max(0, round(math.log2(max(1.0, math.sqrt(hashes.count() / 4096)))))
-    answers = hashes.groupBy("part").applyInArrow(_sender(owners), _MESSAGE).groupBy("owner").applyInArrow(_own, _ANSWER)
+    sent = hashes.groupBy("part").applyInArrow(_send(exchange.owners(hashes.count())), exchange.MESSAGE)
+    answers = exchange.answers(sent)
     suspects = hashes.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(_suspects, "part int, row long")
     first = F.min(F.struct(F.col(doc_id).isNull().alias("no_id"), F.col(doc_id).alias("id"), "part", "row"))
     equal = store.at(suspects).groupBy("_sha", normalised(text).alias("_bytes")).agg(first.alias("_first"), F.count(F.lit(1)).alias("_size"))
