@@ -12,8 +12,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _SYMBOLS = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
@@ -21,7 +22,7 @@ _POWERS: dict[int, np.ndarray] = {}
 
 
 def text_chunks(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Runs of whole texts of about a megabyte: first row, offsets from 0, bytes. Null is empty."""
+    """Runs of whole texts of about half a megabyte: first row, offsets from 0, bytes. Null is empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = column.cast(pa.large_string()).fill_null("")
@@ -38,6 +39,17 @@ def text_chunks(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.nd
         row = last
 
 
+def slices(column: pa.Array, most_bytes: int, most_rows: int) -> Iterator[pa.Array]:
+    """The column in runs of rows with at most so many bytes (or one row) and rows."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(column):
+        before = ends[start - 1] if start else 0
+        stop = min(max(start + 1, int(np.searchsorted(ends, before + most_bytes, "right"))), start + most_rows)
+        yield column.slice(start, stop - start)
+        start = stop
+
+
 def _powers(base: int, count: int) -> np.ndarray:
     have = _POWERS.get(base)
     if have is None or len(have) < count:

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.arrays import BLANKS, LOWER, RangeHash, mix, text_chunks, word_ranges
+from tarmac.llm.arrays import BLANKS, LOWER, RangeHash, mix, slices, text_chunks, word_ranges
 from tarmac.llm.components import LINK, connected
 from tarmac.llm.rowstore import RowStore
 from tarmac.llm.tables import aliased, buckets, documents, restored, saved
@@ -38,7 +38,8 @@ SIMILAR = 80
 CHUNK_SHINGLES = 1_000_000
 _PACKED = "deal int, owner int, keys binary, sizes binary, places binary, shingles binary"
 _REPEATED = 0xFFFF
-_DOCUMENTS = 0x8000  # documents of a message: their places take 16 bits
+#: What a task sends at a time; a document's place among them takes 16 bits.
+_SENT_BYTES, _DOCUMENTS = 12 << 20, 0x8000
 
 
 def _least_shared(size):
@@ -112,7 +113,7 @@ def _for_documents(owners: int, dealt: int, keys, sizes, places, shingles) -> li
     for deal in np.unique(target).tolist():
         own = np.flatnonzero(target == deal)
         parts = np.concatenate([shingles[ends[k] - counts[k] : ends[k]] for k in own.tolist()])
-        out.append((owners + deal, -1, keys[used[own]].tobytes(), sizes[used[own]].astype(np.int64).tobytes(), counts[own].tobytes(), parts.tobytes()))
+        out.append((owners + deal, -1, keys[used[own]].tobytes(), sizes[used[own]].astype(np.uint32).tobytes(), counts[own].tobytes(), parts.tobytes()))
     return out
 
 
@@ -120,20 +121,26 @@ def _send(owners: int, dealt: int):
     """Each task's shingles, to the owners of their hash ranges."""
 
     def run(batches):
-        for whole in batches:
-            for start in range(0, whole.num_rows, _DOCUMENTS):
-                shingles, sizes = _shingle_sets(whole.column(0).slice(start, _DOCUMENTS))
+        for batch in batches:
+            for texts in slices(batch.column(0), _SENT_BYTES, _DOCUMENTS):
+                shingles, sizes = _shingle_sets(texts)
                 classes = _classes(shingles, sizes)
                 keys, first = np.unique(classes, return_index=True)
                 chosen = np.zeros(len(sizes), bool)
                 chosen[first] = True
-                place = np.searchsorted(keys, classes)
-                keep = np.repeat(chosen, sizes)
-                shingles, places = shingles[keep], np.repeat(place, sizes)[keep]
-                sizes = sizes[first]
-                owner = ((shingles >> np.uint64(32)) * np.uint64(owners)) >> np.uint64(32)
-                packed = (owner << np.uint64(48)) | ((shingles & np.uint64(0xFFFFFFFF)) << np.uint64(16)) | places.astype(np.uint64)
+                shingles = shingles[np.repeat(chosen, sizes)]
+                # owner, the hash's low half and the document's place in one number each, made in place
+                packed = shingles >> np.uint64(32)
+                packed *= np.uint64(owners)
+                packed >>= np.uint64(32)
+                packed <<= np.uint64(32)
+                shingles &= np.uint64(0xFFFFFFFF)
+                packed |= shingles
+                del shingles
+                packed <<= np.uint64(16)
+                packed |= np.repeat(np.searchsorted(keys, classes[chosen]).astype(np.uint64), sizes[chosen])
                 packed.sort()
+                sizes = sizes[first]
                 hashed, places = packed >> np.uint64(16), (packed & np.uint64(0xFFFF)).astype(np.int64)
                 as_before = np.concatenate([[False], hashed[1:] == hashed[:-1]])
                 repeated = as_before.copy()
@@ -147,7 +154,7 @@ def _send(owners: int, dealt: int):
                     used = np.unique(own[own != _REPEATED])
                     new = np.where(own == _REPEATED, _REPEATED, np.searchsorted(used, own)).astype(np.uint16)
                     rest = hashed[bounds[k] : bounds[k + 1]].astype(np.uint32)
-                    out.append((k, k, keys[used].tobytes(), sizes[used].astype(np.int64).tobytes(), new.tobytes(), rest.tobytes()))
+                    out.append((k, k, keys[used].tobytes(), sizes[used].astype(np.uint32).tobytes(), new.tobytes(), rest.tobytes()))
                 if out:
                     yield from _rows(out).to_batches()
 
@@ -165,7 +172,7 @@ def _own(owners: int, dealt: int):
             own = np.frombuffer(m["places"], np.uint16).astype(np.int64)
             places.append(np.where(own == _REPEATED, -1, own + n))
             keys.append(np.frombuffer(m["keys"], np.int64))
-            sizes.append(np.frombuffer(m["sizes"], np.int64))
+            sizes.append(np.frombuffer(m["sizes"], np.uint32).astype(np.int64))
             shingles.append(np.frombuffer(m["shingles"], np.uint32))
             n += len(keys[-1])
         keys, first, same = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
@@ -190,7 +197,7 @@ def _gather(messages: pa.Table) -> pa.Table:
     for m in messages.to_pylist():
         counts = np.frombuffer(m["places"], np.int64)
         classes.append(np.repeat(np.frombuffer(m["keys"], np.int64), counts))
-        sizes.append(np.repeat(np.frombuffer(m["sizes"], np.int64), counts))
+        sizes.append(np.repeat(np.frombuffer(m["sizes"], np.uint32).astype(np.int64), counts))
         shingles.append(np.frombuffer(m["shingles"], np.uint64))
     classes, sizes, shingles = map(np.concatenate, (classes, sizes, shingles))
     order = np.lexsort((shingles, classes))
@@ -333,7 +340,7 @@ def _join(rows: pa.Table) -> pa.Table:
 def linked_classes(docs: DataFrame, chunk_shingles: int = CHUNK_SHINGLES) -> DataFrame:
     """``node`` and ``root``: classes of sets with the smallest class that links lead to."""
     spark = docs.sparkSession
-    dealt = min(0x7FFF, buckets(spark))
+    dealt = min(0x7FFF, buckets(spark, 2))
     packed = docs.select("text").mapInArrow(_send(dealt, dealt), _PACKED).groupBy("deal").applyInArrow(_own(dealt, dealt), _PACKED)
     suspects = saved(packed.groupBy("deal").applyInArrow(_gather, "set_class long, size long, repeated long, shingles binary"), "suspects")
     sent = saved(suspects.mapInArrow(_prefixes(dealt), "deal int, x binary, y binary"), "prefixes")
