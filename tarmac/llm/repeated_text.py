@@ -104,19 +104,18 @@ def _dictionary(dealt: int):
     def run(rows: pa.Table, answers: pa.Table) -> pa.Table:
         repeated = exchange.answered(answers)
         known = _triggers(rows)[0][repeated] if repeated.any() else np.zeros(0, np.uint64)
-        parts: dict[str, list] = {k: [] for k in ("trigger", "phrase", "id", "size", "text")}
+        runs: list[np.ndarray] = []
+        found: list[tuple[np.ndarray, ...]] = []
         for _, _, data, parse, ids in _parses(rows) if len(known) else ():
             at = np.minimum(np.searchsorted(known, parse.trigger), len(known) - 1)
             own = np.flatnonzero(known[at] == parse.trigger)
-            padded = np.concatenate([data, np.zeros(_LONGEST, np.uint8)])
-            size = parse.stop[own] + LENGTH - 1 - parse.start[own]
-            text = np.lib.stride_tricks.sliding_window_view(padded, _LONGEST)[parse.start[own]]
-            text[np.arange(_LONGEST) >= size[:, None]] = 0
-            for name, values in zip(parts, (parse.trigger[own], parse.phrase[own], ids[own], size, text)):
-                parts[name].append(values)
+            place = (len(runs) << 40) | parse.start[own]
+            found.append((parse.trigger[own], parse.phrase[own], ids[own], parse.stop[own] + LENGTH - 1 - parse.start[own], place))
+            runs.append(data)
         out = []
-        if parts["phrase"] and sum(map(len, parts["phrase"])):
-            trigger, phrase, doc, size, text = map(np.concatenate, parts.values())
+        if sum(len(x[0]) for x in found):
+            trigger, phrase, doc, size, place = (np.concatenate(x) for x in zip(*found))
+            found.clear()
             order = np.lexsort((phrase, trigger))
             firsts = np.flatnonzero(np.concatenate([[True], phrase[order][1:] != phrase[order][:-1]]))
             first, last = np.minimum.reduceat(doc[order], firsts), np.maximum.reduceat(doc[order], firsts)
@@ -128,7 +127,7 @@ def _dictionary(dealt: int):
             for k in np.flatnonzero(np.diff(bounds)).tolist():
                 a, b = bounds[k], bounds[k + 1]
                 own = order[a:b]
-                columns = (trigger[a:b], phrase[own], first[a:b], last[a:b], size[own].astype(np.uint8), text[own])
+                columns = (trigger[a:b], phrase[own], first[a:b], last[a:b], size[own].astype(np.uint8), _bytes_at(runs, place[own], size[own]))
                 out.append((k, part, *(np.ascontiguousarray(c).tobytes() for c in columns)))
         columns = list(zip(*out)) or [()] * 8
         kinds = [pa.int32()] * 2 + [pa.binary()] * 6
@@ -137,6 +136,18 @@ def _dictionary(dealt: int):
     return run
 
 
+def _bytes_at(runs: list[np.ndarray], places: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The phrases at these places (number of the run, then 40 bits for the byte), filled up with zeros."""
+    texts = np.zeros((len(places), _LONGEST), np.uint8)
+    run, start = places >> 40, places & ((1 << 40) - 1)
+    for k in np.unique(run).tolist():
+        own = np.flatnonzero(run == k)
+        at = np.minimum(start[own][:, None] + np.arange(_LONGEST), len(runs[k]) - 1)
+        texts[own] = runs[k][at]
+    texts[np.arange(_LONGEST) >= sizes[:, None]] = 0
+    return texts
+
+
 def earlier_strings(trigger: np.ndarray, first: np.ndarray, sizes: np.ndarray, texts: np.ndarray) -> np.ndarray:
     """For distinct phrases, sorted by trigger: a bit for each 50-byte string that an earlier document has.
 
