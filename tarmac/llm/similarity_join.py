@@ -8,11 +8,11 @@ of its candidates falls.
 
 The join works in stages that move little data and bound every task:
 
-1. Equal sets become one class. Classes send their hashed shingles to the
-   owners of hash ranges, who tell which occur in several classes. A shingle
-   that is frequent inside a task is settled there and sent once.
-2. A class stays a suspect only if at least 80 % of its shingles occur
-   elsewhere; nothing else can link it. Suspects that share a prefix shingle
+1. Slices of the corpus send their hashed shingles to the owners of hash
+   ranges, who tell which occur in other documents too. A shingle that is
+   frequent inside a slice is settled there and sent once.
+2. A set stays a suspect only if at least 80 % of its shingles occur
+   elsewhere; nothing else can link it. Equal sets are one class. Suspects that share a prefix shingle
    form blocks.
 3. Each block is joined in one task with adaptive prefixes. Candidates that
    are connected already aren't compared. A block that is too large is cut
@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +37,7 @@ SHINGLE_WORDS = 5
 SIMILAR = 80
 #: Shingles of a chunk of a large block; a task holds two chunks.
 CHUNK_SHINGLES = 1_000_000
-_PACKED = "deal int, owner int, keys binary, sizes binary, places binary, shingles binary"
+_PACKED = "deal int, slice long, owner int, classes binary, sizes binary, places binary, shingles binary"
 _REPEATED = 0xFFFF
 #: What a task sends at a time; a document's place among them takes 16 bits.
 _SENT_BYTES, _DOCUMENTS = 12 << 20, 0x8000
@@ -99,36 +100,27 @@ def with_classes(docs: DataFrame, keys: list[str]) -> DataFrame:
 
 def _rows(out: list[tuple]) -> pa.Table:
     names = [x.split()[0] for x in _PACKED.split(", ")]
-    kinds = [pa.int32()] * 2 + [pa.binary()] * 4
+    kinds = [pa.int32(), pa.int64(), pa.int32()] + [pa.binary()] * 4
     return pa.table([pa.array([r[k] for r in out], kind) for k, kind in enumerate(kinds)], names=names)
 
 
-def _for_documents(owners: int, dealt: int, keys, sizes, places, shingles) -> list[tuple]:
-    """Repeated shingles with their sets, packed for the tasks that gather the sets."""
-    order = np.argsort(places, kind="stable")
-    places, shingles = places[order], shingles[order]
-    used, counts = np.unique(places, return_counts=True)
-    ends, out = np.cumsum(counts), []
-    target = (keys[used].view(np.uint64) % np.uint64(dealt)).astype(np.int64)
-    for deal in np.unique(target).tolist():
-        own = np.flatnonzero(target == deal)
-        parts = np.concatenate([shingles[ends[k] - counts[k] : ends[k]] for k in own.tolist()])
-        out.append((owners + deal, -1, keys[used[own]].tobytes(), sizes[used[own]].astype(np.uint32).tobytes(), counts[own].tobytes(), parts.tobytes()))
-    return out
+def _send(owners: int):
+    """Hashed shingles of a slice of the corpus, to the owners of their ranges.
 
-
-def _send(owners: int, dealt: int):
-    """Each task's shingles, to the owners of their hash ranges."""
+    What several documents of the slice share is known to be repeated: it goes
+    straight to where the slice's sets are gathered, and once to its owner.
+    """
 
     def run(batches):
+        number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for texts in slices(batch.column(0), _SENT_BYTES, _DOCUMENTS):
                 shingles, sizes = _shingle_sets(texts)
-                classes = _classes(shingles, sizes)
-                keys, first = np.unique(classes, return_index=True)
+                classes, first = np.unique(_classes(shingles, sizes), return_index=True)
+                first.sort()  # one document of each class
                 chosen = np.zeros(len(sizes), bool)
                 chosen[first] = True
-                shingles = shingles[np.repeat(chosen, sizes)]
+                classes, shingles, sizes = _classes(shingles, sizes)[first], shingles[np.repeat(chosen, sizes)], sizes[first]
                 # owner, the hash's low half and the document's place in one number each, made in place
                 packed = shingles >> np.uint64(32)
                 packed *= np.uint64(owners)
@@ -138,78 +130,74 @@ def _send(owners: int, dealt: int):
                 packed |= shingles
                 del shingles
                 packed <<= np.uint64(16)
-                packed |= np.repeat(np.searchsorted(keys, classes[chosen]).astype(np.uint64), sizes[chosen])
+                packed |= np.repeat(np.arange(len(first), dtype=np.uint64), sizes)
                 packed.sort()
-                sizes = sizes[first]
-                hashed, places = packed >> np.uint64(16), (packed & np.uint64(0xFFFF)).astype(np.int64)
-                as_before = np.concatenate([[False], hashed[1:] == hashed[:-1]])
+                hashed, places = packed >> np.uint64(16), packed.astype(np.uint16)
+                del packed
+                as_before = np.concatenate([[False], hashed[1:] == hashed[:-1]])[: len(hashed)]
                 repeated = as_before.copy()
                 repeated[:-1] |= as_before[1:]
-                out = _for_documents(owners, dealt, keys, sizes, places[repeated], hashed[repeated]) if repeated.any() else []
+                out = [(owners + number % owners, number, -1, classes.tobytes(), sizes.tobytes(), places[repeated].tobytes(), hashed[repeated].tobytes())]
                 places[repeated] = _REPEATED
                 hashed, places = hashed[~as_before], places[~as_before]
                 bounds = np.searchsorted(hashed, np.arange(owners + 1, dtype=np.uint64) << np.uint64(32))
                 for k in np.flatnonzero(np.diff(bounds)).tolist():
-                    own = places[bounds[k] : bounds[k + 1]]
-                    used = np.unique(own[own != _REPEATED])
-                    new = np.where(own == _REPEATED, _REPEATED, np.searchsorted(used, own)).astype(np.uint16)
-                    rest = hashed[bounds[k] : bounds[k + 1]].astype(np.uint32)
-                    out.append((k, k, keys[used].tobytes(), sizes[used].astype(np.uint32).tobytes(), new.tobytes(), rest.tobytes()))
-                if out:
-                    yield from _rows(out).to_batches()
+                    own = slice(bounds[k], bounds[k + 1])
+                    out.append((k, number, k, None, None, places[own].tobytes(), hashed[own].astype(np.uint32).tobytes()))
+                yield from _rows(out).to_batches()
+                number += 1
 
     return run
 
 
-def _own(owners: int, dealt: int):
-    """An owner returns the shingles that occur in several classes to these classes."""
+def _own(owners: int):
+    """An owner returns the shingles that occur in several slices to these slices."""
 
     def run(messages: pa.Table) -> pa.Table:
         if messages.column("deal")[0].as_py() >= owners:
             return messages
-        rows, keys, sizes, places, shingles, n = messages.to_pylist(), [], [], [], [], 0
-        for m in rows:
-            own = np.frombuffer(m["places"], np.uint16).astype(np.int64)
-            places.append(np.where(own == _REPEATED, -1, own + n))
-            keys.append(np.frombuffer(m["keys"], np.int64))
-            sizes.append(np.frombuffer(m["sizes"], np.uint32).astype(np.int64))
-            shingles.append(np.frombuffer(m["shingles"], np.uint32))
-            n += len(keys[-1])
-        keys, first, same = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-        sizes, places, shingles = np.concatenate(sizes)[first], np.concatenate(places), np.concatenate(shingles)
-        places = np.where(places < 0, 0, np.append(same, 0)[places] + 1)  # 0: repeated inside its sender
-        packed = np.unique((shingles.astype(np.uint64) << np.uint64(32)) | places.astype(np.uint64))
-        hashed, places = packed >> np.uint64(32), (packed & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        as_before = np.concatenate([[False], hashed[1:] == hashed[:-1]])
-        repeated = as_before.copy()
-        repeated[:-1] |= as_before[1:]
-        repeated &= places > 0
-        if not repeated.any():
-            return _rows([])
-        return _rows(_for_documents(owners, dealt, keys, sizes, places[repeated] - 1, hashed[repeated] | np.uint64(rows[0]["owner"] << 32)))
+        places, shingles = (
+            [np.frombuffer(x, kind) for x in messages.column(name).to_pylist()] for name, kind in (("places", np.uint16), ("shingles", np.uint32))
+        )
+        ends = np.cumsum([len(x) for x in places])
+        places, shingles = np.concatenate(places), np.concatenate(shingles)
+        order = np.argsort(shingles, kind="stable")
+        as_before = np.concatenate([[False], shingles[order][1:] == shingles[order][:-1]])
+        as_before[:-1] |= as_before[1:]
+        repeated = np.zeros(len(order), bool)
+        repeated[order] = as_before
+        repeated &= places != _REPEATED
+        out = []
+        for number, owner, start, end in zip(messages.column("slice").to_pylist(), messages.column("owner").to_pylist(), [0, *ends[:-1].tolist()], ends.tolist()):
+            own = repeated[start:end]
+            if own.any():
+                out.append((owners + number % owners, number, owner, None, None, places[start:end][own].tobytes(), shingles[start:end][own].tobytes()))
+        return _rows(out)
 
     return run
 
 
 def _gather(messages: pa.Table) -> pa.Table:
-    """The sets of which enough occurs elsewhere, with their repeated shingles."""
-    classes, sizes, shingles = [], [], []
+    """The sets of a slice of which enough occurs elsewhere, with their repeated shingles."""
+    places, shingles, classes, sizes = [], [], None, None
     for m in messages.to_pylist():
-        counts = np.frombuffer(m["places"], np.int64)
-        classes.append(np.repeat(np.frombuffer(m["keys"], np.int64), counts))
-        sizes.append(np.repeat(np.frombuffer(m["sizes"], np.uint32).astype(np.int64), counts))
-        shingles.append(np.frombuffer(m["shingles"], np.uint64))
-    classes, sizes, shingles = map(np.concatenate, (classes, sizes, shingles))
-    order = np.lexsort((shingles, classes))
-    classes, sizes, shingles = classes[order], sizes[order], shingles[order]
-    new = np.ones(len(classes), bool)
-    new[1:] = (classes[1:] != classes[:-1]) | (shingles[1:] != shingles[:-1])
-    classes, sizes, shingles = classes[new], sizes[new], shingles[new]
-    keys, firsts, counts = np.unique(classes, return_index=True, return_counts=True)
-    enough = np.flatnonzero(counts >= _least_shared(sizes[firsts]))
-    sets = [shingles[firsts[k] : firsts[k] + counts[k]].tobytes() for k in enough.tolist()]
+        places.append(np.frombuffer(m["places"], np.uint16))
+        if m["owner"] < 0:
+            classes, sizes = np.frombuffer(m["classes"], np.int64), np.frombuffer(m["sizes"], np.int64)
+            shingles.append(np.frombuffer(m["shingles"], np.uint64))
+        else:
+            shingles.append(np.frombuffer(m["shingles"], np.uint32) | np.uint64(m["owner"] << 32))
+    places, shingles = np.concatenate(places), np.concatenate(shingles)
+    counts = np.bincount(places, minlength=len(classes))
+    enough = counts >= _least_shared(sizes)
+    enough &= sizes > 0
+    own = enough[places]
+    places, shingles = places[own], shingles[own]
+    shingles = shingles[np.lexsort((shingles, places))]
+    ends = np.cumsum(counts[enough]).tolist()
+    sets = [shingles[a:b].tobytes() for a, b in zip([0, *ends], ends)]
     return pa.table(
-        [pa.array(keys[enough]), pa.array(sizes[firsts[enough]]), pa.array(counts[enough]), pa.array(sets, pa.binary())],
+        [pa.array(classes[enough]), pa.array(sizes[enough]), pa.array(counts[enough]), pa.array(sets, pa.binary())],
         names=["set_class", "size", "repeated", "shingles"],
     )
 
@@ -341,8 +329,8 @@ def linked_classes(docs: DataFrame, chunk_shingles: int = CHUNK_SHINGLES) -> Dat
     """``node`` and ``root``: classes of sets with the smallest class that links lead to."""
     spark = docs.sparkSession
     dealt = min(0x7FFF, buckets(spark, 2))
-    packed = docs.select("text").mapInArrow(_send(dealt, dealt), _PACKED).groupBy("deal").applyInArrow(_own(dealt, dealt), _PACKED)
-    suspects = saved(packed.groupBy("deal").applyInArrow(_gather, "set_class long, size long, repeated long, shingles binary"), "suspects")
+    packed = docs.select("text").mapInArrow(_send(dealt), _PACKED).groupBy("deal").applyInArrow(_own(dealt), _PACKED)
+    suspects = saved(packed.groupBy("slice").applyInArrow(_gather, "set_class long, size long, repeated long, shingles binary"), "suspects")
     sent = saved(suspects.mapInArrow(_prefixes(dealt), "deal int, x binary, y binary"), "prefixes")
     near = sent.where("deal < 0").mapInArrow(_unpacked, LINK)
     far = sent.where("deal >= 0").groupBy("deal").applyInArrow(_shared_prefixes, LINK)
