@@ -34,6 +34,8 @@ TRIGGER_BYTES = 20
 _STRINGS = LENGTH - TRIGGER_BYTES + 1
 _LONGEST = LENGTH + _STRINGS - 1
 _TRIGGER_BITS = 48
+#: Phrases whose suffixes are sorted together (more only if they share one trigger).
+_SORTED_PHRASES = 8_000
 _NO_ID = np.iinfo(np.int64).max
 _PHRASES = "deal int, part int, triggers binary, phrases binary, first binary, last binary, sizes binary, texts binary"
 _FOUND = "part int, phrases binary, first binary, strings binary"
@@ -152,21 +154,30 @@ def earlier_strings(trigger: np.ndarray, first: np.ndarray, sizes: np.ndarray, t
     """For distinct phrases, sorted by trigger: a bit for each 50-byte string that an earlier document has.
 
     ``first``: each phrase's first document. Only phrases that share a trigger
-    can share strings. Their suffixes are sorted by their first 50 bytes.
+    can share strings.
     """
     strings = np.zeros(len(trigger), np.uint32)
     alike = np.zeros(len(trigger), bool)
     alike[1:] = trigger[1:] == trigger[:-1]
     alike[:-1] |= alike[1:]
-    own = np.flatnonzero(alike)
-    if not len(own):
-        return strings
-    counts = sizes[own].astype(np.int64) - LENGTH + 1
-    phrase = np.repeat(own, counts)
+    own, start = np.flatnonzero(alike), 0
+    while start < len(own):  # some thousand phrases at a time, whole triggers
+        last = trigger[own[min(start + _SORTED_PHRASES, len(own)) - 1]]
+        stop = int(np.searchsorted(trigger[own], last, "right"))
+        some = own[start:stop]
+        strings[some] = _in_order(first[some], sizes[some], texts[some])
+        start = stop
+    return strings
+
+
+def _in_order(first: np.ndarray, sizes: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """The suffixes of these phrases sorted by their first 50 bytes, which puts equal strings side by side."""
+    strings = np.zeros(len(first), np.uint32)
+    counts = sizes.astype(np.int64) - LENGTH + 1
+    phrase = np.repeat(np.arange(len(first)), counts)
     at = np.arange(len(phrase)) - np.repeat(np.cumsum(counts) - counts, counts)
-    suffixes = np.lib.stride_tricks.sliding_window_view(texts, LENGTH, axis=1)[phrase, at]
     words = np.zeros((len(phrase), -(-LENGTH // 8) * 8), np.uint8)
-    words[:, :LENGTH] = suffixes
+    words[:, :LENGTH] = np.lib.stride_tricks.sliding_window_view(texts, LENGTH, axis=1)[phrase, at]
     words = words.view(">u8")
     order = np.lexsort([words[:, k] for k in range(words.shape[1] - 1, -1, -1)])
     words, phrase, at = words[order], phrase[order], at[order]
