@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted shapes. [0-9] rather than \d so only ASCII digits qualify.
-TIME_OF_DAY_PATTERN = r"^[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
-TRAVEL_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
-INTEGER_PATTERN = r"^-?[0-9]+$"
+# Accepted shapes. [0-9] rather than \d so only ASCII digits qualify,
+# and \z because $ would also accept a final line break.
+TIME_OF_DAY_PATTERN = r"^[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
+TRAVEL_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -42,8 +42,6 @@ from tarmac.operators.ids import dense_ids
 
 #: Cabin that bookings with an unknown class request.
 DEFAULT_CABIN = "economy"
-#: A cabin table is configuration; more rows than this is an input error.
-MAX_CABINS = 64
 
 RESERVATION_COLUMNS = ["res_ID", "Flight_ID", "PassengerID", "class", "travelDate", "seat_num"]
 
@@ -58,11 +56,7 @@ class Cabin:
 
 def cabin_plan(cabins: DataFrame) -> list[Cabin]:
     """The cabin settings, in overflow order. The table is small configuration."""
-    rows = cabins.select("class_type", "seat_prefix", "max_seats", "overflow_rank").take(
-        MAX_CABINS + 1
-    )
-    if len(rows) > MAX_CABINS:
-        raise ValueError(f"more than {MAX_CABINS} cabins configured")
+    rows = cabins.select("class_type", "seat_prefix", "max_seats", "overflow_rank").collect()
     plan = sorted(
         (Cabin(r.class_type, r.seat_prefix, int(r.max_seats), int(r.overflow_rank)) for r in rows),
         key=lambda c: (c.overflow_rank, c.class_type),

@@ -341,21 +341,6 @@ def check_3nf(df: DataFrame, keys, fds: Sequence[Dependency]) -> DataFrame | Non
 # --- decomposition ----------------------------------------------------------------
 
 
-def table_name_for(lhs: Sequence[str]) -> str:
-    """Name of the table split off for a determinant.
-
-    A determinant ending in an id names its entity: ``_ID`` or ``ID`` becomes
-    ``s`` (``Flight_ID`` -> ``Flights``), and the abbreviation ``res`` is
-    spelled ``Reservation``.
-    """
-    name = "_".join(lhs)
-    if "_ID" in name:
-        name = name.replace("_ID", "s")
-    elif "ID" in name:
-        name = name.replace("ID", "s")
-    return name.replace("res", "Reservation")
-
-
 def merge_by_determinant(fds: Sequence[Dependency]) -> list[tuple[tuple[str, ...], list[str]]]:
     """Dependencies sharing a determinant become one, dependents in first-seen order."""
     merged: dict[tuple[str, ...], list[str]] = {}
@@ -384,20 +369,27 @@ def decompose(
     keys: Sequence[Sequence[str]],
     fds: Sequence[Dependency],
     order: Sequence[str],
+    names: dict[str, str] | None = None,
     link_name: str = "links",
+    declared: Sequence[Dependency] | None = None,
 ) -> dict[str, tuple[list[str], DataFrame]]:
     """Split a table not in 3NF into one table per determinant plus a link table.
 
+    ``names`` gives the table of a determinant (columns joined by ``_``),
+    which else is the determinant itself. ``declared`` has all dependencies
+    that third normal form is tested with, if ``fds`` are only some of them.
+
     Returns ``{name: (key columns, table)}``. A table already in third normal
     form comes back unchanged under the name ``input``.
     """
-    if not third_nf_pairs(fds, keys):
+    if not third_nf_pairs(declared or fds, keys):
         return {"input": (list(keys[0]) if keys else [], df)}
     out: dict[str, tuple[list[str], DataFrame]] = {}
     covered: set[str] = set()
     for lhs, deps in merge_by_determinant(fds):
         covered |= set(lhs) | set(deps)
-        out[table_name_for(lhs)] = (list(lhs), first_row_per_key(df, lhs, deps, order))
+        name = "_".join(lhs)
+        out[(names or {}).get(name, name)] = (list(lhs), first_row_per_key(df, lhs, deps, order))
     key_cols = [c for k in keys for c in k]
     link_cols = list(dict.fromkeys(key_cols + [c for c in df.columns if c not in covered]))
     out[link_name] = (key_cols, df.select(*[_c(c) for c in link_cols]).distinct())

@@ -1,27 +1,14 @@
-"""Joins whose strategy depends on a measured size."""
+"""Joins of a fact table with a dimension that has one row per key."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-#: Largest dimension (in rows) that is shipped whole to every task.
-BROADCAST_MAX_ROWS = 2_000_000
 
+def join_dimension(facts: DataFrame, dimension: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Look up each fact's dimension row.
 
-def join_dimension(
-    facts: DataFrame,
-    dimension: DataFrame,
-    on,
-    how: str = "inner",
-    max_rows: int = BROADCAST_MAX_ROWS,
-) -> DataFrame:
-    """Join a fact table to a dimension, broadcasting the dimension only when small.
-
-    The dimension's row count is measured first. Beyond ``max_rows`` the join
-    is a shuffle join; adaptive execution then splits any skewed key of the
-    fact side, since each dimension key has one row.
+    Spark broadcasts the dimension while it is below the session's size
+    threshold; otherwise adaptive execution splits skewed keys of the facts.
     """
-    if dimension.count() <= max_rows:
-        return facts.join(F.broadcast(dimension), on, how)
     return facts.join(dimension, on, how)

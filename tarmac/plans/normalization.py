@@ -17,11 +17,14 @@ from tarmac.session import prepare
 from tarmac.sources.catalog import TableStore
 from tarmac.sources.datasets import FD_DECLARATIONS, LEGACY_MANIFEST, SHEET_ROWS, read_table
 
-MAX_DECLARATIONS = 10_000
 #: The dependencies the legacy export is split by, and the row order that
 #: decides which row's values a split table keeps.
 SPLIT_DECLARATIONS = (2, 3, 4, 5)
 SPLIT_ORDER = ("PassengerID", "res_ID")
+#: The split tables by their determinant.
+SPLIT_NAMES = {"PassengerID": "Passengers", "Flight_ID": "Flights", "res_ID": "Reservations", "check_in_ID": "check_ins"}
+#: The split tables' database: table names ignore case, so they would hide the loaded ones.
+NORMALIZED_DB = "normalized"
 
 
 class Declarations:
@@ -38,10 +41,8 @@ class Declarations:
             declarations.filter(F.col("relation") == relation)
             .select("decl_id", "kind", "lhs", "rhs")
             .orderBy("decl_id")
-            .take(MAX_DECLARATIONS + 1)
+            .collect()
         )
-        if len(rows) > MAX_DECLARATIONS:
-            raise ValueError(f"more than {MAX_DECLARATIONS} declarations for {relation}")
         return cls(rows)
 
     @property
@@ -267,7 +268,7 @@ def decomposition(spark: SparkSession, data_dir: str, as_strings: bool = False)
     """The legacy export split by its declared dependencies, with the link table."""
     manifest, decls = _inputs(spark, data_dir)
     fds = decls.fds_with_ids(SPLIT_DECLARATIONS)
-    tables = deps.decompose(manifest, decls.keys, fds, SPLIT_ORDER)
+    tables = deps.decompose(manifest, decls.keys, fds, SPLIT_ORDER, SPLIT_NAMES, declared=decls.fds)
     if as_strings:
         tables = {
             name: (key, df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in df.columns]))
@@ -315,10 +316,23 @@ def decomposition_rejoin_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return lost.unionByName(spurious)
 
 
+def register_normalized(spark: SparkSession, tables: dict[str, DataFrame], store: TableStore) -> dict[str, DataFrame]:
+    """Write tables and expose them as ``normalized.<name>``, in place of earlier ones."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {NORMALIZED_DB}")
+    out = {}
+    for name, df in tables.items():
+        path = store.path(f"{NORMALIZED_DB}/{name}")
+        df.write.mode("overwrite").parquet(path)
+        spark.sql(f"DROP TABLE IF EXISTS {NORMALIZED_DB}.`{name}`")
+        spark.sql(f"CREATE TABLE {NORMALIZED_DB}.`{name}` USING parquet LOCATION '{path}'")
+        out[name] = spark.table(f"{NORMALIZED_DB}.`{name}`")
+    return out
+
+
 def normalize_and_replace(
     spark: SparkSession, data_dir: str, store: TableStore | None = None, as_strings: bool = False
 ) -> DataFrame:
-    """Split the legacy export and replace the resulting tables, queryable by name.
+    """Split the legacy export and replace the resulting tables, queryable as ``normalized.<name>``.
 
     A table already in third normal form is written unchanged as the single
     table. Returns table_name, key_columns, columns and n_rows per table.
@@ -328,8 +342,9 @@ def normalize_and_replace(
     if "input" in tables:
         tables = {LEGACY_MANIFEST: tables["input"]}
     summaries = []
-    for name, (key, df) in tables.items():
-        written = store.write(df, name)
+    written_tables = register_normalized(spark, {name: df for name, (_, df) in tables.items()}, store)
+    for name, (key, _) in tables.items():
+        written = written_tables[name]
         summaries.append(
             written.agg(F.count(F.lit(1)).alias("n_rows")).select(
                 F.lit(name).alias("table_name"),

@@ -8,10 +8,11 @@ hot flight combine map-side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions import label_number
+from tarmac.operators import allocation
 from tarmac.operators.joins import join_dimension
 from tarmac.plans.reservation_system import CLEAN_BOOKINGS_SQL, ReservationSystem
 from tarmac.sources import codes
@@ -32,17 +33,18 @@ def _ts(text: str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
+def _since(start: str | None) -> Column:
+    return F.lit(True) if start is None else F.col("travelDate") >= _ts(start)
+
+
 def seats_per_flight(system: ReservationSystem) -> DataFrame:
     """Flight_ID and seats: the number of seats granted on each flight with any."""
-    return system.reservations.groupBy("Flight_ID").agg(F.count(F.lit(1)).alias("seats"))
+    return system.flight_totals.where("seats > 0").select("Flight_ID", "seats")
 
 
 def flights_with_seats(system: ReservationSystem) -> DataFrame:
     """Every flight with its seat count, 0 for flights without seats."""
-    return (
-        system.flights.join(seats_per_flight(system), "Flight_ID", "left")
-        .withColumn("seats", F.coalesce("seats", F.lit(0)))
-    )
+    return system.flight_totals.select("Flight_ID", "source", F.col("dest").alias("destination"), "travelDate", "seats")
 
 
 def flight_schedule(
@@ -50,29 +52,30 @@ def flight_schedule(
     data_dir: str,
     source: str = DEFAULT_SOURCE,
     dest: str = DEFAULT_DEST,
-    start: str = SCHEDULE_FROM,
-    end: str = SCHEDULE_TO,
+    start: str | None = SCHEDULE_FROM,
+    end: str | None = SCHEDULE_TO,
 ) -> DataFrame:
-    """Distinct flights between two airports with departure in [start, end]."""
-    flights = ReservationSystem.from_dir(spark, data_dir).flight_keys
+    """Distinct flights between two airports with departure in [start, end]; a bound may be None."""
+    flights = ReservationSystem.from_dir(spark, data_dir).flight_totals
     return flights.filter(
         (F.col("source") == source)
         & (F.col("dest") == dest)
-        & F.col("travelDate").between(_ts(start), _ts(end))
+        & _since(start)
+        & (F.lit(True) if end is None else F.col("travelDate") <= _ts(end))
     ).select("Flight_ID", "source", "dest", "travelDate")
 
 
 def top_routes(
     spark: SparkSession,
     data_dir: str,
-    start: str = TOP_ROUTES_FROM,
-    before: str = TOP_ROUTES_BEFORE,
+    start: str | None = TOP_ROUTES_FROM,
+    before: str | None = TOP_ROUTES_BEFORE,
     k: int = 3,
 ) -> DataFrame:
-    """The k directed routes with the most booking requests in [start, before)."""
-    passenger = ReservationSystem.from_dir(spark, data_dir).passenger
+    """The k directed routes with the most booking requests in [start, before); a bound may be None."""
+    bookings = ReservationSystem.from_dir(spark, data_dir).valid
     return (
-        passenger.filter((F.col("travelDate") >= _ts(start)) & (F.col("travelDate") < _ts(before)))
+        bookings.filter(_since(start) & (F.lit(True) if before is None else F.col("travelDate") < _ts(before)))
         .groupBy("source", "dest")
         .agg(F.count(F.lit(1)).alias("total_requests"))
         .orderBy(F.desc("total_requests"), "source", "dest")
@@ -81,16 +84,8 @@ def top_routes(
 
 
 def _route_availability(system: ReservationSystem, source: str, dest: str) -> DataFrame:
-    route = system.flights.filter((F.col("source") == source) & (F.col("destination") == dest))
-    counts = seats_per_flight(system)
-    return (
-        route.join(counts, "Flight_ID", "left")
-        .select(
-            "Flight_ID",
-            "travelDate",
-            (F.lit(system.capacity) - F.coalesce("seats", F.lit(0))).cast("int").alias("seats_available"),
-        )
-    )
+    route = system.flight_totals.filter((F.col("source") == source) & (F.col("dest") == dest))
+    return route.select("Flight_ID", "travelDate", (F.lit(system.capacity) - F.col("seats")).cast("int").alias("seats_available"))
 
 
 def seat_availability(
@@ -146,21 +141,48 @@ def route_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Booking requests per directed route over all dates."""
-    passenger = ReservationSystem.from_dir(spark, data_dir).passenger
-    return passenger.groupBy("source", "dest").agg(F.count(F.lit(1)).alias("total_requests"))
+    bookings = ReservationSystem.from_dir(spark, data_dir).valid
+    return bookings.groupBy("source", "dest").agg(F.count(F.lit(1)).alias("total_requests"))
 
 
 def daily_route_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requested against granted seats per travel day and route."""
-    grants = ReservationSystem.from_dir(spark, data_dir).booking_grants
-    positive = F.col("npass") > 0
-    return grants.groupBy(F.to_date("travelDate").alias("travel_day"), "source", "dest").agg(
-        F.count(F.lit(1)).alias("bookings"),
-        F.coalesce(F.sum(F.when(positive, F.col("npass").cast("long"))), F.lit(0)).cast("long").alias("seats_requested"),
-        F.sum(F.col("granted").cast("long")).alias("seats_granted"),
+    flights = ReservationSystem.from_dir(spark, data_dir).per_flight
+    return flights.groupBy(F.to_date("travelDate").alias("travel_day"), "source", "dest").agg(
+        F.sum("bookings").alias("bookings"),
+        F.sum("seats_requested").alias("seats_requested"),
+        F.sum("seats").alias("seats_granted"),
     )
 
 
+def route_demand_by_cabin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requested against granted seats per route and requested cabin, and how many lie in another cabin."""
+    system = ReservationSystem.from_dir(spark, data_dir)
+    cabin = allocation.requested_cabin("class", system.plan).alias("cabin")
+    bookings = system.passenger.select("PassengerID", "source", "dest", "npass", cabin)
+    key = ["source", "dest", "cabin"]
+    requested = bookings.groupBy(*key).agg(F.sum(F.greatest(F.lit(0), "npass").cast("long")).alias("seats_requested"))
+    taken = system.reservations.groupBy("PassengerID", F.col("class").alias("taken")).agg(F.count(F.lit(1)).alias("seats"))
+    granted = bookings.join(taken, "PassengerID").groupBy(*key).agg(
+        F.sum("seats").alias("granted"), F.sum(F.when(F.col("taken") != F.col("cabin"), F.col("seats")).otherwise(0)).alias("overflowed")
+    )
+    seats_granted = F.coalesce("granted", F.lit(0))
+    return requested.join(granted, key, "left").select(
+        *key, "seats_requested", seats_granted.alias("seats_granted"), F.coalesce("overflowed", F.lit(0)).alias("seats_overflowed"),
+        (F.col("seats_requested") - seats_granted).alias("seats_denied"),
+    )
+
+
+def booking_lead_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days before travel each route's bookings arrive, and the share in hand by then."""
+    bookings = ReservationSystem.from_dir(spark, data_dir).valid
+    lead = F.datediff(F.to_date("travelDate"), F.to_date("file_time")).alias("lead_days")
+    counts = bookings.groupBy("source", "dest", lead).agg(F.count(F.lit(1)).alias("bookings"))
+    route = Window.partitionBy("source", "dest")
+    share = F.sum("bookings").over(route.orderBy(F.desc("lead_days"))) / F.sum("bookings").over(route)
+    return counts.withColumn("arrived_share", share)
+
+
 def cabin_rows(system: ReservationSystem) -> Column:
     """One struct per configured cabin, to expand each flight into its cabins."""
     return F.explode(
@@ -288,7 +310,7 @@ def approx_distinct_travellers(spark: SparkSession, data_dir: str, rsd: float =
     HyperLogLog++ sketches merge map-side, so a hot route never gathers its
     travellers in one task; ``rsd`` 0.01 keeps the estimate well inside 5%.
     """
-    passenger = ReservationSystem.from_dir(spark, data_dir).passenger
+    passenger = ReservationSystem.from_dir(spark, data_dir).valid
     traveller = F.struct("firstname", "lastname", "address")
     return passenger.groupBy("source", "dest").agg(
         F.greatest(F.lit(1), F.approx_count_distinct(traveller, rsd)).cast("long").alias("est_travellers")

@@ -12,10 +12,12 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tarmac.functions import prefixed_label
 from tarmac.operators import allocation, checkin, cleaning
+from tarmac.operators.ids import dense_ids
 from tarmac.session import prepare
 from tarmac.sources import codes, csv_io
 from tarmac.sources.catalog import TableStore
@@ -47,6 +49,33 @@ class ReservationSystem:
     def capacity(self) -> int:
         return allocation.capacity(self.plan)
 
+    @property
+    def valid(self) -> DataFrame:
+        """The cleaned bookings before they are numbered."""
+        return cleaning.valid_bookings(self.raw)
+
+    @property
+    def per_flight(self) -> DataFrame:
+        """One row per flight: its key, first booking, bookings, seats requested and seats granted.
+
+        Seats go to whoever comes first until the flight is full, so their
+        number needs no allocation.
+        """
+        requested = F.coalesce(F.sum(F.when(F.col("npass") > 0, F.col("npass").cast("long"))), F.lit(0))
+        totals = self.valid.groupBy(*cleaning.FLIGHT_KEY).agg(
+            F.min(F.struct(*cleaning.BOOKING_ORDER)).alias("first_booking"),
+            F.count(F.lit(1)).alias("bookings"),
+            requested.alias("seats_requested"),
+        )
+        return totals.withColumn("seats", F.least("seats_requested", F.lit(self.capacity).cast("long")))
+
+    @cached_property
+    def flight_totals(self) -> DataFrame:
+        """``per_flight`` with the Flight_ID, numbered by first booking."""
+        order = [F.col(f"first_booking.{c}") for c in cleaning.BOOKING_ORDER]
+        numbered = dense_ids(self.per_flight, order, "flight_no", start=1)
+        return numbered.withColumn("Flight_ID", prefixed_label("F", "flight_no")).drop("first_booking", "flight_no")
+
     @cached_property
     def _cleaned(self) -> tuple[DataFrame, DataFrame]:
         return cleaning.clean(self.raw)
@@ -71,7 +100,7 @@ class ReservationSystem:
     @property
     def classes(self) -> DataFrame:
         """Distinct requested cabin names, exactly as written."""
-        return self.passenger.select(F.col("class").alias("Class_type")).distinct()
+        return self.valid.select(F.col("class").alias("Class_type")).distinct()
 
     @property
     def seats(self) -> DataFrame:
@@ -115,9 +144,10 @@ class ReservationSystem:
 
     def publish(self, store: TableStore) -> dict[str, DataFrame]:
         """Write the seven tables; each rerun replaces them (new version, same names)."""
+        passenger = store.write(self.passenger, "passenger")
         out = {
-            "passenger": store.write(self.passenger, "passenger"),
-            "class": store.write(self.classes, "class"),
+            "passenger": passenger,
+            "class": store.write(passenger.select(F.col("class").alias("Class_type")).distinct(), "class"),
             "seats": store.write(self.seats, "seats"),
             "flights": store.write(self.flights, "flights"),
             "reservations": store.write(self.reservations, "reservations"),
@@ -144,7 +174,8 @@ def clean_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 def flights_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per flight: Flight_ID, source, destination, travelDate."""
     system = _system(spark, data_dir)
-    return TableStore.for_input(spark, data_dir).write(system.flights, "flights")
+    flights = system.flight_totals.select("Flight_ID", "source", F.col("dest").alias("destination"), "travelDate")
+    return TableStore.for_input(spark, data_dir).write(flights, "flights")
 
 
 def class_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,7 +224,10 @@ def wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def passenger_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` passengers in PassengerID order."""
-    return _system(spark, data_dir).passenger.filter(F.col("PassengerID") < n)
+    system = _system(spark, data_dir)
+    first = system.valid.orderBy(*cleaning.BOOKING_ORDER).limit(n)
+    numbered = first.withColumn("PassengerID", F.row_number().over(Window.orderBy(*cleaning.BOOKING_ORDER)).cast("long") - 1)
+    return cleaning.passenger_table(numbered, system.flight_totals.select("Flight_ID", *cleaning.FLIGHT_KEY))
 
 
 def reservation_system_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -8,17 +8,20 @@ with ``flights``.
 
 from __future__ import annotations
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import edits
 from tarmac.plans import normalization
+from tarmac.plans.normalization import NORMALIZED_DB
 from tarmac.plans.reservation_system import ReservationSystem
 from tarmac.session import prepare
 from tarmac.sources.catalog import TableStore
 from tarmac.sources.datasets import MANUAL_EDITS, PROJECT_TABLES, register_views, read_table
 
-NORMALIZED_DB = "normalized"
+#: The session setting that names the data folder whose tables are built.
+BUILT_FOR = "tarmac.sql.built_for"
 
 #: The saved sample query: the five reservations with the greatest key.
 TOP_RESERVATIONS_SQL = f"SELECT * FROM {NORMALIZED_DB}.Reservations ORDER BY res_ID DESC LIMIT 5"
@@ -36,35 +39,33 @@ ORDER BY seats_granted DESC, p.source, p.dest
 SAMPLE_RESERVATION = ("E1", "EX")
 
 
-def register_normalized(spark: SparkSession, data_dir: str, store: TableStore, as_strings: bool = True) -> dict:
-    """Write the split tables and expose them as ``normalized.<name>``."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {NORMALIZED_DB}")
-    tables = normalization.decomposition(spark, data_dir, as_strings=as_strings)
-    out = {}
-    for name, (_, df) in tables.items():
-        path = store.path(f"{NORMALIZED_DB}/{name}")
-        df.write.mode("overwrite").parquet(path)
-        spark.sql(f"DROP TABLE IF EXISTS {NORMALIZED_DB}.`{name}`")
-        spark.sql(f"CREATE TABLE {NORMALIZED_DB}.`{name}` USING parquet LOCATION '{path}'")
-        out[name] = spark.table(f"{NORMALIZED_DB}.`{name}`")
-    return out
-
-
 def register_loaded(spark: SparkSession, data_dir: str, store: TableStore) -> dict:
     """Write the reservation build's tables and expose them under their names."""
     return ReservationSystem.from_dir(spark, data_dir).publish(store)
 
 
+def _text_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The split tables with every column as text."""
+    return {name: df for name, (_, df) in normalization.decomposition(spark, data_dir, as_strings=True).items()}
+
+
 def run_sql(spark: SparkSession, data_dir: str, query: str = DEFAULT_QUERY) -> DataFrame:
-    """Run a read-only query over the input, loaded and normalized tables."""
-    head = query.lstrip().split(None, 1)[0].upper() if query.strip() else ""
-    if head not in ("SELECT", "WITH", "VALUES", "TABLE"):
-        raise ValueError("only queries that read tables are accepted")
+    """Run a read-only query over the input, loaded and normalized tables.
+
+    The loaded and split tables are built by the session's first query on a
+    data folder and used again by the next ones.
+    """
     prepare(spark)
-    store = TableStore.for_input(spark, data_dir)
-    register_views(spark, data_dir, PROJECT_TABLES)
-    register_loaded(spark, data_dir, store)
-    register_normalized(spark, data_dir, store)
+    if spark.conf.get(BUILT_FOR, None) != data_dir:
+        store = TableStore.for_input(spark, data_dir)
+        register_views(spark, data_dir, PROJECT_TABLES)
+        register_loaded(spark, data_dir, store)
+        normalization.register_normalized(spark, _text_tables(spark, data_dir), store)
+        spark.conf.set(BUILT_FOR, data_dir)
+    try:
+        spark.sql(f"SELECT * FROM (\n{query}\n)")  # only a query can stand here, so nothing is written
+    except ParseException as error:
+        raise ValueError("only queries that read tables are accepted") from error
     return spark.sql(query)
 
 
@@ -76,7 +77,8 @@ def reservations_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_reservations_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved sample query over the text-typed Reservations table."""
     prepare(spark)
-    register_normalized(spark, data_dir, TableStore.for_input(spark, data_dir))
+    reservations = {"Reservations": reservations_as_text(spark, data_dir)}
+    normalization.register_normalized(spark, reservations, TableStore.for_input(spark, data_dir))
     return spark.sql(TOP_RESERVATIONS_SQL)
 
 

@@ -13,6 +13,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -58,5 +59,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def prepare(spark: SparkSession) -> SparkSession:
     """Pin the session settings the jobs rely on and make checkpoints possible."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # keeps the per-flight row limit before the shuffle at any seat capacity
+    spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", str(2**31 - 1))
     checkpoint_dir(spark)
     return spark

@@ -73,6 +73,8 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV with a header, inferring column types from the text."""
     opts = dict(READ_OPTIONS, inferSchema="true")
     opts.pop("timestampNTZFormat")
+    # without a format, a time of day would be read as a timestamp on today's date
+    opts["timestampFormat"] = "yyyy-MM-dd HH:mm:ss"
     return spark.read.options(**opts).option("preferDate", "false").csv(path)
 
 

@@ -9,19 +9,12 @@ cluster can run it continuously with a processing-time trigger instead.
 Exactly once, end to end:
 
 * **No doubled rows.** A row delivered twice is identical in every column,
-  ``file_time`` included. ``dropDuplicatesWithinWatermark`` on
-  ``(source_file, row_no)`` with a watermark on ``file_time`` keeps the state
-  of a key only while a copy could still arrive, so the state stays bounded
-  however long the stream runs: a copy either meets the key's state or is
-  older than the watermark and dropped as late.
+  ``file_time`` included. Each batch is compared with the delivery keys that
+  earlier batches saw on the same arrival days, however late a file comes.
 * **No lost or doubled output.** Sinks are ``foreachBatch`` writers that put
   each micro-batch into its own ``batch=<id>`` folder with overwrite. A batch
   replayed after a failure rewrites the same folder, and the checkpoint makes
   a restart continue after the last committed batch.
-
-The watermark delay is the longest a genuinely new row may trail the newest
-``file_time`` already processed; files delivered out of order by more than
-that would be taken as late.
 """
 
 from __future__ import annotations
@@ -32,6 +25,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    DateType,
     IntegerType,
     LongType,
     StringType,
@@ -53,9 +47,11 @@ BOOKING_FILE_SCHEMA = StructType(
     ]
 )
 
-DEFAULT_DELAY = "1 day"
 BATCH_COLUMN = "batch"
-ARRIVAL = "arrival"
+#: Delivery keys seen so far, by the day their file arrived.
+SEEN_SCHEMA = StructType(
+    [StructField("source_file", StringType()), StructField("row_no", LongType()), StructField("arrival_day", DateType())]
+)
 
 
 def booking_file_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -66,19 +62,19 @@ def booking_file_stream(spark: SparkSession, landing_dir: str, files_per_trigger
     return reader.parquet(landing_dir)
 
 
-def first_deliveries(stream: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Each delivered row once, with state bounded by the ``file_time`` watermark.
-
-    Watermarks need a zoned timestamp, so the naive ``file_time`` is read as
-    UTC (which keeps its order) into an extra ``arrival`` column.
-    """
-    arrival = F.col("file_time").cast("timestamp")
-    return (
-        stream.withColumn(ARRIVAL, arrival)
-        .withWatermark(ARRIVAL, delay)
-        .dropDuplicatesWithinWatermark(cleaning.DELIVERY_KEY)
-        .drop(ARRIVAL)
-    )
+def first_deliveries(batch: DataFrame, batch_id: int, seen_dir: str) -> DataFrame:
+    """The batch's rows that no earlier batch delivered, each once; their keys are recorded in ``seen_dir``."""
+    spark = batch.sparkSession
+    rows = batch.distinct().withColumn("arrival_day", F.to_date("file_time")).persist()
+    try:
+        days = [r[0] for r in rows.select("arrival_day").distinct().collect()]
+        earlier = read_batches(spark, seen_dir, SEEN_SCHEMA).where((F.col(BATCH_COLUMN) < batch_id) & F.col("arrival_day").isin(days))
+        new = rows.join(earlier, SEEN_SCHEMA.fieldNames(), "left_anti")
+        path = f"{seen_dir.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
+        new.select(*SEEN_SCHEMA.fieldNames()).write.mode("overwrite").partitionBy("arrival_day").parquet(path)
+        return new.drop("arrival_day")
+    finally:
+        rows.unpersist()
 
 
 def with_reason(rows: DataFrame) -> DataFrame:
@@ -105,23 +101,24 @@ def late_rows(valid: DataFrame) -> DataFrame:
     )
 
 
-def _batch_writer(targets: dict[str, Callable[[DataFrame], DataFrame]]):
-    """A foreachBatch function writing each target's rows to ``<path>/batch=<id>``."""
+def _batch_writer(targets: dict[str, Callable[[DataFrame], DataFrame]], seen_dir: str):
+    """A foreachBatch function writing each target's rows of new deliveries to ``<path>/batch=<id>``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        checked = with_reason(first_deliveries(batch, batch_id, seen_dir)).persist()
         try:
             for path, derive in targets.items():
-                derive(batch).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
+                derive(checked).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
         finally:
-            batch.unpersist()
+            checked.unpersist()
 
     return write
 
 
-def _run(stream: DataFrame, writer, checkpoint_location: str, output_mode: str = "append") -> None:
+def _run(stream: DataFrame, targets, checkpoint_location: str) -> None:
+    writer = _batch_writer(targets, f"{checkpoint_location.rstrip('/')}-deliveries")
     query = (
-        stream.writeStream.outputMode(output_mode)
+        stream.writeStream
         .option("checkpointLocation", checkpoint_location)
         .foreachBatch(writer)
         .trigger(availableNow=True)
@@ -137,60 +134,39 @@ def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFram
     with_batch = StructType([*schema.fields, StructField(BATCH_COLUMN, LongType())])
     try:
         return spark.read.schema(with_batch).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], with_batch)
 
 
+def _accepted(rows: DataFrame) -> DataFrame:
+    return typed(rows.filter(F.col("reason").isNull()))
+
+
 def ingest_bookings(
-    spark: SparkSession,
-    landing_dir: str,
-    bookings_dir: str,
-    quarantine_dir: str,
-    checkpoint_location: str,
-    delay: str = DEFAULT_DELAY,
+    spark: SparkSession, landing_dir: str, bookings_dir: str, quarantine_dir: str, checkpoint_location: str
 ) -> None:
     """Process newly landed files: typed rows to the bookings table, rejects to the quarantine."""
-    checked = with_reason(first_deliveries(booking_file_stream(spark, landing_dir), delay))
-    writer = _batch_writer(
-        {
-            bookings_dir: lambda b: typed(b.filter(F.col("reason").isNull())),
-            quarantine_dir: lambda b: b.filter(F.col("reason").isNotNull()).select(
-                "source_file", "row_no", "reason", *cleaning.BOOKING_FIELDS
-            ),
-        }
-    )
-    _run(checked, writer, checkpoint_location)
+    rejected = ["source_file", "row_no", "reason", *cleaning.BOOKING_FIELDS]
+    targets = {bookings_dir: _accepted, quarantine_dir: lambda b: b.filter(F.col("reason").isNotNull()).select(*rejected)}
+    _run(booking_file_stream(spark, landing_dir), targets, checkpoint_location)
 
 
-def track_late_bookings(
-    spark: SparkSession, landing_dir: str, late_dir: str, checkpoint_location: str, delay: str = DEFAULT_DELAY
-) -> None:
+def track_late_bookings(spark: SparkSession, landing_dir: str, late_dir: str, checkpoint_location: str) -> None:
     """Process newly landed files, appending the valid rows that arrived after their travel day."""
-    checked = with_reason(first_deliveries(booking_file_stream(spark, landing_dir), delay))
-    valid = typed(checked.filter(F.col("reason").isNull()))
-    _run(late_rows(valid), _batch_writer({late_dir: lambda b: b}), checkpoint_location)
+    _run(booking_file_stream(spark, landing_dir), {late_dir: lambda b: late_rows(_accepted(b))}, checkpoint_location)
 
 
-def update_route_demand(
-    spark: SparkSession, landing_dir: str, totals_dir: str, checkpoint_location: str, delay: str = DEFAULT_DELAY
-) -> None:
-    """Process newly landed files, keeping running request counts per directed route.
-
-    The counts live in the streaming aggregation's state (one row per route);
-    each batch writes the routes whose count changed, so the latest batch
-    holding a route has its current count.
-    """
-    checked = with_reason(first_deliveries(booking_file_stream(spark, landing_dir), delay))
-    counts = (
-        checked.filter(F.col("reason").isNull())
-        .groupBy("source", "dest")
-        .agg(F.count(F.lit(1)).alias("total_requests"))
-    )
-    _run(counts, _batch_writer({totals_dir: lambda b: b}), checkpoint_location, output_mode="update")
+def update_route_demand(spark: SparkSession, landing_dir: str, totals_dir: str, checkpoint_location: str) -> None:
+    """Process newly landed files, adding each batch's request counts per directed route."""
+    counts = F.count(F.lit(1)).alias("total_requests")
+    targets = {totals_dir: lambda b: _accepted(b).groupBy("source", "dest").agg(counts)}
+    _run(booking_file_stream(spark, landing_dir), targets, checkpoint_location)
 
 
 def current_route_demand(spark: SparkSession, totals_dir: str) -> DataFrame:
-    """The running count of every route: its row from the latest batch that updated it."""
+    """The running count of every route: the sum of all batches."""
     schema = StructType(
         [
             StructField("source", StringType()),
@@ -199,10 +175,7 @@ def current_route_demand(spark: SparkSession, totals_dir: str) -> DataFrame:
         ]
     )
     updates = read_batches(spark, totals_dir, schema)
-    latest = F.max_by(F.struct("total_requests"), F.col(BATCH_COLUMN))
-    return updates.groupBy("source", "dest").agg(latest.alias("__v")).select(
-        "source", "dest", F.col("__v.total_requests").alias("total_requests")
-    )
+    return updates.groupBy("source", "dest").agg(F.sum("total_requests").alias("total_requests"))
 
 
 def ingested_bookings(spark: SparkSession, bookings_dir: str) -> DataFrame:

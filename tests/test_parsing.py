@@ -15,6 +15,7 @@ TIMES = [
     (" 09:15:00", None),
     ("09:15:00 ", None),
     ("1:2:3:4", None),
+    ("9:5:7\n", None),
     ("", None),
     (None, None),
 ]
@@ -24,6 +25,7 @@ DATES = [
     ("2100-01-05 14:10:00", dt.datetime(2100, 1, 5, 14, 10)),
     ("2100-01-05 00:00:00", dt.datetime(2100, 1, 5)),
     ("2100-02-30", None),
+    ("2100-01-05\n", None),
     ("2100-02-29", None),
     ("01/05/2100", None),
     ("2100-1-5", None),
@@ -74,3 +76,8 @@ def test_padded_times_sort_in_time_order(spark):
     df = spark.createDataFrame([(r,) for r in raw], "raw string")
     ordered = [r.t for r in df.select(parse_time_of_day("raw").alias("t")).orderBy("t").collect()]
     assert ordered == ["00:00:01", "09:05:06", "09:05:07", "10:00:00", "23:00:00"]
+
+
+def test_integer_with_a_final_line_break(spark):
+    df = spark.createDataFrame([("2",), ("2\n",)], "n string")
+    assert [r[0] for r in df.select(parse_int32("n")).collect()] == [2, None]

@@ -51,6 +51,19 @@ def test_ingest_resumes_without_loss_or_copies(spark, scratch):
     assert {(r.source, r.dest): r.total_requests for r in totals.collect()} == {("EWR", "LAX"): 3}
 
 
+def test_files_out_of_order_lose_no_row(spark, scratch):
+    good = ("Ann", "Lee", "1 Road", "30", "EWR", "LAX", "2100-02-03", "economy", "9:5:7", "2")  # made up
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    for i, day in enumerate([10, 5, 11, 5]):  # the last delivers the second file again
+        rows = [(f"{day}.xml", n, dt.datetime(2100, 1, day), *good) for n in (1, 2)]
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{landing}/wave_{i}")
+        streaming.ingest_bookings(spark, f"{landing}/*", f"{out}/bookings", f"{out}/quarantine", f"{out}/ckpt")
+        streaming.update_route_demand(spark, f"{landing}/*", f"{out}/totals", f"{out}/ckpt_totals")
+    got = [(r.source_file, r.row_no) for r in streaming.ingested_bookings(spark, f"{out}/bookings").collect()]
+    assert sorted(got) == sorted((f"{day}.xml", n) for day in (5, 10, 11) for n in (1, 2))
+    assert streaming.current_route_demand(spark, f"{out}/totals").first().total_requests == 6
+
+
 def test_late_rows_rule(spark):
     rows = [
         ("f", 1, dt.datetime(2100, 1, 4, 0, 0, 0), dt.datetime(2100, 1, 3, 14, 0)),
