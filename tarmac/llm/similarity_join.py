@@ -36,7 +36,7 @@ SHINGLE_WORDS = 5
 #: Similarity of at least SIMILAR / 100.
 SIMILAR = 80
 #: Shingles of a chunk of a large block; a task holds two chunks.
-CHUNK_SHINGLES = 1_000_000
+CHUNK_SHINGLES = 2_000_000
 _PACKED = "deal int, slice long, owner int, classes binary, sizes binary, places binary, shingles binary"
 _REPEATED = 0xFFFF
 #: What a task sends at a time; a document's place among them takes 16 bits.
@@ -336,9 +336,11 @@ def linked_classes(docs: DataFrame, chunk_shingles: int = CHUNK_SHINGLES) -> Dat
     far = sent.where("deal >= 0").groupBy("deal").applyInArrow(_shared_prefixes, LINK)
     blocks = connected(near.unionByName(far))
     roots = blocks.select(F.col("root").alias("node"), "root").distinct()
-    placed = suspects.join(blocks.unionByName(roots).withColumnsRenamed({"node": "set_class", "root": "block"}), "set_class")
-    weights = placed.groupBy("block").agg(F.ceil(F.sum("repeated") / chunk_shingles).cast("int").alias("chunks"))
-    cut = placed.join(weights, "block").withColumn("chunk", F.pmod(F.xxhash64("set_class"), F.col("chunks")).cast("int"))
+    # where each set goes is settled on narrow rows; the sets themselves move to their tasks only
+    sized = suspects.select("set_class", "repeated").join(blocks.unionByName(roots).withColumnsRenamed({"node": "set_class", "root": "block"}), "set_class")
+    weights = sized.groupBy("block").agg(F.ceil(F.sum("repeated") / chunk_shingles).cast("int").alias("chunks"))
+    placed = sized.select("set_class", "block").distinct().join(weights, "block")
+    cut = suspects.join(placed, "set_class").withColumn("chunk", F.pmod(F.xxhash64("set_class"), F.col("chunks")).cast("int"))
     # every pair of chunks meets once; the usual block is one chunk and shares its task with others
     pair = F.transform(F.sequence(F.lit(0), F.col("chunks") - 1), lambda k: F.struct(F.least(k, "chunk").alias("i"), F.greatest(k, "chunk").alias("j")))
     tiles = cut.select("block", "set_class", "size", "shingles", "chunks", F.explode(pair).alias("tile"))
