@@ -13,7 +13,8 @@ The join works in stages that move little data and bound every task:
    frequent inside a slice is settled there and sent once.
 2. A set stays a suspect only if at least 80 % of its shingles occur
    elsewhere; nothing else can link it. Equal sets are one class. Suspects that share a prefix shingle
-   form blocks.
+   form blocks. Common shingles stand last in the order of prefixes, so a passage that many texts
+   share doesn't draw them into one block.
 3. Each block is joined in one task with adaptive prefixes. Candidates that
    are connected already aren't compared. A block that is too large is cut
    into chunks, and every pair of chunks is joined, so no link is lost.
@@ -39,6 +40,8 @@ SIMILAR = 80
 CHUNK_SHINGLES = 2_000_000
 _PACKED = "deal int, slice long, owner int, classes binary, sizes binary, places binary, shingles binary"
 _REPEATED = 0xFFFF
+#: Shingles are counted by so many hash slots, dealt to so many tasks; the table of all slots' ranks takes a byte each.
+_SLOTS, _SLOT_RANGES = 1 << 20, 16
 #: What a task sends at a time; a document's place among them takes 16 bits.
 _SENT_BYTES, _DOCUMENTS = 12 << 20, 0x8000
 
@@ -212,16 +215,44 @@ def _hubs(shingles: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.nda
     return links[0], links[1], shingles[first], classes[first]
 
 
-def _prefixes(dealt: int):
+def _slot_counts(batches):
+    """How many of a task's shingles fall into each slot."""
+    counts = np.zeros(_SLOTS, np.uint32)
+    for batch in batches:
+        shingles = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint64)
+        counts += np.bincount((shingles % _SLOTS).astype(np.int64), minlength=_SLOTS).astype(np.uint32)
+    if counts.any():
+        parts = [x.tobytes() for x in np.split(counts, _SLOT_RANGES)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(_SLOT_RANGES), pa.int32()), pa.array(parts, pa.binary())], ["slots", "counts"])
+
+
+def _slot_ranks(rows: pa.Table) -> pa.Table:
+    """The logarithm of each slot's total count, in eighths."""
+    total = sum(np.frombuffer(x.as_py(), np.uint32).astype(np.float64) for x in rows.column("counts"))
+    ranks = np.minimum(255, 8 * np.log2(total + 1)).astype(np.uint8)
+    return pa.table({"slots": rows.column("slots")[:1], "ranks": pa.array([ranks.tobytes()], pa.binary())})
+
+
+def _commonness(suspects: DataFrame) -> np.ndarray:
+    """A rank for every slot: the more common its shingles, the higher. It takes a megabyte for any corpus."""
+    counts = suspects.select("shingles").mapInArrow(_slot_counts, "slots int, counts binary")
+    ranks = np.zeros((_SLOT_RANGES, _SLOTS // _SLOT_RANGES), np.uint8)
+    for row in counts.groupBy("slots").applyInArrow(_slot_ranks, "slots int, ranks binary").collect():
+        ranks[row["slots"]] = np.frombuffer(row["ranks"], np.uint8)
+    return ranks.reshape(-1)
+
+
+def _prefixes(dealt: int, ranks):
     """Links between suspects of one task that share a prefix shingle; one class for each shingle goes on."""
 
     def run(batches):
         for batch in batches:
             classes, shingles = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
             for key, size, repeated, own in zip(*(c.to_pylist() for c in batch.columns)):
-                # the shingles that occur nowhere else come first in its order, then the others by hash
+                # the shingles that occur nowhere else come first in its order, then the others by rank and hash
                 length = size - _least_shared(size) + 1 - (size - repeated)
-                shingles.append(np.frombuffer(own, np.uint64)[:length])
+                own = np.frombuffer(own, np.uint64)
+                shingles.append(own[np.argsort(ranks.value[own % _SLOTS], kind="stable")[:length]])
                 classes.append(np.full(len(shingles[-1]), key))
             a, b, rest, hubs = _hubs(np.concatenate(shingles), np.concatenate(classes))
             target = (mix(rest) % np.uint64(dealt)).astype(np.int64)
@@ -331,7 +362,8 @@ def linked_classes(docs: DataFrame, chunk_shingles: int = CHUNK_SHINGLES) -> Dat
     dealt = min(0x7FFF, buckets(spark, 2))
     packed = docs.select("text").mapInArrow(_send(dealt), _PACKED).groupBy("deal").applyInArrow(_own(dealt), _PACKED)
     suspects = saved(packed.groupBy("slice").applyInArrow(_gather, "set_class long, size long, repeated long, shingles binary"), "suspects")
-    sent = saved(suspects.mapInArrow(_prefixes(dealt), "deal int, x binary, y binary"), "prefixes")
+    ranks = spark.sparkContext.broadcast(_commonness(suspects))
+    sent = saved(suspects.mapInArrow(_prefixes(dealt, ranks), "deal int, x binary, y binary"), "prefixes")
     near = sent.where("deal < 0").mapInArrow(_unpacked, LINK)
     far = sent.where("deal >= 0").groupBy("deal").applyInArrow(_shared_prefixes, LINK)
     blocks = connected(near.unionByName(far))
