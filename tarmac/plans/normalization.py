@@ -2,8 +2,8 @@
 
 The declarations (keys and functional dependencies of each relation) live in
 the ``fd_declarations`` table. They are configuration: a handful of rows that
-decide which columns the checks group by, read once per job and bounded by
-:data:`MAX_DECLARATIONS`. All measuring happens on the data in Spark.
+decide which columns the checks group by, read once per job; they don't grow
+with the data. All measuring happens on the data in Spark.
 """
 
 from __future__ import annotations
