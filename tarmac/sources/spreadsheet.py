@@ -4,7 +4,7 @@ A sheet row is a list of sparse cells: a cell may name its 1-based column
 (``ss:Index``), skipping the columns between. :func:`expand_cells` turns a
 row's cells into a dense list of values, :func:`promote_header` names the
 columns from each file's header row, and :func:`read_spreadsheet_xml` reads
-the XML files themselves with Spark's XML source.
+the XML files themselves, many tasks sharing a large one.
 
 Rows carry ``source_file`` and ``row_no`` (position across all sheets of the
 file), so document order survives the distributed read.
@@ -88,55 +88,44 @@ def promote_header(
     return joined.select("source_file", "row_no", *[value_of(f).alias(f) for f in fields])
 
 
+#: A sheet's start, an empty row or a whole row, as they follow one another in the text.
+_ELEMENTS = r"(?s)(<Worksheet\b|<Row\b[^>]*/>|<Row\b[^>]*(?<!/)>.*?</Row>)"
+_ROW = "Cell array<struct<_Index: int, Data: struct<_VALUE: string, _Type: string>>>"
+
+
 def read_spreadsheet_xml(spark: SparkSession, path: str) -> DataFrame:
     """Read SpreadsheetML files into sheet rows: source_file, sheet_no, row_no, cells.
 
-    Each ``Worksheet`` element is one record, so rows keep their order inside
-    a sheet; sheets are numbered by their position in the file. Namespaces are
-    ignored, so ``ss:Index`` and ``ss:Type`` are read as ``Index`` and ``Type``.
+    The text is split at the end of each ``Row``, so many tasks share a large
+    file, and only a row at a time is parsed as XML. Sheets and rows are first
+    numbered inside each block of a file; the totals of the blocks before it
+    (one line per block) are then added. Files are UTF-8 and use the format as
+    their default namespace; ``ss:Index`` and ``ss:Type`` are read as
+    ``Index`` and ``Type``.
     """
-    cell = StructType(
-        [
-            StructField("_Index", IntegerType()),
-            StructField("Data", StructType([StructField("_VALUE", StringType()), StructField("_Type", StringType())])),
-        ]
-    )
-    sheet = StructType(
-        [
-            StructField("Table", StructType([StructField("Row", ArrayType(StructType([StructField("Cell", ArrayType(cell))])))])),
-        ]
-    )
-    sheets = (
-        spark.read.format("xml")
-        .option("rowTag", "Worksheet")
-        .option("ignoreSurroundingSpaces", "false")
-        .option("ignoreNamespace", "true")
-        .schema(sheet)
-        .load(path)
-        .select(
-            F.col("_metadata.file_path").alias("source_file"),
-            F.monotonically_increasing_id().alias("__order"),
-            F.col("Table.Row").alias("rows"),
-        )
-    )
-    sheet_no = F.row_number().over(Window.partitionBy("source_file").orderBy("__order"))
-    per_sheet = sheets.withColumn("sheet_no", sheet_no.cast("int")).select(
-        "source_file", "sheet_no", F.posexplode(F.coalesce("rows", F.array())).alias("__r", "row")
-    )
-    counts = per_sheet.groupBy("source_file", "sheet_no").agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.partitionBy("source_file").orderBy("sheet_no").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        "source_file", "sheet_no", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off")
+    pieces = spark.read.option("lineSep", "</Row>").text(path).select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("__block"),
+        F.monotonically_increasing_id().alias("__piece"),
+        F.posexplode(F.regexp_extract_all(F.concat("value", F.lit("</Row>")), F.lit(_ELEMENTS))).alias("__pos", "element"),
     )
+    is_row = F.col("element").startswith("<Row")
+    block = ["source_file", "__block"]
+    totals = pieces.groupBy(*block).agg(F.count_if(~is_row).alias("__sheets"), F.count_if(is_row).alias("__rows"))
+    before = Window.partitionBy("source_file").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*block, *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c) for c in ("__sheets", "__rows")])
+    so_far = Window.partitionBy(*block).orderBy("__piece", "__pos").rowsBetween(Window.unboundedPreceding, 0)
+    numbered = pieces.withColumns({"__sheet": F.count_if(~is_row).over(so_far), "__row": F.count_if(is_row).over(so_far)})
+    parsed = F.from_xml("element", _ROW, {"rowTag": "Row", "ignoreSurroundingSpaces": "false", "ignoreNamespace": "true"})
     cells = F.transform(
-        F.coalesce(F.col("row.Cell"), F.array()),
+        F.coalesce(parsed["Cell"], F.array()),
         lambda c: F.struct(
             c["_Index"].alias("ss_index"), c["Data"]["_VALUE"].alias("value"), c["Data"]["_Type"].alias("value_type")
         ),
     )
-    return per_sheet.join(offsets, ["source_file", "sheet_no"]).select(
+    return join_dimension(numbered.filter(is_row), offsets, block).select(
         "source_file",
-        "sheet_no",
-        (F.col("__off") + F.col("__r")).cast("long").alias("row_no"),
+        (F.col("__sheets") + F.col("__sheet")).cast("int").alias("sheet_no"),
+        (F.col("__rows") + F.col("__row") - 1).cast("long").alias("row_no"),
         cells.alias("cells"),
     )

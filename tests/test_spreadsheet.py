@@ -1,6 +1,8 @@
 """Sparse spreadsheet cells expanded and named by the header row."""
 
-from tarmac.sources.spreadsheet import CELL_TYPE, expand_cells, promote_header
+import os
+
+from tarmac.sources.spreadsheet import CELL_TYPE, expand_cells, promote_header, read_spreadsheet_xml
 
 
 def walk(cells):
@@ -68,13 +70,38 @@ WORKBOOK = """<?xml version="1.0"?>
 
 
 def test_read_spreadsheet_xml(spark, scratch):
-    import os
-
-    from tarmac.sources.spreadsheet import read_spreadsheet_xml
-
     path = os.path.join(scratch, "book.xml")
     with open(path, "w") as fh:
         fh.write(WORKBOOK)
     rows = read_spreadsheet_xml(spark, path)
     got = {r.row_no: (r.sheet_no, r["values"]) for r in expand_cells(rows).collect()}
     assert got == {0: (1, ["x", "y"]), 1: (1, [" a ", None, "3"]), 2: (2, [None, "b"])}
+
+
+def test_many_tasks_read_one_file(spark, scratch):
+    # made-up sheets: empty rows, an empty sheet, entities and rows of many lengths
+    expected, sheets, n = {}, [], 0
+    for sheet in range(1, 5):
+        rows = []
+        for k in range(0 if sheet == 2 else 400):
+            if k % 50 == 7:
+                rows.append("<Row/>")
+                expected[n] = (sheet, [])
+            else:
+                value = f"é & {n} " + "x" * (n % 90)
+                rows.append(f'<Row ss:Height="15">\n<Cell ss:Index="2"><Data ss:Type="String">{value.replace("&", "&amp;")}</Data></Cell>\n</Row>')
+                expected[n] = (sheet, [None, value])
+            n += 1
+        sheets.append(f'<Worksheet ss:Name="s{sheet}"><Table>{"".join(rows)}</Table></Worksheet>')
+    path = os.path.join(scratch, "large.xml")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(WORKBOOK.split(" <Worksheet")[0] + "".join(sheets) + "</Workbook>")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        assert spark.read.option("lineSep", "</Row>").text(path).rdd.getNumPartitions() > 5
+        rows = expand_cells(read_spreadsheet_xml(spark, path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(rows) == len(expected)
+    assert {r.row_no: (r.sheet_no, r["values"]) for r in rows} == expected
