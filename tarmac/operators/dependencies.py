@@ -22,11 +22,17 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 
+#: Rows searched for counterexamples before all rows are grouped; they change no result.
+COUNTEREXAMPLE_ROWS = 20_000
+
+
 @dataclass(frozen=True)
 class Dependency:
     """A functional dependency ``lhs -> rhs`` (or a key, with empty ``rhs``)."""
@@ -178,6 +184,21 @@ def _differs_exactly(a: str) -> Column:
     return F.min(F.struct(_c(a))) != F.max(F.struct(_c(a)))
 
 
+def violations(df: DataFrame, lhs: Sequence[str], attrs: Sequence[str]) -> DataFrame:
+    """For ``lhs -> a`` and every a in attrs: attr, holds and violating_groups.
+
+    Comparing each group's least and greatest value takes one grouping;
+    the distinct counts of ``dependency_stats`` would copy each row per column.
+    """
+    attrs = list(attrs)
+    per_group = df.groupBy(*[_c(c) for c in lhs]).agg(*[_differs_exactly(a).alias(f"__x{i}") for i, a in enumerate(attrs)])
+    totals = per_group.agg(*[F.count_if(f"__x{i}").alias(f"__v{i}") for i in range(len(attrs))])
+    rows = F.array(*[F.struct(F.lit(a).alias("attr"), F.col(f"__v{i}").alias("violating_groups")) for i, a in enumerate(attrs)])
+    return totals.select(F.explode(rows).alias("r")).select(
+        "r.attr", (F.col("r.violating_groups") == 0).alias("holds"), "r.violating_groups"
+    )
+
+
 def _determined(df: DataFrame, lhs: Sequence[str], attrs: Sequence[str], differs) -> DataFrame:
     attrs = list(attrs)
     per_group = df.groupBy(*[_c(c) for c in lhs]).agg(
@@ -201,32 +222,59 @@ def determined_columns(df: DataFrame, lhs: Sequence[str], attrs: Sequence[str])
     return _determined(df, lhs, attrs, _differs_exactly)
 
 
+Pairs = dict[tuple[str, ...], list[str]]
+
+
+def _pairs_of(df: DataFrame, pairs: Pairs, differs) -> DataFrame | None:
+    """lhs and attr of the pairs in which no group of ``df`` differs."""
+    parts = [
+        _determined(df, lhs, attrs, differs).filter("determined").select(F.array(*[F.lit(c) for c in lhs]).alias("lhs"), "attr")
+        for lhs, attrs in pairs.items()
+        if attrs
+    ]
+    return _union_all(parts) if parts else None
+
+
+def _left(found: DataFrame | None) -> Pairs:
+    """Pairs of column names, which shape the next pass."""
+    pairs: Pairs = {}
+    for r in found.collect() if found is not None else []:
+        pairs.setdefault(tuple(r.lhs), []).append(r.attr)
+    return pairs
+
+
+def _value_codes(rows: pa.Table) -> dict[str, np.ndarray]:
+    """Each column's values as numbers, equal for equal values and NULLs.
+
+    Nested and floating-point columns are left out: Spark has its own idea of
+    when their values are equal.
+    """
+    plain = [f.name for f in rows.schema if not pa.types.is_nested(f.type) and not pa.types.is_floating(f.type)]
+    encoded = {c: rows.column(c).combine_chunks().dictionary_encode(null_encoding="encode") for c in plain}
+    return {c: x.indices.to_numpy().astype(np.int64) for c, x in encoded.items() if len(x)}
+
+
+def _without_counterexample(codes: dict[str, np.ndarray], lhs: Sequence[str], attrs: Sequence[str]) -> list[str]:
+    """The attrs on which no two of the rows differ that agree on lhs."""
+    if not set(lhs) <= set(codes):
+        return list(attrs)
+    groups, key = np.unique(np.stack([codes[c] for c in lhs]), axis=1, return_inverse=True)
+    key = key.reshape(-1) * len(key)
+    return [a for a in attrs if a not in codes or len(np.unique(key + codes[a])) == groups.shape[1]]
+
+
 def determined_pairs(df: DataFrame, lhs_columns: Sequence[Sequence[str]], attrs_of) -> DataFrame:
     """Every (lhs, attr) with attr in ``attrs_of(lhs)`` that lhs determines in the data.
 
-    Two passes keep the common case cheap and the answer exact: a hashed pass
-    rules out every pair whose group shows two different hashes, and only the
-    remaining candidates (few, for real tables) are checked by comparing the
-    values themselves. The candidates are a bounded list of column names.
+    Two rows that differ rule a pair out for certain, wherever they are found.
+    So the first ``COUNTEREXAMPLE_ROWS`` rows are tried first, which rules out
+    most pairs without a scan. All rows are then grouped for the pairs left, by
+    hashes, and the few that still hold are checked on the values themselves.
     """
-    hashed = _union_all(
-        _determined(df, lhs, attrs_of(lhs), _differs_by_hash).select(
-            F.array(*[F.lit(c) for c in lhs]).alias("lhs"), "attr", "determined"
-        )
-        for lhs in lhs_columns
-    )
-    candidates: dict[tuple[str, ...], list[str]] = {}
-    for r in hashed.filter("determined").collect():
-        candidates.setdefault(tuple(r.lhs), []).append(r.attr)
-    exact = [
-        _determined(df, list(lhs), attrs, _differs_exactly)
-        .filter("determined")
-        .select(F.array(*[F.lit(c) for c in lhs]).alias("lhs"), "attr")
-        for lhs, attrs in candidates.items()
-    ]
-    if not exact:
-        return df.sparkSession.createDataFrame([], "lhs array<string>, attr string")
-    return _union_all(exact)
+    codes = _value_codes(df.limit(COUNTEREXAMPLE_ROWS).toArrow())
+    pairs = {tuple(lhs): _without_counterexample(codes, lhs, attrs_of(lhs)) for lhs in lhs_columns}
+    found = _pairs_of(df, _left(_pairs_of(df, pairs, _differs_by_hash)), _differs_exactly)
+    return found if found is not None else df.sparkSession.createDataFrame([], "lhs array<string>, attr string")
 
 
 def validate_dependencies(df: DataFrame, fds: Sequence[Dependency]) -> DataFrame:
@@ -315,7 +363,7 @@ def _evidence(df: DataFrame, pairs: Sequence[tuple], with_kind: bool) -> DataFra
     parts = []
     for fd, items in by_fd.items():
         attrs = [p[1] for p in items]
-        stats = dependency_stats(df, fd.lhs, attrs)
+        stats = violations(df, fd.lhs, attrs)
         cols = [
             F.lit(fd.decl_id).cast("int").alias("decl_id"),
             F.array(*[F.lit(c) for c in fd.lhs]).alias("lhs"),

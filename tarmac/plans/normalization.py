@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators import dependencies as deps
 from tarmac.operators.dependencies import Dependency
+from tarmac.operators.joins import join_spreading_nulls
 from tarmac.session import prepare
 from tarmac.sources.catalog import TableStore
 from tarmac.sources.datasets import FD_DECLARATIONS, LEGACY_MANIFEST, SHEET_ROWS, read_table
@@ -308,7 +309,7 @@ def decomposition_rejoin_check(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = decomposition(spark, data_dir)
     joined = tables.pop("links")[1]
     for key, df in tables.values():
-        joined = joined.join(df, key, "left")
+        joined = join_spreading_nulls(joined, df, key)
     joined = joined.select(*manifest.columns)
     original = manifest.distinct()
     lost = original.subtract(joined).select(F.lit("lost").alias("side"), "*")

@@ -331,11 +331,11 @@ WIDE_DEPENDENCIES = (
 
 def wide_table_dependency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide table's four dependencies tested on its rows; split parties break PassengerID -> class."""
-    from tarmac.operators.dependencies import dependency_stats, _union_all
+    from tarmac.operators.dependencies import _union_all, violations
 
     wide = _system(spark, data_dir).wide
     parts = [
-        dependency_stats(wide, [lhs], list(attrs)).select(
+        violations(wide, [lhs], list(attrs)).select(
             F.lit(lhs).alias("lhs"), "attr", "holds", "violating_groups"
         )
         for lhs, attrs in WIDE_DEPENDENCIES

@@ -3,6 +3,7 @@
 import os
 import random
 from collections import defaultdict
+from datetime import timedelta
 
 import pytest
 
@@ -93,6 +94,24 @@ def test_overflow_with_small_cabins(spark, seed):
     check(ReservationSystem(raw, cabins))
 
 
+def test_check_ins_and_wide_table(spark):
+    raw = spark.createDataFrame(made_up_bookings(40, 4), RAW_SCHEMA)
+    cabins = [("first", "F", 3, 1), ("business", "B", 5, 2), ("economy", "E", 7, 3)]
+    system = ReservationSystem(raw, spark.createDataFrame(cabins, CABIN_SCHEMA))
+    passengers = {r.PassengerID: r.asDict() for r in system.passenger.collect()}
+    seats = list(enumerate(simulate(passengers.values(), cabins)))
+    check_ins = {r.check_in_ID: r for r in system.check_in.collect()}
+    assert {k: (r.Flight_ID, r.PassengerID, r["class"], r.seat_num) for k, r in check_ins.items()} == dict(seats)
+    assert all(timedelta(0) <= r.travelDate - r.checkInDate <= timedelta(days=1) for r in check_ins.values())
+    unseated = set(passengers) - {seat[1] for _, seat in seats}
+    expected = [(p, k, k, cabin, seat, check_ins[k].checkInDate) for k, (_, p, cabin, seat) in seats]
+    expected += [(p, None, None, None, None, None) for p in unseated]
+    wide = system.wide.collect()
+    got = [(r.PassengerID, r.res_ID, r.check_in_ID, r["class"], r.seat_num, r.checkInDate) for r in wide]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
+    assert all(r[c] == passengers[r.PassengerID][c] for r in wide for c in ("firstname", "dest", "travelDate", "npass", "Flight_ID"))
+
+
 def test_cabin_order_follows_overflow_rank(spark):
     raw = spark.createDataFrame(made_up_bookings(60, 3), RAW_SCHEMA)
     cabins = spark.createDataFrame(

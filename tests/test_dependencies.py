@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 
 from tarmac.operators import dependencies as deps
+from tarmac.operators.joins import join_spreading_nulls
 from tarmac.plans import normalization
 from tarmac.sources.datasets import LEGACY_MANIFEST, read_table
 
@@ -94,6 +95,21 @@ def test_checks_on_made_up_table(spark):
     stats = {r.attr: r for r in deps.dependency_stats(df, ["k"], ["v", "w"]).collect()}
     assert stats["v"].holds is False and stats["v"].violating_groups == 1
     assert stats["w"].holds is False and stats["w"].violating_groups == 1
+    assert {tuple(r) for r in deps.violations(df, ["k"], ["v", "w"]).collect()} == {("v", False, 1), ("w", False, 1)}
     assert {r.k for r in deps.null_key_rows(df, ["k"]).collect()} == {None}
     dup = {r.k: r.n for r in deps.duplicate_keys(df, ["k"]).collect()}
     assert dup == {1: 2, 2: 2, None: 2}
+
+
+def test_shape_of_a_made_up_table(spark):
+    df = spark.createDataFrame([(1, ["a"]), (1, ["a"]), (2, None)], "k int, v array<string>")
+    assert [tuple(r) for r in deps.profile(df).collect()] == [("k", "int", 3, 2), ("v", "array<string>", 3, 2)]
+    assert [tuple(r) for r in deps.non_atomic_columns({"t": df, "plain": df.select("k")}).collect()] == [("t", "v", 2)]
+
+
+def test_null_keys_keep_their_rows_in_a_join(spark):
+    facts = spark.createDataFrame([(1, "a"), (None, "b"), (None, "b"), (3, "c")], "k int, v string")
+    names = spark.createDataFrame([(1, "one"), (2, "two")], "k int, name string")
+    got = join_spreading_nulls(facts, names, ["k"])
+    assert got.columns == ["k", "v", "name"]
+    assert sorted(map(repr, map(tuple, got.collect()))) == sorted(map(repr, [(1, "a", "one"), (None, "b", None), (None, "b", None), (3, "c", None)]))
