@@ -81,3 +81,14 @@ def test_padded_times_sort_in_time_order(spark):
 def test_integer_with_a_final_line_break(spark):
     df = spark.createDataFrame([("2",), ("2\n",)], "n string")
     assert [r[0] for r in df.select(parse_int32("n")).collect()] == [2, None]
+
+
+def test_strict_parsers_stop_on_bad_text(spark):
+    good = spark.createDataFrame([("2100-01-05", "9:5:7", "2"), (None, None, None)], "d string, t string, n string")
+    parsed = [parse_travel_date("d", strict=True), parse_time_of_day("t", strict=True), parse_int32("n", strict=True)]
+    assert [tuple(r) for r in good.select(*parsed).collect()] == [(dt.datetime(2100, 1, 5), "09:05:07", 2), (None, None, None)]
+    bad = spark.createDataFrame([("05/01/2100", "9:5", "two")], "d string, t string, n string")
+    for column in parsed:
+        with pytest.raises(Exception, match="not in an accepted form"):
+            bad.select(column).collect()
+    assert bad.select(parse_travel_date("d", "dd/MM/yyyy")).first()[0] == dt.datetime(2100, 1, 5)
