@@ -80,20 +80,40 @@ def test_repeated_passages(docs, texts, nothing):
     assert repeated_text.without_repeats(nothing).count() == 0
 
 
+def _without_earlier_runs(texts):
+    """A plain search: for every line the runs of two lines and more that start there, looked up among all earlier ones."""
+    seen, out = set(), {}
+    for k, text in enumerate(texts):
+        lines, gone = (text or "").split("\n"), set()
+        for start in range(len(lines)):
+            for stop in range(start + 2, min(start + 8, len(lines)) + 1):
+                run = tuple(lines[start:stop])
+                if run in seen and "".join(run).strip():
+                    gone.update(range(start, stop))
+                seen.add(run)
+        out[k] = "".join(x + "\n" * (n < len(lines) - 1) for n, x in enumerate(lines) if n not in gone)
+    return out
+
+
 def test_repeated_lines(spark, nothing):
     shared = "\n".join(f"shared line {k}" for k in range(60))
-    texts = [shared, "own start\n" + shared, None, "", "a\nb", shared + "\nown end"]
+    texts = [shared, "own start\n" + shared, None, "", "a\nb", shared + "\nown end", "same\nsame\nsame\nsame", "\n\n\n", "\n\n\nb\n", "b\n", "é\na\nb"]
     got = line_dedup.without_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
-    seen, expected = set(), {}
-    for k, text in enumerate(texts):
-        data, left = (text or "").encode(), b""
-        for a, b, n in line_dedup.chunks(data):
-            own = data[a:b].removesuffix(b"\n")
-            if n < 2 or not own.strip() or own not in seen:
-                left += data[a:b]
-            if n >= 2:
-                seen.add(own)
-        expected[k] = left.decode()
+    expected = _without_earlier_runs(texts)
     assert {r.doc_id: r.text for r in got} == expected
     assert len(expected[1]) < len(shared) / 2  # an inserted line doesn't hide the copy
     assert line_dedup.without_repeated_lines(nothing).count() == 0
+
+
+def test_short_repeated_runs_of_lines(spark):
+    # made-up texts: runs of 1 to 6 lines, each planted in three of them between lines of their own
+    runs = {n: [[f"run {n} {k} line {i}" for i in range(n)] for k in range(10)] for n in range(1, 7)}
+    texts = []
+    for copy in range(3):
+        for n, own in runs.items():
+            texts += ["\n".join([f"before {copy} {n} {k}", *run, f"after {copy} {n} {k}"]) for k, run in enumerate(own)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    got = {r.doc_id: r for r in line_dedup.without_repeated_lines(rows).collect()}
+    assert {k: r.text for k, r in got.items()} == _without_earlier_runs(texts)
+    planted = [n for n in runs for _ in range(10)]
+    assert [got[k].n_removed for k in range(len(texts))] == [0] * 60 + [n if n > 1 else 0 for n in planted] * 2
