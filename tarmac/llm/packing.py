@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tarmac.llm.arrays import text_chunks
+from tarmac.llm.rowstore import RowStore
 from tarmac.llm.tables import documents, saved, tokenizer_dir
 
 SEQUENCE_TOKENS = 2048
@@ -300,12 +301,29 @@ def pack(items: DataFrame, capacity: int = SEQUENCE_TOKENS, island_pieces: int =
         epoch += 1
 
 
-def packed_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """Where every piece of every document goes; ``ids_crc32`` is the checksum of its ids."""
-    cut = pieces(docs, vocabulary).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack(saved(cut, "pieces"))
+def _by_part(rows: pa.Table) -> pa.Table:
+    """Where the pieces of a part go, in the order of its rows."""
+    rows = rows.sort_by("row")
+    lists = [pa.array([rows.column(name).to_numpy()], pa.list_(pa.int64())) for name in ("sequence_id", "offset")]
+    return pa.table([rows.column("part")[:1], *lists], names=["part", "_sequences", "_offsets"])
+
+
+def packed_documents(docs: DataFrame, vocabulary: str, island_pieces: int = ISLAND_PIECES) -> DataFrame:
+    """Every piece of every document with its ``ids``, and the ``sequence_id`` and ``offset`` where it goes.
+
+    The pieces of a sequence in the order of their offsets are its tokens.
+    Only lengths are moved to be packed; the ids stay where they were stored.
+    """
+    stored = RowStore(pieces(docs, vocabulary)).rows
+    placed = pack(stored.select("part", "row", "length"), island_pieces=island_pieces)
+    places = placed.groupBy("part").applyInArrow(_by_part, "part int, _sequences array<long>, _offsets array<long>")
+    at = F.col("row").cast("int")
+    return stored.join(places, "part").select(
+        "doc_id", "piece", "start", "length", "ids", F.get("_sequences", at).alias("sequence_id"), F.get("_offsets", at).alias("offset")
+    )
 
 
 def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into training sequences."""
-    return packed_documents(documents(spark, data_dir), os.path.join(tokenizer_dir(), VOCABULARY))
+    """All documents packed into training sequences; ``ids_crc32`` is the checksum of a piece's ids."""
+    packed = packed_documents(documents(spark, data_dir), os.path.join(tokenizer_dir(), VOCABULARY))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -138,3 +138,15 @@ def test_packed_pieces_are_the_tokenizers(spark, docs, texts, nothing):
         ends[r.sequence_id] = r.offset + r.length
     assert len(packed) == len(expected) and max(ends.values()) <= 2048
     assert packing.packed_documents(nothing, vocabulary).count() == 0
+
+
+def test_sequences_hold_the_tokens(spark, docs):
+    vocabulary = os.path.join(tokenizer_dir(), packing.VOCABULARY)
+    expected = {(r.doc_id, r.piece): bytes(r.ids) for r in packing.pieces(docs, vocabulary).collect()}
+    packed = packing.packed_documents(docs, vocabulary, island_pieces=15).collect()
+    assert {(r.doc_id, r.piece): bytes(r.ids) for r in packed} == expected and len(packed) == len(expected)
+    ends = {}
+    for r in sorted(packed, key=lambda r: (r.sequence_id, r.offset)):
+        assert (r.offset, 4 * r.length) == (ends.get(r.sequence_id, 0), len(r.ids))
+        ends[r.sequence_id] = r.offset + r.length
+    assert max(ends.values()) <= packing.SEQUENCE_TOKENS
