@@ -38,7 +38,7 @@ SHINGLE_WORDS = 5
 SIMILAR = 80
 #: Shingles of a chunk of a large block; a task holds two chunks.
 CHUNK_SHINGLES = 2_000_000
-_PACKED = "deal int, slice long, owner int, classes binary, sizes binary, places binary, shingles binary"
+_PACKED = "deal long, slice long, owner int, classes binary, sizes binary, places binary, shingles binary"
 _REPEATED = 0xFFFF
 #: Shingles are counted by so many hash slots, dealt to so many tasks; the table of all slots' ranks takes a byte each.
 _SLOTS, _SLOT_RANGES = 1 << 20, 16
@@ -103,7 +103,7 @@ def with_classes(docs: DataFrame, keys: list[str]) -> DataFrame:
 
 def _rows(out: list[tuple]) -> pa.Table:
     names = [x.split()[0] for x in _PACKED.split(", ")]
-    kinds = [pa.int32(), pa.int64(), pa.int32()] + [pa.binary()] * 4
+    kinds = [pa.int64(), pa.int64(), pa.int32()] + [pa.binary()] * 4
     return pa.table([pa.array([r[k] for r in out], kind) for k, kind in enumerate(kinds)], names=names)
 
 
@@ -112,6 +112,8 @@ def _send(owners: int):
 
     What several documents of the slice share is known to be repeated: it goes
     straight to where the slice's sets are gathered, and once to its owner.
+    ``deal`` is the owner, or for the slice's own message a number that no
+    other slice has, so no group holds more than one slice.
     """
 
     def run(batches):
@@ -140,7 +142,7 @@ def _send(owners: int):
                 as_before = np.concatenate([[False], hashed[1:] == hashed[:-1]])[: len(hashed)]
                 repeated = as_before.copy()
                 repeated[:-1] |= as_before[1:]
-                out = [(owners + number % owners, number, -1, classes.tobytes(), sizes.tobytes(), places[repeated].tobytes(), hashed[repeated].tobytes())]
+                out = [(owners + number, number, -1, classes.tobytes(), sizes.tobytes(), places[repeated].tobytes(), hashed[repeated].tobytes())]
                 places[repeated] = _REPEATED
                 hashed, places = hashed[~as_before], places[~as_before]
                 bounds = np.searchsorted(hashed, np.arange(owners + 1, dtype=np.uint64) << np.uint64(32))
@@ -174,7 +176,7 @@ def _own(owners: int):
         for number, owner, start, end in zip(messages.column("slice").to_pylist(), messages.column("owner").to_pylist(), [0, *ends[:-1].tolist()], ends.tolist()):
             own = repeated[start:end]
             if own.any():
-                out.append((owners + number % owners, number, owner, None, None, places[start:end][own].tobytes(), shingles[start:end][own].tobytes()))
+                out.append((owners + number, number, owner, None, None, places[start:end][own].tobytes(), shingles[start:end][own].tobytes()))
         return _rows(out)
 
     return run

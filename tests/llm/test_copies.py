@@ -58,6 +58,12 @@ def test_chunks_of_a_block_lose_no_link(docs):
     assert {tuple(r) for r in similarity_join.linked_classes(docs, chunk_shingles=50).collect()} == whole
 
 
+def test_slices_are_not_gathered_in_one_group(spark):
+    rows = spark.range(64).selectExpr("concat('some words that all texts share and number ', id) text").repartition(16)
+    sent = rows.mapInArrow(similarity_join._send(8), similarity_join._PACKED).where("owner < 0").select("deal", "slice").collect()
+    assert len(sent) == len({r.slice for r in sent}) == len({r.deal for r in sent}) > 8
+
+
 def test_components_beyond_one_task(spark):
     chance = np.random.default_rng(3)
     links = [tuple(x) for x in chance.integers(0, 300, (200, 2)).tolist()]
