@@ -29,6 +29,8 @@ MAX_LAG = 3.0
 HASHES = 3
 SLOTS_PER_GRAM = 12
 UNKNOWN = "und"
+#: A shorter text may lack every learned n-gram by chance.
+JUDGED_BYTES = 100
 _GRAMS = "lang string, gram long, n long"
 
 
@@ -158,11 +160,20 @@ def identify(docs: DataFrame, model: LanguageFilter, keep: list[str | Column], t
 
 
 def in_known_language(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
-    """The rows of ``docs`` whose text has a language; those without any letter go."""
+    """The rows of ``docs`` whose text has a language.
+
+    Texts without any letter go, and those of at least ``JUDGED_BYTES`` in
+    which no learned language has more n-grams than by chance. Where no row
+    has a label nothing is learned, and every text with a letter stays.
+    """
     plain, columns = aliased(docs)
     labelled = plain.where(~held_out(columns[doc_id])).select(F.col(columns[text]).alias("text"), F.col(columns[lang]).alias("lang"))
-    found = identify(plain, train(labelled), list(columns.values()), columns[text])
-    return restored(found.where(F.col("lang_pred") != UNKNOWN), columns)
+    model = train(labelled)
+    if not model.languages:
+        return restored(plain.where(F.col(columns[text]).rlike(r"\p{L}")), columns)
+    found = identify(plain, model, list(columns.values()), columns[text])
+    told = (F.col("score") > 0) | (F.octet_length(columns[text]) < JUDGED_BYTES)
+    return restored(found.where((F.col("lang_pred") != UNKNOWN) & told), columns)
 
 
 def _has_letter(text: str) -> bool:

@@ -28,6 +28,18 @@ def test_language_of_odd_texts(spark, docs, nothing):
     assert language.in_known_language(nothing).count() == 0
 
 
+def test_texts_in_no_known_language_go(spark):
+    texts = ["the cat and the dog sat on the mat " * 5, "der Hund und die Katze " * 5, "漢字" * 50, "漢字", "12 34 " * 30, "", None]
+    rows = [(k, text, "en" if k % 7 == 0 else "de" if k % 7 == 1 else None) for k, text in enumerate(texts * 9)]
+
+    def kept(labels):
+        docs = spark.createDataFrame([(k, text, lang if labels else None) for k, text, lang in rows], "doc_id long, text string, lang string")
+        return {r.doc_id % 7 for r in language.in_known_language(docs).collect()}
+
+    assert kept(labels=True) == {0, 1, 3}
+    assert kept(labels=False) == {0, 1, 2, 3}
+
+
 def test_benchmark_passages(spark, docs, texts, nothing):
     items = [(1, " ".join((texts[13] or "").split()[2:20])), (2, "One, TWO"), (3, None), (4, "..."), (5, "never seen"), (6, "one two")]
     table = spark.createDataFrame(items, "item_id long, text string")
