@@ -14,6 +14,7 @@ from tarmac.sources.datasets import read_table
 DOCUMENTS = "documents"
 PAGES = "pages"
 BENCHMARK = "benchmark"
+LABELS = "labels"
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +29,10 @@ def benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, BENCHMARK)
 
 
+def labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, LABELS)
+
+
 def working_path(spark: SparkSession, name: str) -> str:
     """A new folder that the driver and all executors can reach."""
     return f"{shared_base(spark)}/tarmac-work/{name}-{uuid.uuid4().hex}"
