@@ -317,17 +317,26 @@ def decomposition_rejoin_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return lost.unionByName(spurious)
 
 
-def register_normalized(spark: SparkSession, tables: dict[str, DataFrame], store: TableStore) -> dict[str, DataFrame]:
-    """Write tables and expose them as ``normalized.<name>``, in place of earlier ones."""
+def point_normalized(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFrame]:
+    """Expose written tables as ``normalized.<name>``, in place of earlier ones."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {NORMALIZED_DB}")
-    out = {}
-    for name, df in tables.items():
-        path = store.path(f"{NORMALIZED_DB}/{name}")
-        df.write.mode("overwrite").parquet(path)
+    for name, path in paths.items():
         spark.sql(f"DROP TABLE IF EXISTS {NORMALIZED_DB}.`{name}`")
         spark.sql(f"CREATE TABLE {NORMALIZED_DB}.`{name}` USING parquet LOCATION '{path}'")
-        out[name] = spark.table(f"{NORMALIZED_DB}.`{name}`")
-    return out
+    return {name: spark.table(f"{NORMALIZED_DB}.`{name}`") for name in paths}
+
+
+def write_normalized(tables: dict[str, DataFrame], store: TableStore) -> dict[str, str]:
+    """Write the split tables; returns each one's folder."""
+    paths = {name: store.path(f"{NORMALIZED_DB}/{name}") for name in tables}
+    for name, df in tables.items():
+        df.write.mode("overwrite").parquet(paths[name])
+    return paths
+
+
+def register_normalized(spark: SparkSession, tables: dict[str, DataFrame], store: TableStore) -> dict[str, DataFrame]:
+    """Write tables and expose them as ``normalized.<name>``, in place of earlier ones."""
+    return point_normalized(spark, write_normalized(tables, store))
 
 
 def normalize_and_replace(

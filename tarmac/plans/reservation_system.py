@@ -22,6 +22,7 @@ from tarmac.session import prepare
 from tarmac.sources import codes, csv_io
 from tarmac.sources.catalog import TableStore
 from tarmac.sources.datasets import AIRPORT_CODES, BOOKING_REQUESTS, CABINS, read_table
+from tarmac.sources.saved_tables import SavedTables
 
 
 class ReservationSystem:
@@ -143,7 +144,7 @@ class ReservationSystem:
         return checkin.wide_table(self.passenger, self.reservations)
 
     def publish(self, store: TableStore) -> dict[str, DataFrame]:
-        """Write the seven tables; each rerun replaces them (new version, same names)."""
+        """Write the seven tables and save them by name for later sessions; a rerun replaces them."""
         passenger = store.write(self.passenger, "passenger")
         out = {
             "passenger": passenger,
@@ -155,6 +156,9 @@ class ReservationSystem:
         if self.airport_codes is not None:
             out["airports"] = store.write(self.airports, "airports")
         out["check_in"] = store.write(checkin.check_in_table(out["reservations"]), "check_in")
+        saved = SavedTables(store.spark, f"{store.root}/loaded")
+        saved.adopt({name: store.written[name] for name in out})
+        saved.commit()
         return out
 
 

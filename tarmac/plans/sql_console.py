@@ -19,9 +19,10 @@ from tarmac.plans.reservation_system import ReservationSystem
 from tarmac.session import prepare
 from tarmac.sources.catalog import TableStore
 from tarmac.sources.datasets import MANUAL_EDITS, PROJECT_TABLES, register_views, read_table
+from tarmac.sources.saved_tables import WHOLE, SavedTables
 
-#: The session setting that names the data folder whose tables are built.
-BUILT_FOR = "tarmac.sql.built_for"
+#: Session settings with this prefix and a folder of saved tables say that the session built them.
+BUILT = "tarmac.sql.built."
 
 #: The saved sample query: the five reservations with the greatest key.
 TOP_RESERVATIONS_SQL = f"SELECT * FROM {NORMALIZED_DB}.Reservations ORDER BY res_ID DESC LIMIT 5"
@@ -49,19 +50,41 @@ def _text_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: df for name, (_, df) in normalization.decomposition(spark, data_dir, as_strings=True).items()}
 
 
+def _saved(spark: SparkSession, data_dir: str) -> tuple[SavedTables, SavedTables]:
+    """The loaded and the split tables of a data folder."""
+    return SavedTables.for_input(spark, data_dir), SavedTables.for_input(spark, data_dir, NORMALIZED_DB)
+
+
+def build_tables(spark: SparkSession, data_dir: str) -> None:
+    """Build and save the loaded and the split tables of a data folder."""
+    store = TableStore.for_input(spark, data_dir)
+    register_loaded(spark, data_dir, store)
+    _, split = _saved(spark, data_dir)
+    split.adopt(normalization.write_normalized(_text_tables(spark, data_dir), store))
+    split.commit()
+
+
+def open_tables(spark: SparkSession, data_dir: str) -> list[str]:
+    """Let SQL read a data folder's input tables and the tables saved for it, also by an earlier session."""
+    register_views(spark, data_dir, PROJECT_TABLES)
+    loaded, split = _saved(spark, data_dir)
+    paths = {name: parts[WHOLE] for name, parts in split.paths().items()}
+    normalization.point_normalized(spark, paths)
+    return [*PROJECT_TABLES, *loaded.register(), *[f"{NORMALIZED_DB}.{name}" for name in paths]]
+
+
 def run_sql(spark: SparkSession, data_dir: str, query: str = DEFAULT_QUERY) -> DataFrame:
-    """Run a read-only query over the input, loaded and normalized tables.
+    """Run a read-only query over the input, loaded and normalized tables of a data folder.
 
-    The loaded and split tables are built by the session's first query on a
-    data folder and used again by the next ones.
+    The session's first query on a folder builds the loaded and split tables.
+    Every query sees its own folder's tables, whatever ran before.
     """
     prepare(spark)
-    if spark.conf.get(BUILT_FOR, None) != data_dir:
-        store = TableStore.for_input(spark, data_dir)
-        register_views(spark, data_dir, PROJECT_TABLES)
-        register_loaded(spark, data_dir, store)
-        normalization.register_normalized(spark, _text_tables(spark, data_dir), store)
-        spark.conf.set(BUILT_FOR, data_dir)
+    built = BUILT + _saved(spark, data_dir)[0].root
+    if not spark.conf.get(built, None):
+        build_tables(spark, data_dir)
+        spark.conf.set(built, "true")
+    open_tables(spark, data_dir)
     try:
         spark.sql(f"SELECT * FROM (\n{query}\n)")  # only a query can stand here, so nothing is written
     except ParseException as error:
