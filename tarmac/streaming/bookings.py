@@ -115,12 +115,21 @@ def _batch_writer(targets: dict[str, Callable[[DataFrame], DataFrame]], seen_dir
     return write
 
 
+def seen_dir_of(checkpoint_location: str) -> str:
+    """Where a job keeps the delivery keys it has seen."""
+    return f"{checkpoint_location.rstrip('/')}-deliveries"
+
+
 def _run(stream: DataFrame, targets, checkpoint_location: str) -> None:
-    writer = _batch_writer(targets, f"{checkpoint_location.rstrip('/')}-deliveries")
+    run_batches(stream, _batch_writer(targets, seen_dir_of(checkpoint_location)), checkpoint_location)
+
+
+def run_batches(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint_location: str) -> None:
+    """Hand everything that has newly landed to ``write`` in batches, and stop."""
     query = (
         stream.writeStream
         .option("checkpointLocation", checkpoint_location)
-        .foreachBatch(writer)
+        .foreachBatch(write)
         .trigger(availableNow=True)
         .start()
     )
@@ -129,9 +138,12 @@ def _run(stream: DataFrame, targets, checkpoint_location: str) -> None:
         raise query.exception()
 
 
-def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_batches(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Every batch written under ``path``, as one table (empty before the first batch)."""
-    with_batch = StructType([*schema.fields, StructField(BATCH_COLUMN, LongType())])
+    if isinstance(schema, str):
+        with_batch = f"{schema}, {BATCH_COLUMN} long"
+    else:
+        with_batch = StructType([*schema.fields, StructField(BATCH_COLUMN, LongType())])
     try:
         return spark.read.schema(with_batch).parquet(path)
     except AnalysisException as error:
