@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions import prefixed_label
-from tarmac.operators import allocation, checkin, cleaning
+from tarmac.operators import allocation, checkin, cleaning, rebooking
 from tarmac.operators.ids import dense_ids
 from tarmac.session import prepare
 from tarmac.sources import codes, csv_io
@@ -209,6 +209,12 @@ def admit_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _system(spark, data_dir).admitted
 
 
+def rebook_denied_seats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where travellers without a seat can go: the next flights of their route that still have room."""
+    system = _system(spark, data_dir)
+    return rebooking.rebooked(system.passenger, system.capacity)
+
+
 def allocate_seats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reservations table: one row per seat granted."""
     system = _system(spark, data_dir)

@@ -10,7 +10,7 @@ import os
 import duckdb
 import pytest
 
-from tarmac.plans import normalization, reports, reservation_system, sql_console
+from tarmac.plans import loading, normalization, reports, reservation_system, sql_console
 from tarmac.sources.datasets import PROJECT_TABLES
 
 CASES = {
@@ -37,6 +37,7 @@ CASES = {
     "daily_route_demand": (reports.daily_route_demand, reports.DAILY_ROUTE_DEMAND_SQL),
     "oversold_flights": (reports.oversold_flights, reports.OVERSOLD_FLIGHTS_SQL),
     "unseated_bookings": (reports.unseated_bookings, reports.UNSEATED_BOOKINGS_SQL),
+    "strict_file_load": (loading.strict_file_load, loading.STRICT_FILE_LOAD_SQL),
     "null_key_rows": (normalization.null_key_rows, normalization.NULL_KEY_ROWS_SQL),
     "duplicate_keys": (normalization.duplicate_keys, normalization.DUPLICATE_KEYS_SQL),
     "check_1nf": (normalization.check_1nf, normalization.CHECK_1NF_SQL),
