@@ -12,13 +12,18 @@ file), so document order survives the distributed read.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import groupby, islice
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from tarmac.operators.joins import join_dimension
+from tarmac.session import checkpoint_dir
+from tarmac.sources import sheet_xml
 
 SPREADSHEET_NS = "urn:schemas-microsoft-com:office:spreadsheet"
 
@@ -88,44 +93,92 @@ def promote_header(
     return joined.select("source_file", "row_no", *[value_of(f).alias(f) for f in fields])
 
 
-#: A sheet's start, an empty row or a whole row, as they follow one another in the text.
-_ELEMENTS = r"(?s)(<Worksheet\b|<Row\b[^>]*/>|<Row\b[^>]*(?<!/)>.*?</Row>)"
-_ROW = "Cell array<struct<_Index: int, Data: struct<_VALUE: string, _Type: string>>>"
+#: Where the text is cut into pieces for Spark's reader: every row's end tag can end here, few other things do.
+_CUT = "Row>"
+_SHEET_ROW = "source_file string, sheet_no int, row_no long, cells array<struct<ss_index:int,value:string,value_type:string>>"
+_CELLS = pa.list_(pa.struct([("ss_index", pa.int32()), ("value", pa.string()), ("value_type", pa.string())]))
+_SUMMARY = "source_file string, block long, start int, end int, sheets long, rows long, head string, tail string"
+_SUMMARY_TYPES = [pa.string(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.string(), pa.string()]
+_BATCH_ROWS = 5000
 
 
-def read_spreadsheet_xml(spark: SparkSession, path: str) -> DataFrame:
+def _blocks(batches) -> Iterator[tuple[tuple[str, int], Iterator[str]]]:
+    """The pieces of each block of a file that a task reads, in order."""
+    pieces = (row for batch in batches for row in zip(*[batch.column(k).to_pylist() for k in range(3)]))
+    for block, own in groupby(pieces, key=itemgetter(0, 1)):
+        yield block, (text + _CUT for *_, text in own)
+
+
+def _summarised(batches):
+    for block, pieces in _blocks(batches):
+        summary = sheet_xml.Summary()
+        for piece in pieces:
+            summary.feed(piece)
+        columns = zip(*[(*block, *result) for result in summary.results()])
+        yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, _SUMMARY_TYPES)], [c.split()[0] for c in _SUMMARY.split(", ")])
+
+
+def _sheet_rows(found: Iterator[tuple[str, int, int, str]]) -> Iterator[pa.RecordBatch]:
+    """Sheet rows from file, sheet, row and the row's text."""
+    while own := list(islice(found, _BATCH_ROWS)):
+        files, sheets, numbers, texts = zip(*own)
+        columns = [pa.array(files, pa.string()), pa.array(sheets, pa.int32()), pa.array(numbers, pa.int64()), pa.array(map(sheet_xml.cells_of, texts), _CELLS)]
+        yield pa.RecordBatch.from_arrays(columns, ["source_file", "sheet_no", "row_no", "cells"])
+
+
+def _whole_rows(starts):
+    """The rows that lie in one block."""
+
+    def found(batches):
+        for (file, block), pieces in _blocks(batches):
+            state, sheets_before, rows_before = starts.value[file, block]
+            scanner = sheet_xml.Scanner(*sheet_xml.STATES[state])
+            for piece in pieces:
+                for sheets, rows, text in scanner.feed(piece):
+                    yield file, sheets_before + sheets, rows_before + rows - 1, text
+
+    return lambda batches: _sheet_rows(found(batches))
+
+
+def _joined_rows(batches):
+    return _sheet_rows(tuple(r.values()) for batch in batches for r in batch.to_pylist())
+
+
+def read_spreadsheet_xml(spark: SparkSession, path: str, name: str | None = None) -> DataFrame:
     """Read SpreadsheetML files into sheet rows: source_file, sheet_no, row_no, cells.
 
-    The text is split at the end of each ``Row``, so many tasks share a large
-    file, and only a row at a time is parsed as XML. Sheets and rows are first
-    numbered inside each block of a file; the totals of the blocks before it
-    (one line per block) are then added. Files are UTF-8 and use the format as
-    their default namespace; ``ss:Index`` and ``ss:Type`` are read as
-    ``Index`` and ``Type``.
+    Many tasks share a large file. What each block of it does to the state of
+    the text (a few numbers for each block) is brought together first; then
+    every task reads its rows, and rows that cross a border are joined.
+    Prefixes, comments and CDATA sections may stand anywhere. Files are UTF-8.
+    ``name`` is the column that names a file when the folder is partitioned by
+    it; without it the file's path does.
     """
-    pieces = spark.read.option("lineSep", "</Row>").text(path).select(
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.file_block_start").alias("__block"),
-        F.monotonically_increasing_id().alias("__piece"),
-        F.posexplode(F.regexp_extract_all(F.concat("value", F.lit("</Row>")), F.lit(_ELEMENTS))).alias("__pos", "element"),
+    checkpoint_dir(spark)
+    source = F.col(name) if name else F.col("_metadata.file_path")
+    pieces = spark.read.option("lineSep", _CUT).text(path).select(
+        source.cast("string").alias("source_file"), F.col("_metadata.file_block_start").alias("block"), "value"
     )
-    is_row = F.col("element").startswith("<Row")
-    block = ["source_file", "__block"]
-    totals = pieces.groupBy(*block).agg(F.count_if(~is_row).alias("__sheets"), F.count_if(is_row).alias("__rows"))
-    before = Window.partitionBy("source_file").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*block, *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c) for c in ("__sheets", "__rows")])
-    so_far = Window.partitionBy(*block).orderBy("__piece", "__pos").rowsBetween(Window.unboundedPreceding, 0)
-    numbered = pieces.withColumns({"__sheet": F.count_if(~is_row).over(so_far), "__row": F.count_if(is_row).over(so_far)})
-    parsed = F.from_xml("element", _ROW, {"rowTag": "Row", "ignoreSurroundingSpaces": "false", "ignoreNamespace": "true"})
-    cells = F.transform(
-        F.coalesce(parsed["Cell"], F.array()),
-        lambda c: F.struct(
-            c["_Index"].alias("ss_index"), c["Data"]["_VALUE"].alias("value"), c["Data"]["_Type"].alias("value_type")
-        ),
-    )
-    return join_dimension(numbered.filter(is_row), offsets, block).select(
-        "source_file",
-        (F.col("__sheets") + F.col("__sheet")).cast("int").alias("sheet_no"),
-        (F.col("__rows") + F.col("__row") - 1).cast("long").alias("row_no"),
-        cells.alias("cells"),
+    summary = pieces.mapInArrow(_summarised, _SUMMARY).checkpoint()
+    passes = {(r.source_file, r.block, r.start): r for r in summary.drop("head", "tail").collect()}
+    starts, state = {}, (0, 0, 0)
+    for file, block in sorted({key[:2] for key in passes}):
+        state = state if block else (0, 0, 0)
+        starts[file, block], own = state, passes[file, block, state[0]]
+        state = (own.end, state[1] + own.sheets, state[2] + own.rows)
+    whole = pieces.mapInArrow(_whole_rows(spark.sparkContext.broadcast(starts)), _SHEET_ROW)
+
+    chosen = spark.createDataFrame([(*key, *value) for key, value in starts.items()], "source_file string, block long, start int, _sheets long, _rows long")
+    parts = F.array(
+        F.struct(F.col("_sheets").alias("sheet_no"), F.col("_rows").alias("row"), F.col("head").alias("text")),
+        F.struct((F.col("_sheets") + F.col("sheets")).alias("sheet_no"), (F.col("_rows") + F.col("rows")).alias("row"), F.col("tail").alias("text")),
     )
+    cut = join_dimension(summary, chosen, ["source_file", "block", "start"]).select("source_file", "block", F.inline(parts)).where("text is not null")
+    texts = F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("block", "text"))), lambda x: x["text"]), "")
+    joined = cut.groupBy("source_file", "sheet_no", (F.col("row") - 1).alias("row_no")).agg(texts.alias("text"))
+    return whole.unionByName(joined.mapInArrow(_joined_rows, _SHEET_ROW))
+
+
+def import_bookings(spark: SparkSession, path: str, fields: Sequence[str], name: str | None = None) -> DataFrame:
+    """The data rows of booking sheets as named text columns; see ``promote_header`` for which rows count."""
+    return promote_header(expand_cells(read_spreadsheet_xml(spark, path, name)), fields)

@@ -99,9 +99,41 @@ def test_many_tasks_read_one_file(spark, scratch):
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
     try:
-        assert spark.read.option("lineSep", "</Row>").text(path).rdd.getNumPartitions() > 5
+        assert spark.read.option("lineSep", "Row>").text(path).rdd.getNumPartitions() > 5
         rows = expand_cells(read_spreadsheet_xml(spark, path)).collect()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert len(rows) == len(expected)
     assert {r.row_no: (r.sheet_no, r["values"]) for r in rows} == expected
+
+
+#: Made-up markup: prefixed elements, comments and CDATA sections that hold row tags, a cell's comment, a page break's row.
+TRICKY = """<?xml version="1.0"?><ss:Workbook xmlns:ss="urn:schemas-microsoft-com:office:spreadsheet" xmlns:x="urn:schemas-microsoft-com:office:excel">
+<ss:Worksheet ss:Name="a > b"><!-- <ss:Table><ss:Row> --><ss:Table>
+{rows}</ss:Table><x:PageBreaks><x:RowBreaks><x:RowBreak><x:Row>5</x:Row></x:RowBreak></x:RowBreaks></x:PageBreaks></ss:Worksheet>
+<Worksheet><Table><Row
+ a="/>"><Cell><Data>last</Data></Cell></Row ></Table></Worksheet></ss:Workbook>"""
+
+
+def test_markup_across_every_border(spark, scratch):
+    rows, expected = [], {}
+    for k in range(40):
+        note = "<!-- no </ss:Row> here -->" if k % 3 == 0 else ""
+        rows.append(
+            f'<ss:Row>{note}<ss:Cell ss:Index="2"><ss:Data ss:Type="String"><![CDATA[</ss:Row><Row>{k}]]> &lt;{note}é\n&#13;</ss:Data>'
+            f"<ss:Comment><ss:Data>not a value</ss:Data></ss:Comment></ss:Cell><ss:Cell><ss:Data/></ss:Cell></ss:Row>\n"
+        )
+        expected[k] = (1, [None, f"</ss:Row><Row>{k} <é\n\r", None])
+    expected[40] = (2, ["last"])
+    path = os.path.join(scratch, "tricky.xml")
+    with open(path, "w", encoding="utf-8", newline="") as fh:
+        fh.write(TRICKY.format(rows="".join(rows)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in (61, 500, 100000):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", str(size))
+            found = expand_cells(read_spreadsheet_xml(spark, path)).collect()
+            assert len(found) == len(expected)
+            assert {r.row_no: (r.sheet_no, r["values"]) for r in found} == expected
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
