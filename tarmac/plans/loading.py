@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tarmac.functions import blank_to_null
-from tarmac.operators import checkin, cleaning
+from tarmac.operators import cleaning
 from tarmac.operators.joins import join_dimension
 from tarmac.plans.reservation_system import TYPED_BOOKINGS_SQL, ReservationSystem
 from tarmac.session import prepare
@@ -105,12 +105,7 @@ def rows_that_fit(df: DataFrame) -> DataFrame:
 
 def load_width_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare all seven reservation tables with their declared widths; rows that are too long go to ``too_long``."""
-    system = ReservationSystem.from_dir(spark, data_dir)
-    passenger, reservations = system.passenger, system.reservations
-    tables = {
-        "passenger": passenger, "class": passenger.select(F.col("class").alias("Class_type")).distinct(), "seats": system.seats, "airports": system.airports,
-        "flights": system.flights, "reservations": reservations, "check_in": checkin.check_in_table(reservations),
-    }
+    tables = ReservationSystem.from_dir(spark, data_dir).tables
     saved = SavedTables.for_input(spark, data_dir, "checked")
     saved.save("too_long", reduce(DataFrame.unionByName, [rows_too_long(df, name) for name, df in tables.items()]))
     saved.commit()

@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.operators import dependencies as deps
+from tarmac.operators import discovery, repair
 from tarmac.operators.dependencies import Dependency
 from tarmac.operators.joins import join_spreading_nulls
 from tarmac.session import prepare
 from tarmac.sources.catalog import TableStore
 from tarmac.sources.datasets import FD_DECLARATIONS, LEGACY_MANIFEST, SHEET_ROWS, read_table
+from tarmac.sources.saved_tables import SavedTables
 
 #: The dependencies the legacy export is split by, and the row order that
 #: decides which row's values a split table keeps.
@@ -366,6 +368,41 @@ def normalize_and_replace(
     return deps._union_all(summaries)
 
 
+# --- discovery and repair ---------------------------------------------------------
+
+
+def minimal_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every smallest set of columns that identifies a row of the legacy export."""
+    prepare(spark)
+    return discovery.minimal_keys(read_table(spark, data_dir, LEGACY_MANIFEST))
+
+
+def minimal_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every minimal dependency in the legacy export, on any number of columns."""
+    prepare(spark)
+    return discovery.minimal_dependencies(read_table(spark, data_dir, LEGACY_MANIFEST))
+
+
+def dependency_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set few rows aside so that the dependencies hold by which the export is split.
+
+    Saves the remaining rows as ``manifest`` and the others as ``set_aside``, and returns the latter's keys.
+    """
+    manifest, decls = _inputs(spark, data_dir)
+    fds = [(fd.lhs, fd.rhs) for fd in decls.fds_with_ids(SPLIT_DECLARATIONS)]
+    judged = repair.set_aside(manifest.distinct().checkpoint(), fds, SPLIT_ORDER).checkpoint()
+    tables = repaired_tables(spark, data_dir)
+    tables.save("manifest", judged.where("not aside").drop("aside"))
+    tables.save("set_aside", judged.where("aside").drop("aside"))
+    tables.commit()
+    return tables.read("set_aside").select(*SPLIT_ORDER)
+
+
+def repaired_tables(spark: SparkSession, data_dir: str) -> SavedTables:
+    """The tables that ``dependency_repair`` saves for a data folder."""
+    return SavedTables.for_input(spark, data_dir, "repaired")
+
+
 # --- results in plain SQL (DuckDB dialect), used to test the jobs ---------------
 # They state the results for the shipped declarations: the key (PassengerID,
 # Flight_ID, res_ID, check_in_ID) and the split by dependencies 2 to 5.

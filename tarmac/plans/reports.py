@@ -162,7 +162,7 @@ def route_demand_by_cabin(spark: SparkSession, data_dir: str) -> DataFrame:
     bookings = system.passenger.select("PassengerID", "source", "dest", "npass", cabin)
     key = ["source", "dest", "cabin"]
     requested = bookings.groupBy(*key).agg(F.sum(F.greatest(F.lit(0), "npass").cast("long")).alias("seats_requested"))
-    taken = system.reservations.groupBy("PassengerID", F.col("class").alias("taken")).agg(F.count(F.lit(1)).alias("seats"))
+    taken = system.seat_grants.groupBy("PassengerID", F.col("class").alias("taken")).agg(F.count(F.lit(1)).alias("seats"))
     granted = bookings.join(taken, "PassengerID").groupBy(*key).agg(
         F.sum("seats").alias("granted"), F.sum(F.when(F.col("taken") != F.col("cabin"), F.col("seats")).otherwise(0)).alias("overflowed")
     )
@@ -198,7 +198,7 @@ def cabin_rows(system: ReservationSystem) -> Column:
 def cabin_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seats taken and left in every cabin of every flight."""
     system = ReservationSystem.from_dir(spark, data_dir)
-    taken = system.reservations.groupBy("Flight_ID", F.col("class").alias("cabin")).agg(
+    taken = system.seat_grants.groupBy("Flight_ID", F.col("class").alias("cabin")).agg(
         F.count(F.lit(1)).alias("taken")
     )
     grid = system.flights.select("Flight_ID", cabin_rows(system)).select(
@@ -216,7 +216,7 @@ def cabin_fill_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each flight and cabin, the booking that took its last seat and where."""
     system = ReservationSystem.from_dir(spark, data_dir)
     caps = F.create_map(*[x for c in system.plan for x in (F.lit(c.class_type), F.lit(c.max_seats))])
-    last = system.grants.filter(F.col("seat_no") == caps[F.col("class")]).select(
+    last = system.seat_grants.filter(F.col("seat_no") == caps[F.col("class")]).select(
         "Flight_ID",
         F.col("class").alias("cabin"),
         F.col("PassengerID").alias("filled_by"),
@@ -228,7 +228,7 @@ def cabin_fill_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overflow_seats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per flight, seats granted in a cabin other than the one requested."""
-    grants = ReservationSystem.from_dir(spark, data_dir).grants
+    grants = ReservationSystem.from_dir(spark, data_dir).seat_grants
     return (
         grants.filter(F.col("requested") != F.col("class"))
         .groupBy("Flight_ID", "requested", F.col("class").alias("granted"))
@@ -250,7 +250,7 @@ def unseated_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_party_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parties whose seats lie in two or more cabins, with seats per cabin."""
-    grants = ReservationSystem.from_dir(spark, data_dir).grants
+    grants = ReservationSystem.from_dir(spark, data_dir).seat_grants
 
     def seats_in(cabin: str) -> Column:
         return F.sum(F.when(F.col("class") == cabin, 1).otherwise(0)).cast("int")
@@ -266,17 +266,22 @@ def split_party_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def oversold_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights whose requested seats exceed those granted, with the denied demand."""
-    grants = ReservationSystem.from_dir(spark, data_dir).booking_grants
+    system = ReservationSystem.from_dir(spark, data_dir)
     positive = F.col("npass") > 0
-    per_flight = grants.groupBy("Flight_ID").agg(
-        F.coalesce(F.sum(F.when(positive, F.col("npass").cast("long"))), F.lit(0)).cast("long").alias("seats_requested"),
-        F.sum(F.col("granted").cast("long")).alias("seats_granted"),
-        F.sum(F.when(positive & (F.col("granted") == 0), 1).otherwise(0)).cast("long").alias("bookings_unserved"),
+    requested = system.passenger.groupBy("Flight_ID").agg(
+        F.coalesce(F.sum(F.when(positive, F.col("npass").cast("long"))), F.lit(0)).alias("seats_requested"),
+        F.count_if(positive).alias("bookings"),
     )
+    served = allocation.admit(system.passenger, system.plan).where("granted > 0").groupBy("Flight_ID").agg(F.count(F.lit(1)).alias("served"))
+    granted = F.least(F.col("seats_requested"), F.lit(system.capacity).cast("long"))
     return (
-        per_flight.withColumn("seats_denied", F.col("seats_requested") - F.col("seats_granted"))
+        requested.withColumns({"seats_granted": granted, "seats_denied": F.col("seats_requested") - granted})
         .filter(F.col("seats_denied") > 0)
-        .select("Flight_ID", "seats_requested", "seats_granted", "seats_denied", "bookings_unserved")
+        .join(served, "Flight_ID", "left")
+        .select(
+            "Flight_ID", "seats_requested", "seats_granted", "seats_denied",
+            (F.col("bookings") - F.coalesce("served", F.lit(0))).alias("bookings_unserved"),
+        )
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions import prefixed_label
-from tarmac.operators import allocation, checkin, cleaning, rebooking
+from tarmac.operators import allocation, checkin, cleaning, discovery, rebooking
 from tarmac.operators.ids import dense_ids
 from tarmac.session import prepare
 from tarmac.sources import codes, csv_io
@@ -126,10 +126,15 @@ class ReservationSystem:
             "PassengerID", "Flight_ID", F.col("npass").alias("requested"), "granted"
         )
 
+    @property
+    def seat_grants(self) -> DataFrame:
+        """Seat rows with their grant position, not numbered."""
+        return allocation.seat_grants(self.passenger, self.plan)
+
     @cached_property
     def grants(self) -> DataFrame:
-        """Seat rows with their grant position, numbered as reservations (res_ID)."""
-        return allocation.reservations(allocation.seat_grants(self.passenger, self.plan))
+        """The seat grants numbered as reservations (res_ID)."""
+        return allocation.reservations(self.seat_grants)
 
     @property
     def reservations(self) -> DataFrame:
@@ -143,6 +148,20 @@ class ReservationSystem:
     def wide(self) -> DataFrame:
         return checkin.wide_table(self.passenger, self.reservations)
 
+    @property
+    def tables(self) -> dict[str, DataFrame]:
+        """The seven tables by name, not written."""
+        passenger, reservations = self.passenger, self.reservations
+        return {
+            "passenger": passenger,
+            "class": passenger.select(F.col("class").alias("Class_type")).distinct(),
+            "seats": self.seats,
+            "airports": self.airports,
+            "flights": self.flights,
+            "reservations": reservations,
+            "check_in": checkin.check_in_table(reservations),
+        }
+
     def publish(self, store: TableStore) -> dict[str, DataFrame]:
         """Write the seven tables and save them by name for later sessions; a rerun replaces them."""
         passenger = store.write(self.passenger, "passenger")
@@ -245,7 +264,7 @@ def reservation_system_build(spark: SparkSession, data_dir: str, output_dir: str
     system = _system(spark, data_dir)
     store = TableStore.for_input(spark, data_dir)
     tables = system.publish(store)
-    wide = checkin.wide_table(tables["passenger"], tables["reservations"], tables["check_in"])
+    wide = checkin.wide_table(tables["passenger"], tables["reservations"])
     target = output_dir or store.path("wide_csv")
     csv_io.write_wide_csv(wide, target)
     return csv_io.read_wide_csv(spark, target)
@@ -267,6 +286,11 @@ def csv_read_inferred(spark: SparkSession, data_dir: str, output_dir: str | None
     return csv_io.read_csv_inferred(spark, target)
 
 
+def table_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns of the seven tables that refer to a unique column of another one."""
+    return discovery.table_links(_system(spark, data_dir).tables)
+
+
 # --- row-level views of the raw bookings -------------------------------------
 
 
@@ -343,7 +367,7 @@ def wide_table_dependency_check(spark: SparkSession, data_dir: str) -> DataFrame
     """The wide table's four dependencies tested on its rows; split parties break PassengerID -> class."""
     from tarmac.operators.dependencies import _union_all, violations
 
-    wide = _system(spark, data_dir).wide
+    wide = _system(spark, data_dir).wide.checkpoint()  # read once for each dependency
     parts = [
         violations(wide, [lhs], list(attrs)).select(
             F.lit(lhs).alias("lhs"), "attr", "holds", "violating_groups"
