@@ -15,6 +15,7 @@ refers to another one if all its values occur there.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 from functools import reduce
 
@@ -24,16 +25,14 @@ from pyspark.sql import functions as F
 
 #: Rows that are searched for counterexamples before the first pass.
 FIRST_ROWS = 20_000
-_WHOLE_ROW = "__row"
-#: One expression tests so many sets; more would not compile.
-_TESTS_PER_SCAN = 100
+_TESTS = "array<struct<test:int,own:array<int>,target:int>>"
 
 
 def _codes(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Two 64-bit hashes for each column and the whole row, equal for equal values, with NULL as a value of its own."""
-    values = {f"c{k}": [F.col(f"`{c}`").isNull(), F.col(f"`{c}`")] for k, c in enumerate(columns)}
-    values[_WHOLE_ROW] = [x for own in values.values() for x in own]
-    return df.select(*[F.xxhash64(F.lit(seed), *own).alias(f"{name}_{seed}") for name, own in values.items() for seed in (0, 1)])
+    """Two 64-bit hashes for each column and, last, the whole row: equal for equal values, with NULL as a value of its own."""
+    values = [[F.col(f"`{c}`").isNull(), F.col(f"`{c}`")] for c in columns]
+    values.append([x for own in values for x in own])
+    return df.select(*[F.array(*[F.xxhash64(F.lit(seed), *own) for own in values]).alias(f"h{seed}") for seed in (0, 1)])
 
 
 def _agreement(same: np.ndarray) -> int:
@@ -72,55 +71,47 @@ def smallest_left(refuted: Iterable[int], columns: int) -> set[int]:
     return left
 
 
-def _counterexamples(codes: DataFrame, tests: list[tuple[int, str]]) -> dict[int, int]:
-    """For the number of every test (columns as bits, determined column) that fails: on which columns two rows agree that show it."""
+def _bits(own: int) -> list[int]:
+    return [k for k in range(own.bit_length()) if own >> k & 1]
+
 
-    def tested(wanted: list[int], value: Column) -> DataFrame:
-        def row(number: int) -> Column:
-            own, target = tests[number]
-            names = [f"c{k}" for k in range(own.bit_length()) if own >> k & 1]
-            key = [F.xxhash64(F.lit(seed), *[F.col(f"{c}_{seed}") for c in names]).alias(x) for seed, x in enumerate("ab")]
-            return F.struct(F.lit(number).alias("test"), *key, F.col(f"{target}_0").alias("value"))
+def _counterexamples(codes: DataFrame, tests: list[tuple[int, int]]) -> dict[int, int]:
+    """For the number of every test (columns as bits, determined column) that fails: on which columns two rows agree that show it."""
 
-        parts = [wanted[k : k + _TESTS_PER_SCAN] for k in range(0, len(wanted), _TESTS_PER_SCAN)]
-        return reduce(DataFrame.unionByName, [codes.select(value.alias("row"), F.inline(F.array(*map(row, part)))) for part in parts])
+    def tested(numbers: Iterable[int], *keep: str) -> DataFrame:
+        wanted = F.from_json(F.lit(json.dumps([{"test": n, "own": _bits(tests[n][0]), "target": tests[n][1]} for n in numbers])), _TESTS)
+        key = lambda hashes, t: F.xxhash64(F.transform(t["own"], lambda k: F.get(hashes, k)))
+        row = lambda t: F.struct(t["test"].alias("test"), key("h0", t).alias("a"), key("h1", t).alias("b"), F.get("h0", t["target"]).alias("value"))
+        return codes.select(*keep, F.inline(F.transform(wanted, row)))
 
-    groups = tested(list(range(len(tests))), F.lit(0)).groupBy("test", "a", "b").agg((F.min("value") != F.max("value")).alias("differ"))
+    groups = tested(range(len(tests))).groupBy("test", "a", "b").agg((F.min("value") != F.max("value")).alias("differ"))
     failed = groups.where("differ").groupBy("test").agg(F.min(F.struct("a", "b")).alias("key")).collect()
     if not failed:
         return {}
     # one failing group for each test: two of its rows that differ
     keys = codes.sparkSession.createDataFrame([(r.test, r.key.a, r.key.b) for r in failed], "test int, a long, b long")
-    rows = tested([r.test for r in failed], F.array(*[c for c in codes.columns if c.endswith("_0") and not c.startswith(_WHOLE_ROW)]))
-    pairs = rows.join(F.broadcast(keys), ["test", "a", "b"]).groupBy("test").agg(F.min_by("row", "value").alias("x"), F.max_by("row", "value").alias("y"))
-    return {r.test: _agreement(np.array(r.x) == np.array(r.y)) for r in pairs.collect()}
+    pairs = tested([r.test for r in failed], "h0").join(F.broadcast(keys), ["test", "a", "b"]).groupBy("test")
+    found = pairs.agg(F.min_by("h0", "value").alias("x"), F.max_by("h0", "value").alias("y"))
+    return {r.test: _agreement(np.array(r.x[:-1]) == np.array(r.y[:-1])) for r in found.collect()}
 
 
-def _minimal_sets(df: DataFrame, whole_rows: bool) -> dict[str, list[list[str]]]:
-    """For each column, or for the whole row, the minimal sets of (other) columns that determine it."""
-    columns = sorted(df.columns)
+def _minimal_sets(df: DataFrame, columns: list[str], whole_rows: bool) -> dict[int, list[list[str]]]:
+    """For each column's number, or for the whole row's, the minimal sets of other columns that determine it."""
     codes = _codes(df, columns).distinct().checkpoint()
-    first = codes.select(*[f"c{k}_0" for k in range(len(columns))]).limit(FIRST_ROWS).collect()
-    seen = _agreements(np.array(first, np.int64).reshape(len(first), len(columns))) if len(first) > 1 else set()
+    first = [r.h0[:-1] for r in codes.select("h0").limit(FIRST_ROWS).collect()]
     everything = (1 << len(columns)) - 1
-    if whole_rows:
-        free, refuted = {_WHOLE_ROW: everything}, {_WHOLE_ROW: seen - {everything}}
-    else:
-        free = {f"c{k}": everything & ~(1 << k) for k in range(len(columns))}
-        refuted = {f"c{k}": {own for own in seen if not own >> k & 1} for k in range(len(columns))}
-    proven: set[tuple[int, str]] = set()
+    seen = (_agreements(np.array(first, np.int64)) if len(first) > 1 else set()) - {everything}
+    targets = [len(columns)] if whole_rows else range(len(columns))
+    proven: set[tuple[int, int]] = set()
     while True:
-        found = [(own, target) for target, bad in refuted.items() for own in sorted(smallest_left(bad, free[target]))]
-        open_tests = [test for test in found if test not in proven]
-        shown = _counterexamples(codes, open_tests) if open_tests else {}
-        proven |= {test for number, test in enumerate(open_tests) if number not in shown}
+        # two rows that agree on these columns differ in all others
+        found = {t: smallest_left({own for own in seen if not own >> t & 1}, everything & ~(1 << t)) for t in targets}
+        tests = [(own, t) for t, sets in found.items() for own in sorted(sets) if (own, t) not in proven]
+        shown = _counterexamples(codes, tests) if tests else {}
         if not shown:
-            break
-        for target, bad in refuted.items():  # two rows that agree on these columns differ in all others
-            bad |= {own for own in shown.values() if whole_rows or not own >> int(target[1:]) & 1}
-    names = lambda own: [c for k, c in enumerate(columns) if own >> k & 1]
-    title = lambda target: target if whole_rows else columns[int(target[1:])]
-    return {title(target): [names(own) for own, t in found if t == target] for target in refuted}
+            return {t: [[columns[k] for k in _bits(own)] for own in sets] for t, sets in found.items()}
+        proven |= {test for number, test in enumerate(tests) if number not in shown}
+        seen |= set(shown.values())
 
 
 def minimal_dependencies(df: DataFrame) -> DataFrame:
@@ -129,13 +120,14 @@ def minimal_dependencies(df: DataFrame) -> DataFrame:
     NULL is a value equal to itself; repeated rows change nothing. A column with one value has the empty lhs. Values
     are compared by 128-bit hashes. The number of sets can grow quickly with the number of columns.
     """
-    found = [(lhs, rhs) for rhs, sets in _minimal_sets(df, False).items() for lhs in sets]
+    columns = sorted(df.columns)
+    found = [(lhs, columns[rhs]) for rhs, sets in _minimal_sets(df, columns, False).items() for lhs in sets]
     return df.sparkSession.createDataFrame(found, "lhs array<string>, rhs string")
 
 
 def minimal_keys(df: DataFrame) -> DataFrame:
     """Every minimal set of columns on which no two different rows agree, and whether one of them has a NULL."""
-    keys = _minimal_sets(df, True)[_WHOLE_ROW]
+    (keys,) = _minimal_sets(df, sorted(df.columns), True).values()
     nulls = df.agg(*[F.count_if(F.col(f"`{c}`").isNull()).alias(f"n{k}") for k, c in enumerate(df.columns)]).first()
     with_null = {c for c, n in zip(df.columns, nulls) if n}
     return df.sparkSession.createDataFrame([(key, not with_null.isdisjoint(key)) for key in keys], "key_columns array<string>, has_null boolean")
