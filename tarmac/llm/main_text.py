@@ -35,12 +35,16 @@ BLOCKS = frozenset(
     "address article aside blockquote body button caption center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "head header hr html legend li main menu nav ol option p pre section summary table tbody td tfoot th thead title tr ul".split()
 )
-#: Elements and names (parts of class, id and role) that hold no main text.
-BOILERPLATE = frozenset(
-    "nav footer aside form menu dialog button head title ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
+#: Elements that hold no main text.
+SIDE_ELEMENTS = frozenset("nav footer aside form menu dialog button head title".split())
+#: Names (parts of class, id and role) that tell the same.
+SIDE_NAMES = frozenset(
+    "nav footer aside menu dialog ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies copyright disclaimer disqus feedback login masthead modal navbar navigation newsletter notice notices pager pagination popup promo promotion "
     "recommended related reply replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: A button in one of these belongs to their sentence.
+SENTENCES = frozenset("p h1 h2 h3 h4 h5 h6 span em strong b i".split())
 #: Elements and names of the main text.
 CONTENT = frozenset("article main articlebody content entry post story".split())
 #: Costs of the classifier: a place that tells; many words; links; and the most that one edge between blocks costs.
@@ -50,7 +54,9 @@ PLACE, WORDS, LINKS, EDGE = 8.0, 2.0, 4.0, 1.5
 def _place(tag: str, attributes: str, outer: float) -> float:
     """What an element says about the text in it: above 0 for content. Without a sign it is as around it."""
     names = {x for m in _NAMES.finditer(attributes) for x in re.split(r"[^a-z0-9]+", "".join(filter(None, m.groups())).lower())} if "=" in attributes else set()
-    if tag in BOILERPLATE or names & BOILERPLATE:
+    if tag in ("html", "body"):  # their names speak of the whole page
+        return outer
+    if tag in SIDE_ELEMENTS or names & SIDE_NAMES:
         return -PLACE
     if tag in CONTENT or names & CONTENT:
         return min(PLACE, outer + PLACE) if outer < 0 else PLACE
@@ -86,7 +92,7 @@ def blocks(html: str) -> list[tuple[str, float, tuple[int, ...]]]:
             say(html[at : m.start()])
         at = m.end()
         tag = (m[3] or "").lower()
-        if not tag:
+        if not tag or tag == "button" and any(x[0] in SENTENCES for x in stack[-1:]):
             continue
         if tag in BLOCKS:
             close()

@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import os
 import random
+import re
 import unicodedata
 from functools import reduce
 
@@ -45,7 +46,8 @@ class WordTokens:
 
     Words are remembered, as most of a text is words seen before. New words in
     plain Latin script are encoded many at a time by the same merges in a
-    faster encoder; all others by the tokenizer itself.
+    faster encoder; all others by the tokenizer itself, and so are whole texts
+    that contain one of its added tokens, such as an end mark.
     """
 
     _MARK = b"\x02"
@@ -54,7 +56,8 @@ class WordTokens:
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        added = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile(b"|".join(map(re.escape, added)) or rb"(?!)")
         model = json.loads(definition)["model"]
         suffix, vocabulary = model["end_of_word_suffix"], model["vocab"]
         symbols = _byte_symbols()
@@ -102,7 +105,10 @@ class WordTokens:
             known = self.known
             if missing := [w for w in {w for own in words for w in own} if w not in known]:
                 self._learn(missing)
-        return [b"".join(map(known.__getitem__, own)) for own in words]
+        return [self._whole(text) if self.added.search(text) else b"".join(map(known.__getitem__, own)) for text, own in zip(texts, words)]
+
+    def _whole(self, text: bytes) -> bytes:
+        return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4").tobytes()
 
 
 def _byte_symbols() -> dict[str, int]:

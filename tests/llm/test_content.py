@@ -119,6 +119,25 @@ def test_main_text_of_a_page():
     assert main_text.main_text(f"<div><a href=1>Home</a></div><div>{long}</div><div><a href=2>Next</a></div>") == long.strip()
 
 
+def test_names_do_not_hide_the_main_text():
+    """Made-up pages whose names or elements look like boilerplate and are not."""
+    words = " ".join(f"word{k}" for k in range(25))
+    title = '<article><h1 class="{}">A headline of some words</h1><p>' + words + "</p></article>"
+    for name in ("entry-title", "post-title", "page-head"):
+        assert main_text.main_text(title.format(name)) == f"A headline of some words {words}"
+    assert main_text.main_text(f'<html class="no-comments"><body class="single no-comments"><div><p>{words}</p></div></body></html>') == words
+    assert main_text.main_text(f"<article><p>Press <button>Start</button> now, {words}</p></article>") == f"Press Start now, {words}"
+    assert main_text.main_text(f"<article><p>{words}</p></article><div><button>Subscribe</button></div>") == words
+    assert main_text.main_text(f'<title>Site</title><article><p>{words}</p></article><form class="x"><p>{words}</p></form>') == words
+
+
+def test_pages_without_text(spark):
+    rows = [(1, None, "a"), (2, "", "b"), (3, "<p></p>", "c")]
+    pages = spark.createDataFrame(rows, "page_id int, html string, _html string")
+    assert sorted(map(tuple, main_text.extracted(pages, ["page_id"]).collect())) == [(1, ""), (2, ""), (3, "")]
+    assert main_text.extracted(pages.limit(0), ["page_id"]).count() == 0
+
+
 def test_minimum_cut_against_all_labellings():
     chance = np.random.default_rng(7)
     for _ in range(60):
@@ -133,10 +152,18 @@ def test_minimum_cut_against_all_labellings():
         assert cost(main_text.minimum_cut(scores, edges)) == best
 
 
+def test_texts_with_added_tokens():
+    vocabulary = os.path.join(tokenizer_dir(), packing.VOCABULARY)
+    plain = Tokenizer.from_file(vocabulary)
+    with open(vocabulary, encoding="utf-8") as file:
+        own = packing.WordTokens(file.read())
+    texts = ["a <|endoftext|> b", "x<|startoftext|>Y é", "a <|ENDOFTEXT|> b", "<|endoftext|>", "end of text", "漢<|endoftext|>字 \n"]
+    assert own.encode([t.encode() for t in texts]) == [np.array(plain.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+
+
 def test_packed_pieces_are_the_tokenizers(spark, docs, texts, nothing):
     vocabulary = os.path.join(tokenizer_dir(), packing.VOCABULARY)
     plain = Tokenizer.from_file(vocabulary)
-    plain.encode_special_tokens = True
     expected = {}
     for k, text in enumerate(texts):
         ids = np.array([*plain.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
