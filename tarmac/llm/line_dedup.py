@@ -23,6 +23,8 @@ from tarmac.llm.tables import documents, utf8
 
 #: Documents have about one line in so many bytes; it only sets how many tasks share the exchange of hashes.
 _LINE_BYTES = 64
+#: A removed run has at least so many letters. Closing brackets, columns of numbers and the like repeat by nature and stay.
+LEAST_LETTERS = 12
 _NEWLINE = ord("\n")
 
 
@@ -98,7 +100,7 @@ def _removed(rows: pa.Table, repeated: pa.Table) -> pa.Table:
                     gone.setdefault(place[2], set()).update((place[3], place[3] + 1))
     texts, lines, removed, runs = [], [], [], []
     for row, text in zip(rows.column("row").to_pylist(), rows.column("text").to_pylist()):
-        own = gone.get(row, ())
+        own = _telling(_lines(text), gone[row]) if row in gone else ()
         texts.append("".join(x for k, x in enumerate(_lines(text)) if k not in own) if own else text)
         lines.append(text.count("\n") + 1 if text else 0)
         removed.append(len(own))
@@ -115,11 +117,23 @@ def _lines(text: str) -> list[str]:
     return [*(x + "\n" for x in ended), last]
 
 
+def _telling(lines: list[str], own: set[int]) -> set[int]:
+    """The lines of those runs in ``own`` that have enough letters."""
+    kept, run = set(), []
+    for k in sorted(own):
+        if run and run[-1] != k - 1:
+            run = []
+        run.append(k)
+        if k + 1 not in own and sum(map(str.isalpha, "".join(lines[run[0] : k + 1]))) >= LEAST_LETTERS:
+            kept.update(run)
+    return kept
+
+
 def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row: ``doc_id``, the ``text`` that is left, ``n_lines``, and how many lines (``n_removed``) in how many runs (``n_chunks``) went.
 
     A line goes if it and a neighbouring line stand together at an earlier
-    place too; two blank lines don't count. Earlier is the row with the
+    place too and their run has LEAST_LETTERS letters. Earlier is the row with the
     smaller id, and in a row what comes first; a null id comes last. A null
     text is empty.
     """

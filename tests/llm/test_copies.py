@@ -87,7 +87,10 @@ def test_repeated_passages(docs, texts, nothing):
 
 
 def _without_earlier_runs(texts):
-    """A plain search: for every line the runs of two lines and more that start there, looked up among all earlier ones."""
+    """A plain search: for every line the runs of two lines and more that start there, looked up among all earlier ones.
+
+    Of the lines found, those stay that make up a run with fewer than twelve letters.
+    """
     seen, out = set(), {}
     for k, text in enumerate(texts):
         lines, gone = (text or "").split("\n"), set()
@@ -97,6 +100,10 @@ def _without_earlier_runs(texts):
                 if run in seen and "".join(run).strip():
                     gone.update(range(start, stop))
                 seen.add(run)
+        runs = "".join("x" if n in gone else " " for n in range(len(lines)))
+        for run in re.finditer("x+", runs):
+            if sum(c.isalpha() for line in lines[run.start() : run.end()] for c in line) < 12:
+                gone -= set(range(*run.span()))
         out[k] = "".join(x + "\n" * (n < len(lines) - 1) for n, x in enumerate(lines) if n not in gone)
     return out
 
@@ -104,6 +111,7 @@ def _without_earlier_runs(texts):
 def test_repeated_lines(spark, nothing):
     shared = "\n".join(f"shared line {k}" for k in range(60))
     texts = [shared, "own start\n" + shared, None, "", "a\nb", shared + "\nown end", "same\nsame\nsame\nsame", "\n\n\n", "\n\n\nb\n", "b\n", "é\na\nb"]
+    texts += ["eleven char\nb", "é\neleven char\nb", "eleven chars\nb", "é\neleven chars\nb\n", "again and again\n" * 4, "\n\n\nlonger than that\n", "longer than that\n"]
     got = line_dedup.without_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     expected = _without_earlier_runs(texts)
     assert {r.doc_id: r.text for r in got} == expected
@@ -123,3 +131,11 @@ def test_short_repeated_runs_of_lines(spark):
     assert {k: r.text for k, r in got.items()} == _without_earlier_runs(texts)
     planted = [n for n in runs for _ in range(10)]
     assert [got[k].n_removed for k in range(len(texts))] == [0] * 60 + [n if n > 1 else 0 for n in planted] * 2
+
+
+def test_ordinary_lines_stay(spark):
+    """Made-up code and data: brackets and columns of numbers repeat within and across texts."""
+    code = "int {0}(int x) {{\n  if (x > {1}) {{\n    return {1};\n  }}\n}}\n"
+    texts = [code.format("first", 1) + code.format("second", 2), code.format("third", 3), "0\n0\n0\n0\n1", "7 8\n9 9\n" * 50]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
+    assert {r.doc_id: r.text for r in line_dedup.without_repeated_lines(rows).collect()} == dict(enumerate(texts))
