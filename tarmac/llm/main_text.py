@@ -43,17 +43,35 @@ SIDE_NAMES = frozenset(
     "cookies copyright disclaimer disqus feedback login masthead modal navbar navigation newsletter notice notices pager pagination popup promo promotion "
     "recommended related reply replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Side names that are also subjects. As a part of a longer name they tell only beside words of layout: `related-posts`, not `related-work`.
+SUBJECTS = frozenset("copyright dialog disclaimer feedback menu notice notices promotion recommended related search share sharing social".split())
+LAYOUT = frozenset(
+    "area articles bar block body bottom box button buttons col container content count entry form header icons inner item items left links list main meta "
+    "more nav page panel post posts right row section site stories text this thread title top widget wrap wrapper".split()
+)
 #: A button in one of these belongs to their sentence.
 SENTENCES = frozenset("p h1 h2 h3 h4 h5 h6 span em strong b i".split())
 #: Elements and names of the main text.
 CONTENT = frozenset("article main articlebody content entry post story".split())
 #: Costs of the classifier: a place that tells; many words; links; and the most that one edge between blocks costs.
 PLACE, WORDS, LINKS, EDGE = 8.0, 2.0, 4.0, 1.5
+_NOTHING = 1e-9  # what rounding leaves of a capacity
+
+
+def _parts(attributes: str) -> set[str]:
+    """The words in an element's names, without those that only name a subject."""
+    parts = set()
+    for m in _NAMES.finditer(attributes) if "=" in attributes else ():
+        for name in "".join(filter(None, m.groups())).lower().split():
+            own = set(re.split(r"[^a-z0-9]+", name))
+            told = all(x in SIDE_NAMES or x in LAYOUT or not x.isalpha() for x in own)
+            parts |= own if told else own - SUBJECTS
+    return parts
 
 
 def _place(tag: str, attributes: str, outer: float) -> float:
     """What an element says about the text in it: above 0 for content. Without a sign it is as around it."""
-    names = {x for m in _NAMES.finditer(attributes) for x in re.split(r"[^a-z0-9]+", "".join(filter(None, m.groups())).lower())} if "=" in attributes else set()
+    names = _parts(attributes)
     if tag in ("html", "body"):  # their names speak of the whole page
         return outer
     if tag in SIDE_ELEMENTS or names & SIDE_NAMES:
@@ -135,7 +153,8 @@ def minimum_cut(scores: list[float], edges: dict[tuple[int, int], float]) -> lis
     """Whether each node stays on the source's side.
 
     A score above 0 is the capacity from the source, one below 0 that to the
-    sink. Flow is pushed along shortest paths until none is left.
+    sink. One search finds how far each node is from the source; flow is then
+    pushed along all shortest paths before the next search.
     """
     room = [{} for _ in scores]
     for (a, b), capacity in edges.items():
@@ -143,28 +162,44 @@ def minimum_cut(scores: list[float], edges: dict[tuple[int, int], float]) -> lis
         room[b][a] = room[b].get(a, 0.0) + capacity
     left = list(scores)
     while True:
-        before: dict[int, int] = {k: -1 for k, s in enumerate(left) if s > 1e-9}
-        queue, end = deque(before), None
-        while queue and end is None:
+        far = {k: 0 for k, s in enumerate(left) if s > _NOTHING}
+        sources, queue = list(far), deque(far)
+        while queue:
             node = queue.popleft()
             for other, capacity in room[node].items():
-                if capacity > 1e-9 and other not in before:
-                    before[other] = node
-                    if left[other] < -1e-9:
-                        end = other
-                        break
+                if capacity > _NOTHING and other not in far:
+                    far[other] = far[node] + 1
                     queue.append(other)
-        if end is None:
-            return [k in before for k in range(len(scores))]
-        path = [end]
-        while before[path[-1]] >= 0:
-            path.append(before[path[-1]])
-        flow = min(left[path[-1]], -left[end], *(room[b][a] for a, b in zip(path, path[1:])))
-        for a, b in zip(path, path[1:]):
-            room[b][a] -= flow
-            room[a][b] += flow
-        left[path[-1]] -= flow
-        left[end] += flow
+        if all(left[k] >= -_NOTHING for k in far):
+            return [k in far for k in range(len(scores))]
+        ahead = {k: [x for x in room[k] if far.get(x) == far[k] + 1] for k in far}
+        for source in sources:
+            _push(source, left, room, ahead)
+
+
+def _push(source: int, left: list[float], room: list[dict[int, float]], ahead: dict[int, list[int]]) -> None:
+    """Send what a source has left to sinks; ``ahead`` loses the steps that lead to none."""
+    path = [source]
+    while path and left[source] > _NOTHING:
+        node = path[-1]
+        if left[node] < -_NOTHING:
+            steps = list(zip(path, path[1:]))
+            flow = min(left[source], -left[node], *(room[a][b] for a, b in steps))
+            for a, b in steps:
+                room[a][b] -= flow
+                room[b][a] += flow
+            left[source] -= flow
+            left[node] += flow
+            full = next((k for k, (a, b) in enumerate(steps) if room[a][b] <= _NOTHING), len(steps))
+            del path[full + 1 :]
+        elif ahead[node] and room[node][ahead[node][-1]] > _NOTHING:
+            path.append(ahead[node][-1])
+        elif ahead[node]:
+            ahead[node].pop()
+        else:
+            path.pop()
+            if path:
+                ahead[path[-1]].pop()
 
 
 def main_text(html: str | None) -> str:

@@ -36,24 +36,51 @@ LOOSE = {
 }
 #: Known names: mail domain ends, and prefixes that no dialling plan gives out are left out.
 KNOWN = {"email": r"(?i)(?:com|org|net|edu|gov|info|io|de|fr|es|uk)$", "phone": r"^\(?[2-9][0-9][0-9]\)?[ -]?[2-9]"}
-#: Words that announce personal data, in the 24 characters before it.
+#: Words that announce personal data, in the 24 characters before it (none from before the last proposal).
 CONTEXT = {"email": r"(?i)e-?mail|contact|write|kontakt|correo|courriel", "phone": r"(?i)phone|tel\b|call|fax|mobil|m[óo]vil|t[ée]l[ée]"}
 CONTEXT_CHARS = 24
+#: Matches whose positions are summed together.
+BLOCK = 64
+_SPAN = "struct<start:int,end:int,kind:int,own:string,before:string>"
 LABELERS = 3
 ROUNDS = 50
 
 
+def _let(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def _spans(text: Column, pattern: str, kind: int) -> Column:
-    """Start, end and text of every match, in code points."""
+    """Start, end and text of every match, in code points, and the last characters between it and the match before.
+
+    An array that grows is copied at every step. So positions are summed within
+    blocks of matches first and then over the blocks, which keeps both short.
+    """
     between, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    steps = F.zip_with(F.slice(between, 1, F.size(found)), found, lambda gap, own: F.struct(F.length(gap).alias("gap"), own.alias("own")))
-    empty = F.array().cast("array<struct<start:int,end:int,kind:int,own:string>>")
+    none = F.array().cast(f"array<{_SPAN}>")
+
+    def step(gap, own):
+        return F.struct(F.length(gap).alias("gap"), own.alias("own"), F.right(gap, F.lit(CONTEXT_CHARS)).alias("before"))
+
+    def add(done, s):
+        start = F.coalesce(F.get(done, F.size(done) - 1)["end"], F.lit(0)) + s["gap"]
+        end = start + F.length(s["own"])
+        return F.concat(done, F.array(F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), s["own"].alias("own"), s["before"].alias("before"))))
+
+    def in_blocks(steps):
+        firsts = F.sequence(F.lit(1), F.size(steps), F.lit(BLOCK))
+        return F.transform(firsts, lambda k: F.aggregate(F.slice(steps, k, F.lit(BLOCK)), none, add))
+
+    def moved(block, by):
+        return F.transform(block, lambda s: s.withField("start", s["start"] + by).withField("end", s["end"] + by))
 
-    def add(done, step):
-        start = F.coalesce(F.get(done, F.size(done) - 1)["end"], F.lit(0)) + step["gap"]
-        return F.concat(done, F.array(F.struct(start.alias("start"), (start + F.length(step["own"])).alias("end"), F.lit(kind).alias("kind"), step["own"].alias("own"))))
+    def in_text(blocks):
+        ends = F.aggregate(blocks, F.array(F.lit(0)), lambda done, b: F.concat(done, F.array(F.get(done, F.size(done) - 1) + F.element_at(b, -1)["end"])))
+        return F.flatten(F.zip_with(blocks, F.slice(ends, 1, F.size(blocks)), moved))
 
-    return F.aggregate(steps, empty, add)
+    steps = F.zip_with(F.slice(between, 1, F.size(found)), found, step)
+    return _let(steps, lambda own: F.when(F.size(own) > 0, _let(in_blocks(own), in_text)).otherwise(none))
 
 
 def _luhn(card: Column) -> Column:
@@ -79,7 +106,7 @@ VALID = {
 def certain_spans(text: Column) -> Column:
     """All strict matches, by start and kind."""
     sign = {"email": "@", "phone": "+"}
-    none = F.array().cast("array<struct<start:int,end:int,kind:int,own:string>>")
+    none = F.array().cast(f"array<{_SPAN}>")
     by_kind = []
     for k, kind in enumerate(KINDS):
         found = F.filter(_spans(text, STRICT[kind], k), VALID[kind])
@@ -97,7 +124,7 @@ def proposals(text: Column, certain: Column) -> Column:
         apart = F.filter(_spans(text, pattern, k), lambda s: ~F.exists(certain, lambda c: (c["start"] < s["end"]) & (s["start"] < c["end"])))
 
         def judged(s):
-            own, before = s["own"], F.substring(text, F.greatest(F.lit(1), s["start"] + 1 - CONTEXT_CHARS), F.least(s["start"], F.lit(CONTEXT_CHARS)))
+            own, before = s["own"], s["before"]
             shape = own.rlike(r"^\(") if kind == "phone" else own.rlike(r"[(\[] ?dot")
             votes = shape.cast("int") + 2 * own.rlike(KNOWN[kind]).cast("int") + 4 * before.rlike(CONTEXT[kind]).cast("int")
             form = F.least(F.lit(3), F.length(F.regexp_replace(own, "[A-Za-z0-9]", "")))

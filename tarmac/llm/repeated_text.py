@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm import exchange
-from tarmac.llm.arrays import RangeHash, text_chunks
+from tarmac.llm.arrays import RangeHash, mix, text_chunks
 from tarmac.llm.rowstore import RowStore
 from tarmac.llm.tables import buckets, documents, utf8
 
@@ -68,7 +68,8 @@ class Parse:
         edges = np.flatnonzero(new)
         runs = np.flatnonzero(valid[edges[:-1]]) if count else np.zeros(0, np.int64)
         self.start, self.stop = edges[runs], edges[runs + 1] if len(runs) else edges[:0]
-        self.trigger = triggers[place[self.start]] >> np.uint64(64 - _TRIGGER_BITS)
+        # the smallest of many hashes are small: mixed, they are dealt out evenly
+        self.trigger = mix(triggers[place[self.start]]) >> np.uint64(64 - _TRIGGER_BITS)
         self.phrase = hashes.ranges(self.start, self.stop + LENGTH - 1)
         self.text = np.searchsorted(offsets, self.start, "right") - 1
 

@@ -2,6 +2,7 @@
 
 import os
 import re
+import time
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -93,6 +94,29 @@ def test_certain_personal_data(spark, nothing):
     assert personal_data.find(nothing).count() == 0
 
 
+def test_many_addresses_in_one_text(spark):
+    # a made-up log: its time must grow with its length
+    text = "".join(f"{k % 256}.1.2.{k % 250} é\n" for k in range(200_000))
+    (found,) = personal_data.find(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert [tuple(s) for s in found.certain] == _plain_spans(text)
+
+
+def test_looser_forms_are_added(spark):
+    """Made-up texts: announced numbers and addresses are personal data, order numbers of another shape are not."""
+    true = [f"Please call our phone: (743) 555-{k:04d} today" for k in range(80)]
+    true += [f"write an e-mail to anna{k} [at] example [dot] org soon" for k in range(80)]
+    false = [f"order 123 055-{k:04d} was sent" for k in range(80)]
+    rows = spark.createDataFrame(list(enumerate(true + false)), "doc_id long, text string")
+    got = {r.doc_id: [(personal_data.KINDS[s.kind], s.start, s.end) for s in r.spans] for r in personal_data.find(rows).collect()}
+    for k, text in enumerate(true + false):
+        if k >= len(true):
+            assert got[k] == []
+        elif k < 80:
+            assert got[k] == [("phone", text.index("("), text.index(" today"))]
+        else:
+            assert got[k] == [("email", text.index("anna"), text.index(" soon"))]
+
+
 def test_labelers_that_agree_are_trusted():
     share, rates = personal_data.reliabilities({0b111: 300, 0b011: 40, 0b000: 600, 0b100: 60})
     assert personal_data.posterior(0b111, share, rates) > 0.95 > 0.05 > personal_data.posterior(0b000, share, rates)
@@ -131,6 +155,25 @@ def test_names_do_not_hide_the_main_text():
     assert main_text.main_text(f'<title>Site</title><article><p>{words}</p></article><form class="x"><p>{words}</p></form>') == words
 
 
+def test_a_subject_is_no_boilerplate():
+    """Made-up pages: the same word names a subject in one section and a list of links in another."""
+    words = " ".join(f"word{k}" for k in range(25))
+    article = f'<article><p>{words}</p><section id="{{}}"><h2>Related work</h2><p>Others did this too.</p></section></article>'
+    for name in ("related-work", "social-history", "search_theory"):
+        assert main_text.main_text(article.format(name)) == f"{words} Related work Others did this too."
+    for name in ("related-posts", "related", "social-links", "post-comments", "comment-12", "user-comment", "cookie-notice"):
+        assert main_text.main_text(article.format(name)) == words
+
+
+def test_long_pages_take_time_in_proportion():
+    """A made-up page of 5 MB with content, boilerplate and blocks between them."""
+    part = "<article><p>" + "some words of a paragraph " * 6 + "</p></article><p>Between.</p><p>And more.</p><nav><a href=x>link</a></nav>"
+    start = time.process_time()
+    text = main_text.main_text("<body>" + part * (5_000_000 // len(part)) + "</body>")
+    assert len(text) > 2_000_000
+    assert time.process_time() - start < 60
+
+
 def test_pages_without_text(spark):
     rows = [(1, None, "a"), (2, "", "b"), (3, "<p></p>", "c")]
     pages = spark.createDataFrame(rows, "page_id int, html string, _html string")
