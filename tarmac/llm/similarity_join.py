@@ -6,7 +6,8 @@ their first ones, the prefix; with a prefix longer by k shingles they must
 share k + 1. Each document lengthens its prefix as long as the estimated cost
 of its candidates falls.
 
-The join works in stages that move little data and bound every task:
+The join works in stages that move little data and bound every task. They get one text of each set; its copies
+only share its result:
 
 1. Slices of the corpus send their hashed shingles to the owners of hash
    ranges, who tell which occur in other documents too. A shingle that is
@@ -382,9 +383,17 @@ def linked_classes(docs: DataFrame, chunk_shingles: int = CHUNK_SHINGLES) -> Dat
     return connected(tiles.withColumn("deal", deal).groupBy("deal").applyInArrow(_join, LINK))
 
 
-def _components(docs: DataFrame, keys: list[str]) -> DataFrame:
-    """The key columns, ``n_shingles`` and ``component``; texts without words have none."""
-    rows = with_classes(docs, keys).join(linked_classes(docs).withColumnRenamed("node", "set_class"), "set_class", "left")
+def _components(store: RowStore, doc_id: str, text: str) -> DataFrame:
+    """The address and ``id`` of every stored row, ``n_shingles`` and ``component``; texts without words have none.
+
+    Of equal sets only one text is compared with others, so copies cost no more than their class.
+    """
+    keys = ["part", "row", "id"]
+    rows = store.rows.select("part", "row", F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    rows = saved(with_classes(rows, keys), "classes")
+    firsts = rows.where("n_shingles > 0").groupBy("set_class").agg(F.min(F.struct("part", "row")).alias("first"))
+    links = linked_classes(store.at(firsts.select("first.*")).select(F.col(text).alias("text")))
+    rows = rows.join(links.withColumnRenamed("node", "set_class"), "set_class", "left")
     return rows.select(*keys, "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("root", "set_class")).alias("component"))
 
 
@@ -394,7 +403,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     Rows without words (null, empty, blanks) link with nothing. Rows with
     equal sets link; a null id gets the smallest other id of its component.
     """
-    rows = _components(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), ["doc_id"])
+    store = RowStore(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")))
+    rows = _components(store, "doc_id", "text").withColumnRenamed("id", "doc_id")
     least = rows.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return rows.join(least, "component", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
@@ -403,8 +413,7 @@ def one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     """The rows of ``docs`` without near copies: of each component the row with the smallest id stays."""
     plain, columns = aliased(docs)
     store = RowStore(plain)
-    keyed = store.rows.select("part", "row", F.col(columns[doc_id]).alias("id"), F.col(columns[text]).alias("text"))
-    rows = _components(keyed, ["part", "row", "id"]).where("component is not null")
+    rows = _components(store, columns[doc_id], columns[text]).where("component is not null")
     address = F.struct(F.col("id").isNull(), "id", "part", "row")
     first = rows.groupBy("component").agg(F.min(address).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     dropped = rows.join(first, "component").where("first.part != part or first.row != row")

@@ -53,6 +53,15 @@ def test_near_copies(docs, texts, nothing):
     assert similarity_join.near_duplicates(nothing).count() == 0
 
 
+def test_one_text_of_each_set_is_compared(spark, monkeypatch):
+    compared = []
+    whole = similarity_join.linked_classes
+    monkeypatch.setattr(similarity_join, "linked_classes", lambda docs: compared.append(docs.count()) or whole(docs))
+    docs = spark.range(40).selectExpr("id doc_id", "concat('one two three four five six ', id % 2) text").repartition(8)
+    assert {(r.doc_id % 2, r.component_id) for r in similarity_join.near_duplicates(docs).collect()} == {(0, 0), (1, 1)}
+    assert compared == [2]
+
+
 def test_chunks_of_a_block_lose_no_link(docs):
     whole = {tuple(r) for r in similarity_join.linked_classes(docs).collect()}
     assert {tuple(r) for r in similarity_join.linked_classes(docs, chunk_shingles=50).collect()} == whole
