@@ -11,7 +11,7 @@ settles most of a repetitive corpus. Only where phrases differ around the same
 trigger, at the ends of repeated passages, are their suffixes put in order:
 equal 50-byte strings then lie side by side, and the parse tells which
 document has them first. Phrases whose trigger occurs in one document only
-never leave their part.
+never leave their part. Whole copies of an earlier text are settled before.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tarmac.llm import exchange
 from tarmac.llm.arrays import RangeHash, mix, text_chunks
 from tarmac.llm.rowstore import RowStore
-from tarmac.llm.tables import buckets, documents, utf8
+from tarmac.llm.tables import buckets, documents, saved, utf8
 
 LENGTH = 50
 TRIGGER_BYTES = 20
@@ -34,6 +34,8 @@ TRIGGER_BYTES = 20
 _STRINGS = LENGTH - TRIGGER_BYTES + 1
 _LONGEST = LENGTH + _STRINGS - 1
 _TRIGGER_BITS = 48
+#: Text of a part, and phrases sent to one owner of triggers: a task holds several times as much in memory.
+PART_BYTES, OWNED_BYTES = 16 << 20, 64 << 20
 #: Phrases whose suffixes are sorted together (more only if they share one trigger).
 _SORTED_PHRASES = 8_000
 _NO_ID = np.iinfo(np.int64).max
@@ -252,6 +254,15 @@ def _without(rows: pa.Table, found: pa.Table) -> pa.Table:
     return out.append_column("kept", pa.array(kept, pa.binary()))
 
 
+def _later_copies(rows: DataFrame) -> DataFrame:
+    """Address, ``doc_id`` and ``n_bytes`` of texts that a document with a smaller id has as a whole: all of them goes."""
+    size = F.octet_length("text").cast("long")
+    keyed = rows.where(size >= LENGTH).select("part", "row", "doc_id", size.alias("n_bytes"), F.unhex(F.sha2("text", 256)).alias("digest"))
+    number = F.coalesce("doc_id", F.lit(_NO_ID))
+    first = keyed.groupBy("digest").agg(F.min(number).alias("first"), F.max(number).alias("last")).where("first < last").select("digest", "first")
+    return keyed.join(first, "digest").where(number > F.col("first")).select("part", "row", "doc_id", "n_bytes")
+
+
 def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs of removed bytes) and the ``kept`` bytes.
 
@@ -260,14 +271,20 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     that repeat an id take nothing from each other. A null text is empty.
     """
     spark = docs.sparkSession
-    rows = RowStore(docs.select(F.col(doc_id).cast("long").alias("doc_id"), utf8(F.col(text)).alias("text"))).rows
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    dealt = buckets(spark, 4)
+    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), utf8(F.col(text)).alias("text"))
+    read = texts.groupBy(F.spark_partition_id()).agg(F.sum(F.octet_length("text")).alias("size"))
+    size, largest = (n or 0 for n in read.agg(F.sum("size"), F.max("size")).first())
+    store = RowStore(texts, max(1, -(-largest // PART_BYTES)))
+    copies = saved(_later_copies(store.rows), "copies")
+    rows = store.without(copies)
+    # where all texts are repeated, every phrase is sent
+    dealt = max(buckets(spark, 4), size // _STRINGS * 2 * _LONGEST // OWNED_BYTES)
     parts = rows.select("part", "doc_id", "text").groupBy("part")
     answers = exchange.answers(parts.applyInArrow(_send(exchange.owners(2 * size // _STRINGS)), exchange.MESSAGE))
     phrases = parts.cogroup(answers.groupBy("part")).applyInArrow(_dictionary(dealt), _PHRASES)
     found = phrases.groupBy("deal").applyInArrow(_own, _FOUND)
-    return parts.cogroup(found.groupBy("part")).applyInArrow(_without, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    left = parts.cogroup(found.groupBy("part")).applyInArrow(_without, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return left.unionByName(copies.select("doc_id", "n_bytes", F.col("n_bytes").alias("n_removed"), F.lit(1).cast("long").alias("n_spans"), F.lit(b"").alias("kept")))
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

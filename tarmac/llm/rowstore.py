@@ -2,7 +2,8 @@
 
 The rows of a table are written once to the shared working folder. Every row
 has an address: the task that wrote it (``part``) and its place there
-(``row``). The files are bucketed by ``part``, so a join on it leaves the
+(``row``). With ``pieces`` the rows of a task are dealt to so many parts, which
+keeps parts small. The files are bucketed by ``part``, so a join on it leaves the
 stored rows in place and moves only the other side: one bitmap per part.
 """
 
@@ -32,12 +33,11 @@ def _bitmap(rows: pa.Table) -> pa.Table:
 class RowStore:
     """``rows`` has the stored columns with ``part`` and ``row``."""
 
-    def __init__(self, df: DataFrame):
+    def __init__(self, df: DataFrame, pieces: int = 1):
         spark = df.sparkSession
         name = f"rows_{uuid.uuid4().hex}"
-        placed = df.withColumns(
-            {"part": F.spark_partition_id(), "row": F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))}
-        )
+        row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
+        placed = df.withColumns({"part": (F.spark_partition_id() * pieces + row % pieces).cast("int"), "row": row})
         writer = placed.write.format("parquet").option("compression", "zstd").option("path", working_path(spark, "rows"))
         writer.bucketBy(buckets(spark), "part").saveAsTable(name)
         self.rows = spark.table(name)

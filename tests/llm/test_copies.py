@@ -95,6 +95,16 @@ def test_repeated_passages(docs, texts, nothing):
     assert repeated_text.without_repeats(nothing).count() == 0
 
 
+def test_small_parts_and_whole_copies_change_nothing(spark, docs, monkeypatch):
+    twice = docs.unionByName(docs.withColumn("doc_id", docs.doc_id + 10_000)).unionByName(docs.limit(20))
+    usual = sorted(map(tuple, repeated_text.without_repeats(twice).collect()))
+    monkeypatch.setattr(repeated_text, "PART_BYTES", 2_000)
+    monkeypatch.setattr(repeated_text, "OWNED_BYTES", 4_000)
+    assert sorted(map(tuple, repeated_text.without_repeats(twice).collect())) == usual
+    later = [r for r in usual if r[0] >= 10_000]
+    assert later and all(r[2:] == ((r[1], 1, b"") if r[1] >= repeated_text.LENGTH else (0, 0, r[4])) for r in later)
+
+
 def _without_earlier_runs(texts):
     """A plain search: for every line the runs of two lines and more that start there, looked up among all earlier ones.
 
