@@ -5,6 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from tarmac.operators import ids
 from tarmac.operators.ids import dense_ids
 from tarmac.sources import csv_io
 
@@ -35,3 +36,11 @@ def test_dense_ids_on_a_hot_value(spark):
     numbered = dense_ids(df, ["k", "v"], "n", start=1, num_partitions=6).collect()
     ordered = sorted(numbered, key=lambda r: (r.k, r.v))
     assert [r.n for r in ordered] == list(range(1, len(ordered) + 1))
+
+
+def test_more_rows_are_numbered_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ids, "PARTITION_ROWS", 50)
+    numbered = dense_ids(spark.range(5000).withColumn("k", F.pmod(F.xxhash64("id"), F.lit(7))), ["k", "id"], "n")
+    assert len(numbered.inputFiles()) > 50
+    rows = numbered.orderBy("k", "id").collect()
+    assert [r.n for r in rows] == list(range(5000))
