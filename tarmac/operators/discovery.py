@@ -3,11 +3,17 @@
 **Minimal dependencies and keys.** Two rows that agree on some columns and
 differ in another show that the columns do not determine it. From all such
 counterexamples known so far follow the smallest column sets that they leave
-possible. All of these are tested on the whole table in one pass; each set that
-fails is a new counterexample, and the search goes on with the sets it leaves.
-What passes is minimal, because every smaller set has a counterexample. A few
-thousand rows give the first counterexamples, so that few passes are needed. A
-key is a set that determines the whole row.
+possible. All of these are tested together; each set that fails is a new
+counterexample, and the search goes on with the sets it leaves. What passes is
+minimal, because every smaller set has a counterexample. A key is a set that
+determines the whole row.
+
+Rows that agree on a set agree on each of its columns. So the rows are dealt out
+by a few columns with many values, and every task tests all the sets that hold
+its column: a row is sent once for a column, not once for a set. Sets without
+such a column are grouped one by one. A few thousand rows give the first
+counterexamples and a part of the groups gives most others, so that few passes
+read the whole table.
 
 **Links.** Every value is grouped once with the columns it occurs in. A column
 refers to another one if all its values occur there.
@@ -18,21 +24,30 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable
 from functools import reduce
+from itertools import combinations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Rows that are searched for counterexamples before the first pass.
 FIRST_ROWS = 20_000
-_TESTS = "array<struct<test:int,own:array<int>,target:int>>"
+#: Rows that agree on a column by which rows are dealt out, at most; a task holds them together.
+GROUP_ROWS = 1_000_000
+#: Rows for one task, on average.
+TASK_ROWS = 250_000
+#: A column must serve so many sets that dealing out whole rows by it sends less than grouping each set.
+LEAST_SETS = 4
+_TESTS = "array<struct<test:int,own:array<int>,targets:array<int>>>"
+
+#: Sets of columns, as bits, with the numbers of the columns that each may determine.
+Tests = dict[int, list[int]]
 
 
 def _codes(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Two 64-bit hashes for each column and, last, the whole row: equal for equal values, with NULL as a value of its own."""
-    values = [[F.col(f"`{c}`").isNull(), F.col(f"`{c}`")] for c in columns]
-    values.append([x for own in values for x in own])
-    return df.select(*[F.array(*[F.xxhash64(F.lit(seed), *own) for own in values]).alias(f"h{seed}") for seed in (0, 1)])
+    """A 64-bit hash for each column: equal for equal values, with NULL as a value of its own."""
+    return df.select(*[F.xxhash64(F.col(f"`{c}`").isNull(), F.col(f"`{c}`")).alias(f"c{k}") for k, c in enumerate(columns)])
 
 
 def _agreement(same: np.ndarray) -> int:
@@ -75,50 +90,148 @@ def _bits(own: int) -> list[int]:
     return [k for k in range(own.bit_length()) if own >> k & 1]
 
 
-def _counterexamples(codes: DataFrame, tests: list[tuple[int, int]]) -> dict[int, int]:
-    """For the number of every test (columns as bits, determined column) that fails: on which columns two rows agree that show it."""
+def _failing(tests: Tests, dealt_by: int):
+    """A task's work: on which columns two of its rows agree that show that a test fails."""
+
+    def split(rows: np.ndarray, group: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of each group by their code, without those that are alone with it."""
+        own = group * len(codes) + codes[rows]
+        order = np.argsort(own)
+        own = own[order]
+        new = np.concatenate([[True], own[1:] != own[:-1]])
+        kept = ~(new & np.append(new[1:], True))
+        return rows[order][kept], np.cumsum(new)[kept]
+
+    def work(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches) if (batches := list(batches)) else None
+        if not table:
+            return
+        distinct = [np.unique(c.to_numpy(), return_inverse=True) for c in table.columns]
+        codes = np.stack([own.astype(np.int32) for _, own in distinct])
+        # columns with many values first, which leave few rows for the next ones
+        turn = sorted(range(len(codes)), key=lambda k: (not dealt_by >> k & 1, -len(distinct[k][0])))
+        places = sorted(([n for n, k in enumerate(turn) if own >> k & 1], own) for own in tests)
+        found: set[bytes] = set()
+        path: list[int] = []
+        left = [(np.arange(table.num_rows), np.zeros(table.num_rows, np.int64))]
+        for place, own in places:
+            shared = next((n for n, (a, b) in enumerate(zip(path, place)) if a != b), min(len(path), len(place)))
+            del left[shared + 1 :]
+            for n in place[shared:]:
+                left.append(split(*left[-1], codes[turn[n]]))
+            path = place
+            rows, group = left[-1]
+            together = np.flatnonzero(group[1:] == group[:-1])
+            x, y = rows[together], rows[together + 1]
+            for target in tests[own]:
+                differ = codes[target, x] != codes[target, y] if target < len(codes) else (codes[:, x] != codes[:, y]).any(axis=0)
+                if differ.any():
+                    same = np.packbits(codes[:, x[differ]] == codes[:, y[differ]], axis=0, bitorder="little")
+                    found |= {bytes(c) for c in np.unique(same, axis=1).T}
+        yield pa.RecordBatch.from_pydict({"same": pa.array(sorted(found), pa.binary())})
+
+    return work
+
+
+def _dealt_out(codes: DataFrame, tests: Tests, dealt_by: int, rows: int, part: int) -> DataFrame:
+    """Agreements that show failing tests, all of which hold the columns ``dealt_by``."""
+    key = [F.col(f"c{k}") for k in _bits(dealt_by)]
+    tasks = max(codes.sparkSession.sparkContext.defaultParallelism, rows // part // TASK_ROWS)
+    some = codes.where(F.pmod(F.xxhash64(F.lit(part), *key), F.lit(part)) == 0) if part > 1 else codes
+    return some.repartition(tasks, *key).mapInArrow(_failing(tests, dealt_by), "same binary")
+
+
+def _grouped(codes: DataFrame, tests: Tests, part: int) -> set[int]:
+    """On which columns two rows agree that show a failing test, for every set that has one."""
+    sets = list(tests)
+    every = range(len(codes.columns))
+    hashed = codes.select(F.array(*codes.columns).alias("row"))
 
     def tested(numbers: Iterable[int], *keep: str) -> DataFrame:
-        wanted = F.from_json(F.lit(json.dumps([{"test": n, "own": _bits(tests[n][0]), "target": tests[n][1]} for n in numbers])), _TESTS)
-        key = lambda hashes, t: F.xxhash64(F.transform(t["own"], lambda k: F.get(hashes, k)))
-        row = lambda t: F.struct(t["test"].alias("test"), key("h0", t).alias("a"), key("h1", t).alias("b"), F.get("h0", t["target"]).alias("value"))
-        return codes.select(*keep, F.inline(F.transform(wanted, row)))
+        targets = lambda own: list(every) if len(every) in tests[own] else tests[own]
+        wanted = F.from_json(F.lit(json.dumps([{"test": n, "own": _bits(sets[n]), "targets": targets(sets[n])} for n in numbers])), _TESTS)
+        code = lambda seed, places: F.xxhash64(F.lit(seed), F.transform(places, lambda k: F.get("row", k)))
+        row = lambda t: F.struct(t["test"].alias("test"), code(0, t["own"]).alias("a"), code(1, t["own"]).alias("b"), code(0, t["targets"]).alias("value"))
+        return hashed.select(*keep, F.inline(F.transform(wanted, row))).where(F.pmod("a", F.lit(part)) == 0)
 
-    groups = tested(range(len(tests))).groupBy("test", "a", "b").agg((F.min("value") != F.max("value")).alias("differ"))
+    groups = tested(range(len(sets))).groupBy("test", "a", "b").agg((F.min("value") != F.max("value")).alias("differ"))
     failed = groups.where("differ").groupBy("test").agg(F.min(F.struct("a", "b")).alias("key")).collect()
     if not failed:
-        return {}
-    # one failing group for each test: two of its rows that differ
+        return set()
+    # one failing group for each set: two of its rows that differ
     keys = codes.sparkSession.createDataFrame([(r.test, r.key.a, r.key.b) for r in failed], "test int, a long, b long")
-    pairs = tested([r.test for r in failed], "h0").join(F.broadcast(keys), ["test", "a", "b"]).groupBy("test")
-    found = pairs.agg(F.min_by("h0", "value").alias("x"), F.max_by("h0", "value").alias("y"))
-    return {r.test: _agreement(np.array(r.x[:-1]) == np.array(r.y[:-1])) for r in found.collect()}
+    pairs = tested([r.test for r in failed], "row").join(F.broadcast(keys), ["test", "a", "b"]).groupBy("test")
+    found = pairs.agg(F.min_by("row", "value").alias("x"), F.max_by("row", "value").alias("y"))
+    return {_agreement(np.array(r.x) == np.array(r.y)) for r in found.collect()}
+
+
+def _dealing_columns(tests: Tests, sample: np.ndarray, rows: int) -> dict[int, Tests]:
+    """The tests by one or two columns that they share and by which rows can be dealt out; the rest under 0."""
+
+    def fits(own: int) -> bool:
+        counts = np.unique(sample[:, _bits(own)], axis=0, return_counts=True)[1]
+        return counts.max(initial=0) * rows <= GROUP_ROWS * len(sample)
+
+    columns = [1 << k for k in range(sample.shape[1])]
+    single = [c for c in columns if fits(c)]
+    usable = single + [a | b for a, b in combinations([c for c in columns if c not in single], 2) if fits(a | b)]
+    left, dealt = dict(tests), {}
+    while left and usable:
+        best = max(usable, key=lambda c: sum(own & c == c for own in left))
+        served = {own: left[own] for own in left if own & best == best}
+        if len(served) < LEAST_SETS:
+            break
+        dealt[best] = served
+        left = {own: targets for own, targets in left.items() if own not in served}
+    return dealt | ({0: left} if left else {})
+
+
+def _counterexamples(codes: DataFrame, tests: Tests, sample: np.ndarray, rows: int, part: int) -> tuple[set[int], set[int]]:
+    """On which columns two rows agree that show failing tests, in one of ``part`` parts of the groups. Empty if none fails.
+
+    Also the sets that may fail for more columns than is shown.
+    """
+    dealt = _dealing_columns(tests, sample, rows)
+    grouped = dealt.pop(0, {})
+    found = _grouped(codes, grouped, part) if grouped else set()
+    unsure = {own for own in grouped if any(own & same == own for same in found)}
+    if dealt:
+        shown = reduce(DataFrame.union, [_dealt_out(codes, own, by, rows, part) for by, own in dealt.items()])
+        found |= {int.from_bytes(r.same, "little") for r in shown.distinct().collect()}
+    return found, unsure
 
 
 def _minimal_sets(df: DataFrame, columns: list[str], whole_rows: bool) -> dict[int, list[list[str]]]:
     """For each column's number, or for the whole row's, the minimal sets of other columns that determine it."""
-    codes = _codes(df, columns).distinct().checkpoint()
-    first = [r.h0[:-1] for r in codes.select("h0").limit(FIRST_ROWS).collect()]
+    codes = _codes(df, columns)
+    matrix = lambda some: np.array(some.collect(), np.int64).reshape(-1, len(columns))
+    rows = df.count()
+    sample = matrix(codes.sample(min(1.0, FIRST_ROWS / max(rows, 1)), seed=0))
     everything = (1 << len(columns)) - 1
-    seen = (_agreements(np.array(first, np.int64)) if len(first) > 1 else set()) - {everything}
+    seen = _agreements(matrix(codes.limit(FIRST_ROWS))) - {everything}
     targets = [len(columns)] if whole_rows else range(len(columns))
-    proven: set[tuple[int, int]] = set()
-    while True:
-        # two rows that agree on these columns differ in all others
-        found = {t: smallest_left({own for own in seen if not own >> t & 1}, everything & ~(1 << t)) for t in targets}
-        tests = [(own, t) for t, sets in found.items() for own in sorted(sets) if (own, t) not in proven]
-        shown = _counterexamples(codes, tests) if tests else {}
-        if not shown:
-            return {t: [[columns[k] for k in _bits(own)] for own in sets] for t, sets in found.items()}
-        proven |= {test for number, test in enumerate(tests) if number not in shown}
-        seen |= set(shown.values())
+    for part in sorted({max(1, rows // GROUP_ROWS), 1}, reverse=True):
+        proven: set[tuple[int, int]] = set()
+        while True:
+            # two rows that agree on these columns differ in all others
+            found = {t: smallest_left({own for own in seen if not own >> t & 1}, everything & ~(1 << t)) for t in targets}
+            tests: Tests = {}
+            for own, t in sorted({(own, t) for t, sets in found.items() for own in sets} - proven):
+                tests.setdefault(own, []).append(t)
+            shown, unsure = _counterexamples(codes, tests, sample, rows, part) if tests else (set(), set())
+            if not shown:
+                break
+            seen |= shown  # which leaves out the tests that failed
+            proven |= {(own, t) for own, some in tests.items() if own not in unsure for t in some}
+    return {t: [[columns[k] for k in _bits(own)] for own in sets] for t, sets in found.items()}
 
 
 def minimal_dependencies(df: DataFrame) -> DataFrame:
     """Every minimal set ``lhs`` of columns that determines another column ``rhs``.
 
-    NULL is a value equal to itself; repeated rows change nothing. A column with one value has the empty lhs. Values
-    are compared by 128-bit hashes. The number of sets can grow quickly with the number of columns.
+    NULL is a value equal to itself; repeated rows change nothing. A column with one value has the empty lhs. Each
+    column's values are compared by 64-bit hashes, which are unique for numbers and times. The number of sets can grow
+    quickly with the number of columns. ``df`` is read once in each pass.
     """
     columns = sorted(df.columns)
     found = [(lhs, columns[rhs]) for rhs, sets in _minimal_sets(df, columns, False).items() for lhs in sets]

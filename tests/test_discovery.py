@@ -3,6 +3,7 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from tarmac.operators import discovery, repair
@@ -72,3 +73,11 @@ def test_few_rows_are_set_aside(spark, seed):
     assert gone <= {k for pair in conflicts for k in pair}
     least = next(n for n in range(17) if any(all(a in own or b in own for a, b in conflicts) for own in map(set, combinations(range(16), n))))
     assert len(gone) <= 2 * least
+
+
+def test_rows_are_sent_once_for_many_sets():
+    """Sets that share a column with many values are tested together; only the others are grouped one by one."""
+    rows = 1000
+    sample = np.array([[k, k % 7, k % 5, k % 3, 0, 0] for k in range(rows)])
+    sets = {1 | own: [5] for own in range(0, 32, 2)}
+    assert discovery._dealing_columns(sets | {16: [5]}, sample, rows * 10_000) == {1: sets, 0: {16: [5]}}
