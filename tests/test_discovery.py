@@ -81,3 +81,15 @@ def test_rows_are_sent_once_for_many_sets():
     sample = np.array([[k, k % 7, k % 5, k % 3, 0, 0] for k in range(rows)])
     sets = {1 | own: [5] for own in range(0, 32, 2)}
     assert discovery._dealing_columns(sets | {16: [5]}, sample, rows * 10_000) == {1: sets, 0: {16: [5]}}
+
+
+def test_parts_and_frequent_values(spark, monkeypatch):
+    """Nothing changes when only a part of the groups is tested first and frequent values rule columns out."""
+    rows = made_up_rows(5, 200)
+    df = spark.createDataFrame(rows, "b string, a int, row int, test string, value int, c0 int")
+    search = lambda: [sorted(map(tuple, own(df).collect())) for own in (discovery.minimal_keys, discovery.minimal_dependencies)]
+    whole = search()
+    monkeypatch.setattr(discovery, "GROUP_ROWS", 60)
+    monkeypatch.setattr(discovery, "LEAST_SETS", 1)
+    monkeypatch.setattr(discovery, "FIRST_ROWS", 20)
+    assert search() == whole
