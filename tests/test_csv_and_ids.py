@@ -44,3 +44,9 @@ def test_more_rows_are_numbered_by_more_tasks(spark, monkeypatch):
     assert len(numbered.inputFiles()) > 50
     rows = numbered.orderBy("k", "id").collect()
     assert [r.n for r in rows] == list(range(5000))
+
+
+def test_copies_are_removed_where_rows_are_numbered(spark):
+    rows = spark.range(600).select((F.col("id") % 200).alias("k"), (F.col("id") % 200).cast("string").alias("text"))
+    numbered = dense_ids(rows, ["k"], "n", num_partitions=5, distinct=True).collect()
+    assert sorted((r.n, r.k, r.text) for r in numbered) == [(k, k, str(k)) for k in range(200)]
