@@ -25,10 +25,11 @@ import json
 from collections.abc import Iterable
 from functools import reduce
 from itertools import combinations
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Rows that are searched for counterexamples before the first pass.
@@ -39,6 +40,8 @@ GROUP_ROWS = 1_000_000
 TASK_ROWS = 250_000
 #: A column must serve so many sets that dealing out whole rows by it sends less than grouping each set.
 LEAST_SETS = 4
+#: Columns whose places fit one whole number.
+_WORD = 62
 _TESTS = "array<struct<test:int,own:array<int>,targets:array<int>>>"
 
 #: Sets of columns, as bits, with the numbers of the columns that each may determine.
@@ -251,11 +254,22 @@ def table_links(tables: dict[str, DataFrame]) -> DataFrame:
 
     Columns must have the same type. ``coverage`` is the share of the second table's rows that are referred to.
     """
-    column = lambda table, c, kind: F.struct(F.lit(table).alias("table"), F.lit(c).alias("name"), F.lit(kind).alias("kind"), F.col(f"`{c}`").cast("string").alias("value"))
+    places = [(name, c, kind) for name, df in tables.items() for c, kind in df.dtypes]
+    kinds = sorted({kind for _, _, kind in places})
+    words = [f"in{k}" for k in range(0, len(places), _WORD)]
+    # a column's place in sets of columns, which are kept as bits of whole numbers
+    bits = {place[:2]: [F.lit(1 << n - k if 0 <= n - k < _WORD else 0).cast("long") for k in range(0, len(places), _WORD)] for n, place in enumerate(places)}
+
+    def column(table: str, c: str, kind: str) -> Column:
+        own = [bit.alias(word) for bit, word in zip(bits[table, c], words)]
+        return F.struct(F.lit(kinds.index(kind)).alias("kind"), F.col(f"`{c}`").cast("string").alias("value"), *own)
+
     parts = [df.select(F.inline(F.array(*[column(name, c, kind) for c, kind in df.dtypes]))) for name, df in tables.items()]
-    values = reduce(DataFrame.unionByName, parts).where("value is not null").distinct()
-    places = values.groupBy("kind", "value").agg(F.sort_array(F.collect_set(F.struct("table", "name"))).alias("places"))
-    together = places.groupBy("places").count().checkpoint()  # one row for each set of columns that share values
+    values = reduce(DataFrame.unionByName, parts).where("value is not null")
+    sets = values.groupBy("kind", "value").agg(*[F.bit_or(word).alias(word) for word in words]).groupBy(*words).count()
+    held = lambda place: reduce(or_, [F.col(word).bitwiseAND(bit) != 0 for word, bit in zip(words, bits[place])])
+    own = F.array(*[F.when(held((table, c)), F.struct(F.lit(table).alias("table"), F.lit(c).alias("name"))) for table, c, _ in places])
+    together = sets.select("count", F.array_compact(own).alias("places")).checkpoint()  # one row for each set of columns that share values
     pairs = together.select("count", "places", F.explode("places").alias("own")).select("count", "own", F.explode("places").alias("key"))
     shared = pairs.groupBy("own", "key").agg(F.sum("count").alias("n"))
     sizes = shared.where("own = key").select("own", F.col("n").alias("n_values"))

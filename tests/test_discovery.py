@@ -59,6 +59,13 @@ def test_links_between_tables(spark):
     assert found == {("people", "team", "teams", "team", 1, 1 / 3), ("people", "name", "teams", "title", 2, 2 / 3)}
 
 
+def test_links_between_tables_of_many_columns(spark):
+    wide = spark.createDataFrame([tuple(range(k, k + 70)) for k in (0, 100)], ", ".join(f"c{k} int" for k in range(70)))
+    keys = spark.createDataFrame([(0,), (100,), (69,), (169,)], "id int")
+    found = {tuple(r) for r in discovery.table_links({"wide": wide, "keys": keys}).collect()}
+    assert found == {("wide", "c0", "keys", "id", 2, 0.5), ("wide", "c69", "keys", "id", 2, 0.5)}
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_few_rows_are_set_aside(spark, seed):
     """Every conflict is gone, free rows stay, and at most twice the least number of rows go."""
