@@ -19,7 +19,9 @@ Exactly once, end to end:
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import datetime as dt
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +50,8 @@ BOOKING_FILE_SCHEMA = StructType(
 )
 
 BATCH_COLUMN = "batch"
+#: Rows of one day that a task writes, on average.
+TASK_ROWS = 500_000
 #: Delivery keys seen so far, by the day their file arrived.
 SEEN_SCHEMA = StructType(
     [StructField("source_file", StringType()), StructField("row_no", LongType()), StructField("arrival_day", DateType())]
@@ -62,26 +66,40 @@ def booking_file_stream(spark: SparkSession, landing_dir: str, files_per_trigger
     return reader.parquet(landing_dir)
 
 
-def first_deliveries(batch: DataFrame, batch_id: int, seen_dir: str) -> DataFrame:
-    """The batch's rows that no earlier batch delivered, each once; their keys are recorded in ``seen_dir``."""
-    spark = batch.sparkSession
-    rows = batch.distinct().withColumn("arrival_day", F.to_date("file_time")).persist()
-    try:
-        days = [r[0] for r in rows.select("arrival_day").distinct().collect()]
-        earlier = read_batches(spark, seen_dir, SEEN_SCHEMA).where((F.col(BATCH_COLUMN) < batch_id) & F.col("arrival_day").isin(days))
-        new = rows.join(earlier, SEEN_SCHEMA.fieldNames(), "left_anti")
-        path = f"{seen_dir.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
-        new.select(*SEEN_SCHEMA.fieldNames()).write.mode("overwrite").partitionBy("arrival_day").parquet(path)
-        return new.drop("arrival_day")
-    finally:
-        rows.unpersist()
-
-
 def with_reason(rows: DataFrame) -> DataFrame:
     """Raw rows plus ``reason``: why cleaning rejects the row, NULL when it is kept."""
     return rows.withColumn("reason", cleaning.rejection_reason(rows))
 
 
+def rows_by_day(rows: DataFrame, day: str) -> dict[dt.date | None, int]:
+    """How many rows each day has."""
+    return dict(map(tuple, rows.groupBy(day).count().collect()))
+
+
+def dealt_by_day(rows: DataFrame, day: str, most: int, key: Sequence[str] = cleaning.DELIVERY_KEY) -> DataFrame:
+    """Rows dealt out to be written by day: a day with ``most`` rows takes several tasks, others have few files."""
+    return rows.repartition(F.col(day), F.pmod(F.xxhash64(*key), F.lit(most // TASK_ROWS + 1)))
+
+
+@contextmanager
+def first_deliveries(batch: DataFrame, batch_id: int, seen_dir: str) -> Iterator[DataFrame]:
+    """The batch's rows that no earlier batch delivered, each once, with the reason why cleaning rejects them.
+
+    They are kept while the caller works with them. Their keys are recorded in ``seen_dir``.
+    """
+    spark = batch.sparkSession
+    rows = batch.withColumn("arrival_day", F.to_date("file_time"))
+    days = rows_by_day(rows, "arrival_day")
+    earlier = read_batches(spark, seen_dir, SEEN_SCHEMA).where((F.col(BATCH_COLUMN) < batch_id) & F.col("arrival_day").isin(list(days)))
+    new = with_reason(rows.distinct().join(earlier, SEEN_SCHEMA.fieldNames(), "left_anti")).persist()
+    try:
+        keys = dealt_by_day(new.select(*SEEN_SCHEMA.fieldNames()), "arrival_day", max(days.values(), default=0))
+        keys.write.mode("overwrite").partitionBy("arrival_day").parquet(f"{seen_dir.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
+        yield new.drop("arrival_day")
+    finally:
+        new.unpersist()
+
+
 def typed(rows: DataFrame) -> DataFrame:
     """Accepted rows with their fields parsed, in the bookings table's columns."""
     fields = cleaning.typed_fields(rows)
@@ -105,12 +123,9 @@ def _batch_writer(targets: dict[str, Callable[[DataFrame], DataFrame]], seen_dir
     """A foreachBatch function writing each target's rows of new deliveries to ``<path>/batch=<id>``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        checked = with_reason(first_deliveries(batch, batch_id, seen_dir)).persist()
-        try:
+        with first_deliveries(batch, batch_id, seen_dir) as checked:
             for path, derive in targets.items():
                 derive(checked).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
-        finally:
-            checked.unpersist()
 
     return write
 

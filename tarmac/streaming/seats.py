@@ -13,6 +13,8 @@ batch that is repeated after a stop therefore grants the same seats again.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +31,8 @@ RESERVATIONS = f"source_file string, row_no long, {_FLIGHT}, class string, seat_
 ARRIVAL = ["file_time", "source_file", "bookingTime", "row_no"]
 
 
-def _taken(new: DataFrame, tables_dir: str, batch_id: int) -> DataFrame:
-    """Seats that earlier batches granted per cabin, on the flights that ``new`` books."""
-    days = [r[0] for r in new.select(F.to_date("travelDate")).distinct().collect()]
+def _taken(new: DataFrame, days: list[dt.date], tables_dir: str, batch_id: int) -> DataFrame:
+    """Seats that earlier batches granted per cabin, on the flights that ``new`` books on these travel days."""
     earlier = arriving.read_batches(new.sparkSession, f"{tables_dir}/reservations", RESERVATIONS)
     earlier = earlier.where((F.col(arriving.BATCH_COLUMN) < batch_id) & F.col(_DAY).isin(days))
     booked = new.select(*FLIGHT_KEY).distinct()
@@ -53,15 +54,13 @@ def served(new: DataFrame, taken: DataFrame, plan: list[Cabin]) -> DataFrame:
 
 def grant_batch(batch: DataFrame, batch_id: int, plan: list[Cabin], tables_dir: str, seen_dir: str) -> None:
     """Serve one batch of raw booking rows and write its bookings and reservations."""
-    new = arriving.with_reason(arriving.first_deliveries(batch, batch_id, seen_dir)).where("reason is null")
-    new = arriving.typed(new).persist()
     folder = f"{arriving.BATCH_COLUMN}={batch_id}"
-    try:
-        seats = served(new, _taken(new, tables_dir, batch_id), plan)
+    with arriving.first_deliveries(batch, batch_id, seen_dir) as rows:
+        new = arriving.typed(rows.where("reason is null"))
+        days = arriving.rows_by_day(new.select(F.to_date("travelDate").alias(_DAY)), _DAY)
+        seats = served(new, _taken(new, list(days), tables_dir, batch_id), plan)
         seats.write.mode("overwrite").partitionBy(_DAY).parquet(f"{tables_dir}/reservations/{folder}")
         new.select(*DELIVERY_KEY, *FLIGHT_KEY, "npass").write.mode("overwrite").parquet(f"{tables_dir}/bookings/{folder}")
-    finally:
-        new.unpersist()
 
 
 def grant_seats(

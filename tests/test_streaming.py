@@ -73,3 +73,12 @@ def test_late_rows_rule(spark):
     df = spark.createDataFrame(rows, "source_file string, row_no long, file_time timestamp_ntz, travelDate timestamp_ntz")
     got = {r.row_no: r.hours_late for r in streaming.late_rows(df).collect()}
     assert got == {1: 0, 3: 25}
+
+
+def test_a_day_of_deliveries_has_few_files(spark, scratch):
+    good = ("Ann", "Lee", "1 Road", "30", "EWR", "LAX", "2100-02-03", "economy", "9:5:7", "2")  # made up
+    rows = [(f"{day}.xml", n, dt.datetime(2100, 1, day), *good) for day in (1, 2, 3) for n in range(40)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{scratch}/landing")
+    streaming.track_late_bookings(spark, f"{scratch}/landing", f"{scratch}/late", f"{scratch}/ckpt")
+    written = spark.read.parquet(streaming.seen_dir_of(f"{scratch}/ckpt"))
+    assert written.count() == len(rows) and len(written.inputFiles()) == 3
