@@ -59,7 +59,8 @@ def grant_batch(batch: DataFrame, batch_id: int, plan: list[Cabin], tables_dir:
         new = arriving.typed(rows.where("reason is null"))
         days = arriving.rows_by_day(new.select(F.to_date("travelDate").alias(_DAY)), _DAY)
         seats = served(new, _taken(new, list(days), tables_dir, batch_id), plan)
-        seats.write.mode("overwrite").partitionBy(_DAY).parquet(f"{tables_dir}/reservations/{folder}")
+        dealt = arriving.dealt_by_day(seats, _DAY, max(days.values(), default=0))
+        dealt.write.mode("overwrite").partitionBy(_DAY).parquet(f"{tables_dir}/reservations/{folder}")
         new.select(*DELIVERY_KEY, *FLIGHT_KEY, "npass").write.mode("overwrite").parquet(f"{tables_dir}/bookings/{folder}")
 
 
