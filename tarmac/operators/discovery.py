@@ -10,8 +10,9 @@ determines the whole row.
 
 Rows that agree on a set agree on each of its columns. So the rows are dealt out
 by a few columns with many values, and every task tests all the sets that hold
-its column: a row is sent once for a column, not once for a set. Sets without
-such a column are grouped one by one. A few thousand rows give the first
+its column, and the larger ones that take the place of a set that fails: a row is
+sent once for a column, not once for a set. Sets without such a column are grouped
+one by one. A few thousand rows give the first
 counterexamples and a part of the groups gives most others, so that few passes
 read the whole table.
 
@@ -76,9 +77,9 @@ def _without_subsets(sets: Iterable[int]) -> list[int]:
     return kept
 
 
-def smallest_left(refuted: Iterable[int], columns: int) -> set[int]:
-    """The smallest sets of columns (bits of ``columns``) that lie in no refuted set."""
-    left = {0}
+def smallest_left(refuted: Iterable[int], columns: int, start: int = 0) -> set[int]:
+    """The smallest sets of columns (bits of ``columns``) that hold all of ``start`` and lie in no refuted set."""
+    left = {start}
     for bad in _without_subsets(refuted):
         inside = {own for own in left if own & bad == own}
         left -= inside
@@ -93,17 +94,21 @@ def _bits(own: int) -> list[int]:
     return [k for k in range(own.bit_length()) if own >> k & 1]
 
 
-def _failing(tests: Tests, dealt_by: int):
-    """A task's work: on which columns two of its rows agree that show that a test fails."""
+def _failing(tests: Tests, dealt_by: int, seen: Iterable[int] = ()):
+    """A task's work: on which columns two of its rows agree that show that a test fails.
+
+    Where one fails, the task goes on with the larger sets that are left, for it holds all rows that agree on them.
+    """
 
     def split(rows: np.ndarray, group: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rows of each group by their code, without those that are alone with it."""
         own = group * len(codes) + codes[rows]
         order = np.argsort(own)
         own = own[order]
-        new = np.concatenate([[True], own[1:] != own[:-1]])
-        kept = ~(new & np.append(new[1:], True))
-        return rows[order][kept], np.cumsum(new)[kept]
+        new = np.ones(len(own) + 1, bool)  # with the end, as no row may be left
+        new[1:-1] = own[1:] != own[:-1]
+        kept = ~(new[:-1] & new[1:])
+        return rows[order][kept], np.cumsum(new[:-1])[kept]
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         table = pa.Table.from_batches(batches) if (batches := list(batches)) else None
@@ -113,35 +118,47 @@ def _failing(tests: Tests, dealt_by: int):
         codes = np.stack([own.astype(np.int32) for _, own in distinct])
         # columns with many values first, which leave few rows for the next ones
         turn = sorted(range(len(codes)), key=lambda k: (not dealt_by >> k & 1, -len(distinct[k][0])))
-        places = sorted(([n for n, k in enumerate(turn) if own >> k & 1], own) for own in tests)
-        found: set[bytes] = set()
-        path: list[int] = []
-        left = [(np.arange(table.num_rows), np.zeros(table.num_rows, np.int64))]
-        for place, own in places:
-            shared = next((n for n, (a, b) in enumerate(zip(path, place)) if a != b), min(len(path), len(place)))
-            del left[shared + 1 :]
-            for n in place[shared:]:
-                left.append(split(*left[-1], codes[turn[n]]))
-            path = place
-            rows, group = left[-1]
-            together = np.flatnonzero(group[1:] == group[:-1])
-            x, y = rows[together], rows[together + 1]
-            for target in tests[own]:
-                differ = codes[target, x] != codes[target, y] if target < len(codes) else (codes[:, x] != codes[:, y]).any(axis=0)
-                if differ.any():
-                    same = np.packbits(codes[:, x[differ]] == codes[:, y[differ]], axis=0, bitorder="little")
-                    found |= {bytes(c) for c in np.unique(same, axis=1).T}
-        yield pa.RecordBatch.from_pydict({"same": pa.array(sorted(found), pa.binary())})
+        everyone = [(np.arange(table.num_rows), np.zeros(table.num_rows, np.int64))]
+        found: set[int] = set()
+        todo, begun = tests, {(own, t) for own in tests for t in tests[own]}
+        while todo:
+            failed = []
+            path: list[int] = []
+            left = list(everyone)
+            for place, own in sorted(([n for n, k in enumerate(turn) if own >> k & 1], own) for own in todo):
+                shared = next((n for n, (a, b) in enumerate(zip(path, place)) if a != b), min(len(path), len(place)))
+                del left[shared + 1 :]
+                for n in place[shared:]:
+                    left.append(split(*left[-1], codes[turn[n]]))
+                path = place
+                rows, group = left[-1]
+                together = np.flatnonzero(group[1:] == group[:-1])
+                x, y = rows[together], rows[together + 1]
+                for target in todo[own]:
+                    differ = codes[target, x] != codes[target, y] if target < len(codes) else (codes[:, x] != codes[:, y]).any(axis=0)
+                    if differ.any():
+                        same = np.packbits(codes[:, x[differ]] == codes[:, y[differ]], axis=0, bitorder="little")
+                        found |= {int.from_bytes(bytes(c), "little") for c in np.unique(same, axis=1).T}
+                        failed.append((own, target))
+            known, todo = found.union(seen), {}
+            for own, t in failed:
+                refuted = {same for same in known if own & same == own and not same >> t & 1}
+                for larger in smallest_left(refuted, (1 << len(codes)) - 1 & ~(1 << t), own):
+                    if (larger, t) not in begun:
+                        begun.add((larger, t))
+                        todo.setdefault(larger, []).append(t)
+        size = (len(codes) + 7) // 8
+        yield pa.RecordBatch.from_pydict({"same": pa.array([own.to_bytes(size, "little") for own in found], pa.binary())})
 
     return work
 
 
-def _dealt_out(codes: DataFrame, tests: Tests, dealt_by: int, rows: int, part: int) -> DataFrame:
+def _dealt_out(codes: DataFrame, tests: Tests, dealt_by: int, seen: set[int], rows: int, part: int) -> DataFrame:
     """Agreements that show failing tests, all of which hold the columns ``dealt_by``."""
     key = [F.col(f"c{k}") for k in _bits(dealt_by)]
     tasks = max(codes.sparkSession.sparkContext.defaultParallelism, rows // part // TASK_ROWS)
     some = codes.where(F.pmod(F.xxhash64(F.lit(part), *key), F.lit(part)) == 0) if part > 1 else codes
-    return some.repartition(tasks, *key).mapInArrow(_failing(tests, dealt_by), "same binary")
+    return some.repartition(tasks, *key).mapInArrow(_failing(tests, dealt_by, seen), "same binary")
 
 
 def _grouped(codes: DataFrame, tests: Tests, part: int) -> set[int]:
@@ -189,21 +206,30 @@ def _dealing_columns(tests: Tests, sample: np.ndarray, rows: int) -> dict[int, T
     return dealt | ({0: left} if left else {})
 
 
-def _counterexamples(codes: DataFrame, tests: Tests, sample: np.ndarray, rows: int, part: int) -> tuple[set[int], set[int]]:
+def _counterexamples(codes: DataFrame, tests: Tests, seen: set[int], sample: np.ndarray, rows: int, part: int) -> tuple[set[int], set[int]]:
     """On which columns two rows agree that show failing tests, in one of ``part`` parts of the groups. Empty if none fails.
 
-    Also the sets that may fail for more columns than is shown.
+    Also the sets that may fail for more columns than is shown. For all others, larger sets need no test either.
     """
     dealt = _dealing_columns(tests, sample, rows)
     grouped = dealt.pop(0, {})
     found = _grouped(codes, grouped, part) if grouped else set()
     unsure = {own for own in grouped if any(own & same == own for same in found)}
     if dealt:
-        shown = reduce(DataFrame.union, [_dealt_out(codes, own, by, rows, part) for by, own in dealt.items()])
+        shown = reduce(DataFrame.union, [_dealt_out(codes, own, by, seen, rows, part) for by, own in dealt.items()])
         found |= {int.from_bytes(r.same, "little") for r in shown.distinct().collect()}
     return found, unsure
 
 
+def _parts(rows: int) -> list[int]:
+    """Into how many parts the groups are split for one search after the other: each reads ten times more, the last one all."""
+    parts, part = [], 10 * rows // GROUP_ROWS
+    while part > 1:
+        parts.append(part)
+        part //= 10
+    return [*parts, 1]
+
+
 def _minimal_sets(df: DataFrame, columns: list[str], whole_rows: bool) -> dict[int, list[list[str]]]:
     """For each column's number, or for the whole row's, the minimal sets of other columns that determine it."""
     codes = _codes(df, columns)
@@ -213,19 +239,21 @@ def _minimal_sets(df: DataFrame, columns: list[str], whole_rows: bool) -> dict[i
     everything = (1 << len(columns)) - 1
     seen = _agreements(matrix(codes.limit(FIRST_ROWS))) - {everything}
     targets = [len(columns)] if whole_rows else range(len(columns))
-    for part in sorted({max(1, rows // GROUP_ROWS), 1}, reverse=True):
-        proven: set[tuple[int, int]] = set()
+    for part in _parts(rows):
+        settled: dict[int, set[int]] = {t: set() for t in targets}
         while True:
             # two rows that agree on these columns differ in all others
             found = {t: smallest_left({own for own in seen if not own >> t & 1}, everything & ~(1 << t)) for t in targets}
             tests: Tests = {}
-            for own, t in sorted({(own, t) for t, sets in found.items() for own in sets} - proven):
-                tests.setdefault(own, []).append(t)
-            shown, unsure = _counterexamples(codes, tests, sample, rows, part) if tests else (set(), set())
+            for own, t in sorted((own, t) for t, sets in found.items() for own in sets):
+                if not any(own & smaller == smaller for smaller in settled[t]):
+                    tests.setdefault(own, []).append(t)
+            shown, unsure = _counterexamples(codes, tests, seen, sample, rows, part) if tests else (set(), set())
             if not shown:
                 break
             seen |= shown  # which leaves out the tests that failed
-            proven |= {(own, t) for own, some in tests.items() if own not in unsure for t in some}
+            for own, t in [(own, t) for own, some in tests.items() if own not in unsure for t in some]:
+                settled[t].add(own)
     return {t: [[columns[k] for k in _bits(own)] for own in sets] for t, sets in found.items()}
 
 

@@ -4,6 +4,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tarmac.operators import discovery, repair
@@ -90,6 +91,19 @@ def test_rows_are_sent_once_for_many_sets():
     assert discovery._dealing_columns(sets | {16: [5]}, sample, rows * 10_000) == {1: sets, 0: {16: [5]}}
 
 
+def test_a_task_may_hold_no_rows_that_agree():
+    """Rows without a partner are left out; a longer set then has none to look at."""
+    rows = pa.RecordBatch.from_pydict({f"c{k}": [1, 2, 3] for k in range(3)})
+    (found,) = discovery._failing({0b011: [2]}, 0b001)([rows])
+    assert found.num_rows == 0
+
+
+def test_a_search_reads_small_parts_first():
+    assert discovery._parts(50_000) == [1]
+    assert discovery._parts(772_680) == [7, 1]
+    assert discovery._parts(46_000_000) == [460, 46, 4, 1]
+
+
 def test_parts_and_frequent_values(spark, monkeypatch):
     """Nothing changes when only a part of the groups is tested first and frequent values rule columns out."""
     rows = made_up_rows(5, 200)
