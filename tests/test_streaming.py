@@ -79,6 +79,10 @@ def test_a_day_of_deliveries_has_few_files(spark, scratch):
     good = ("Ann", "Lee", "1 Road", "30", "EWR", "LAX", "2100-02-03", "economy", "9:5:7", "2")  # made up
     rows = [(f"{day}.xml", n, dt.datetime(2100, 1, day), *good) for day in (1, 2, 3) for n in range(40)]
     spark.createDataFrame(rows, SCHEMA).write.parquet(f"{scratch}/landing")
-    streaming.track_late_bookings(spark, f"{scratch}/landing", f"{scratch}/late", f"{scratch}/ckpt")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as with many rows: all tasks have some
+    try:
+        streaming.track_late_bookings(spark, f"{scratch}/landing", f"{scratch}/late", f"{scratch}/ckpt")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     written = spark.read.parquet(streaming.seen_dir_of(f"{scratch}/ckpt"))
     assert written.count() == len(rows) and len(written.inputFiles()) == 3
