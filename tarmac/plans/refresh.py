@@ -16,7 +16,9 @@ from tarmac.functions import label_number, prefixed_label
 from tarmac.operators import allocation, cleaning
 from tarmac.operators.ids import dense_ids
 from tarmac.operators.joins import join_dimension
+from tarmac.operators.running import size_before
 from tarmac.session import prepare
+from tarmac.sources.catalog import kept
 from tarmac.sources.datasets import BOOKING_REQUESTS, CABINS, read_table
 from tarmac.sources.saved_tables import SavedTables
 
@@ -39,10 +41,32 @@ CHANGES = (
 FIRST_UPDATE = "2100-01-01 00:00:00"
 
 
-def _seats(rows: DataFrame, order: str, name: str) -> DataFrame:
-    """PassengerID and its seats (class, seat_num) in order; a booking has at most one flight's seats."""
+_SEATS = "array<struct<class:string,seat_num:string>>"
+
+
+def _by_flight(rows: DataFrame, order: str, name: str) -> DataFrame:
+    """One row per flight: its travelDate and a map from PassengerID to the booking's seats in order."""
     placed = F.sort_array(F.collect_list(F.struct(order, "class", "seat_num")))
-    return rows.groupBy("PassengerID").agg(F.transform(placed, lambda s: F.struct(s["class"], s["seat_num"])).alias(name))
+    bookings = rows.groupBy("Flight_ID", "PassengerID").agg(F.transform(placed, lambda s: F.struct(s["class"], s["seat_num"])).alias("seats"), F.max("travelDate").alias("day"))
+    return bookings.groupBy("Flight_ID").agg(F.map_from_entries(F.collect_list(F.struct("PassengerID", "seats"))).alias(name), F.max("day").alias(f"{name}_date"))
+
+
+def _changed(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row per flight with the bookings whose seats differ, by PassengerID, each with its seats before and after.
+
+    A flight's seats are few, and the allocation leaves them in one task. So
+    only the seats from before are moved to compare them.
+    """
+    none = F.array().cast(_SEATS)
+    no_bookings = F.map_from_entries(F.array().cast(f"array<struct<PassengerID:bigint,seats:{_SEATS}>>"))
+    flights = after.join(before, "Flight_ID", "full").select(
+        "Flight_ID", F.coalesce("after_date", "before_date").alias("travelDate"), *[F.coalesce(c, no_bookings).alias(c) for c in ("before", "after")]
+    )
+    seats_of = lambda side, booking: F.coalesce(F.try_element_at(F.col(side), booking), none).alias(side)
+    bookings = F.transform(
+        F.sort_array(F.array_union(F.map_keys("before"), F.map_keys("after"))), lambda p: F.struct(p.alias("PassengerID"), seats_of("before", p), seats_of("after", p))
+    )
+    return flights.select("Flight_ID", "travelDate", F.filter(bookings, lambda b: b["before"] != b["after"]).alias("bookings")).where(F.size("bookings") > 0)
 
 
 def _served(bookings: DataFrame, plan: list[allocation.Cabin]) -> DataFrame:
@@ -60,47 +84,55 @@ def deliver(tables: SavedTables, delivery: DataFrame, cabins: DataFrame) -> Data
     """
     spark = tables.spark
     plan = allocation.cabin_plan(cabins)
-    valid = cleaning.valid_bookings(delivery.select(*cleaning.DELIVERY_KEY, *cleaning.BOOKING_FIELDS)).checkpoint()
+    valid = cleaning.keep_valid(cleaning.parse_bookings(delivery, cleaning.DELIVERY_KEY))
     days = [r[0] for r in valid.select(F.to_date("travelDate").cast("string")).distinct().collect()]
     known = tables.read("passenger", PASSENGER, days)
-    new = valid.join(known.select(*cleaning.DELIVERY_KEY), cleaning.DELIVERY_KEY, "left_anti").checkpoint()
-    if new.isEmpty():
-        return spark.createDataFrame([], CHANGES)
+    new = valid
+    if not known.isEmpty():
+        delivered = delivery.select(*cleaning.DELIVERY_KEY)
+        repeated = kept(known.select(*cleaning.DELIVERY_KEY).join(delivered, cleaning.DELIVERY_KEY, "left_semi"))
+        new = valid.join(repeated, cleaning.DELIVERY_KEY, "left_anti")
     given = tables.read("ids_given", GIVEN).first() or (0, 0, 0)
+    numbered = dense_ids(new, cleaning.BOOKING_ORDER, "PassengerID", start=given[0], distinct=True)
+    n_new = numbered.count()
+    if not n_new:
+        return spark.createDataFrame([], CHANGES)
 
     flights = tables.read("flights", FLIGHTS, days).withColumnRenamed("destination", "dest")
-    booked = new.groupBy(*cleaning.FLIGHT_KEY).agg(F.min(F.struct(*cleaning.BOOKING_ORDER)).alias("first"))
+    booked = kept(numbered.groupBy(*cleaning.FLIGHT_KEY).agg(F.min("PassengerID").alias("first")))
     unknown = booked.join(flights, cleaning.FLIGHT_KEY, "left_anti")
-    numbered = dense_ids(unknown, [F.col(f"first.{c}") for c in cleaning.BOOKING_ORDER], "number", start=given[1] + 1)
-    opened = numbered.select(prefixed_label("F", "number").alias("Flight_ID"), *cleaning.FLIGHT_KEY)
-    flights = flights.unionByName(opened).checkpoint()
-    touched = flights.join(booked, cleaning.FLIGHT_KEY, "left_semi").select("Flight_ID")
-
-    added = cleaning.attach_flight_ids(dense_ids(new, cleaning.BOOKING_ORDER, "PassengerID", start=given[0]), flights)
-    passengers = known.withColumn("known", F.lit(True)).unionByName(added.withColumn("known", F.lit(False)))
-    bookings = join_dimension(passengers, touched, "Flight_ID", "left_semi").checkpoint()
+    opened = dense_ids(unknown, ["first"], "number", start=given[1] + 1).select(prefixed_label("F", "number").alias("Flight_ID"), *cleaning.FLIGHT_KEY)
+    flights = kept(flights.unionByName(opened))
+    touched = kept(flights.join(booked, cleaning.FLIGHT_KEY, "left_semi").select("Flight_ID"))
+
+    added = cleaning.attach_flight_ids(numbered, flights)
+    passengers = known.unionByName(added)
+    bookings = join_dimension(passengers, touched, "Flight_ID", "left_semi")
     reservations = tables.read("reservations", RESERVATIONS, days)
-    before = _seats(join_dimension(reservations, touched, "Flight_ID", "left_semi"), "res_ID", "before")
-    after = _seats(_served(bookings, plan), "pos", "after")
-    none = F.array().cast("array<struct<class:string,seat_num:string>>")
-    compared = bookings.join(before, "PassengerID", "left").join(after, "PassengerID", "left")
-    compared = compared.withColumns({c: F.coalesce(c, none) for c in ("before", "after")})
-    changed = compared.where(F.col("before") != F.col("after")).checkpoint()
-
-    seats = changed.select("PassengerID", "Flight_ID", "travelDate", F.posexplode("after").alias("pos", "seat"))
-    order = [label_number("Flight_ID"), F.col("PassengerID"), F.col("pos")]
-    granted = dense_ids(seats, order, "res_ID", start=given[2]).select("res_ID", "Flight_ID", "PassengerID", "seat.class", "travelDate", "seat.seat_num")
-    kept = reservations.join(changed.select("PassengerID"), "PassengerID", "left_anti")
+    before = _by_flight(join_dimension(reservations, touched, "Flight_ID", "left_semi"), "res_ID", "before")
+    changed = kept(_changed(before, _by_flight(_served(bookings, plan), "pos", "after")))
+
+    seats = changed.select("Flight_ID", "travelDate", F.flatten(F.transform("bookings", lambda b: F.transform(
+        b["after"], lambda s: F.struct(b["PassengerID"].alias("PassengerID"), s["class"].alias("class"), s["seat_num"].alias("seat_num"))
+    ))).alias("seats"))
+    sizes = seats.select("Flight_ID", label_number("Flight_ID").alias("number"), F.size("seats").alias("n"))
+    firsts = kept(size_before(sizes, "number", "n", "first").select("Flight_ID", "first"))
+    placed = join_dimension(seats, firsts, "Flight_ID").select("Flight_ID", "travelDate", "first", F.posexplode("seats").alias("pos", "seat"))
+    granted = placed.select(
+        (F.col("first") + F.col("pos") + given[2]).alias("res_ID"), "Flight_ID", "seat.PassengerID", "seat.class", "travelDate", "seat.seat_num"
+    )
+    moved = kept(changed.select(F.inline("bookings")).where(F.col("PassengerID") < given[0]))
+    stayed = reservations.join(moved, "PassengerID", "left_anti")
 
     day = F.to_date("travelDate")
-    tables.save("passenger", passengers.drop("known"), day, days)
+    tables.save("passenger", passengers, day, days)
     tables.save("flights", flights.withColumnRenamed("dest", "destination"), day, days)
-    tables.save("reservations", kept.unionByName(granted), day, days)
-    total = (given[0] + new.count(), given[1] + opened.count(), given[2] + granted.count())
-    tables.save("ids_given", spark.createDataFrame([total], GIVEN))
+    tables.save("reservations", stayed.unionByName(granted), day, days)
+    n_seats = sizes.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    tables.save("ids_given", spark.createDataFrame([(given[0] + n_new, given[1] + opened.count(), given[2] + n_seats)], GIVEN))
     tables.commit()
     labels = lambda seats: F.transform(seats, lambda s: s["seat_num"])
-    return changed.where("known").select(
+    return known.join(moved, "PassengerID").select(
         "source_file", "row_no", "source", "dest", "travelDate", labels("before").alias("seats_before"), labels("after").alias("seats_after")
     )
 
