@@ -6,18 +6,21 @@ at most twice as many rows go as must go, for every solution has to take one of
 each pair. Within a group that agrees on the left side, rows of different
 values can be paired in any way, so counting suffices: pairs are never formed,
 and a group of any size is split over many tasks. Afterwards rows come back
-that conflict with nothing that stayed.
+that conflict with nothing that stayed. Only rows of groups in conflict are
+moved for this, which are few in most tables.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.operators.joins import join_dimension
 from tarmac.operators.running import total_before
+from tarmac.sources.catalog import kept
 
 Dependency = tuple[Sequence[str], Sequence[str]]
 _BLOCKS = 1024
@@ -33,10 +36,17 @@ def _classes(rows: DataFrame) -> DataFrame:
     return counts.groupBy("__x").agg(F.sum("__n").alias("__rows"), F.count(F.lit(1)).alias("__values"), F.max(F.struct("__n", "__y")).alias("__most"))
 
 
-def _paired(rows: DataFrame, fd: Dependency, key: Sequence[str]) -> DataFrame:
+def _groups_in_conflict(rows: DataFrame, fd: Dependency) -> DataFrame:
+    """The left sides x on which rows agree that differ on the right side."""
+    x, y = _sides(fd)
+    values = rows.select(x.alias("__x"), y.alias("__y")).distinct().groupBy("__x").agg(F.count(F.lit(1)).alias("__values"))
+    return kept(values.where("__values > 1").select("__x"))
+
+
+def _paired(rows: DataFrame, fd: Dependency, groups: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows, by ``key``, that pairing takes away for one dependency."""
     x, y = _sides(fd)
-    own = rows.select(*key, x.alias("__x"), y.alias("__y"))
+    own = join_dimension(rows.select(*key, x.alias("__x"), y.alias("__y")), groups, "__x", "left_semi")
     split = _classes(own).where("__values > 1").select("__x", "__rows", "__most")
     in_conflict = join_dimension(own, split, "__x").withColumns({"__common": F.col("__y") == F.col("__most.__y"), "__block": F.pmod(F.xxhash64(*key), F.lit(_BLOCKS))})
     placed = total_before(in_conflict, F.lit(1), ["__x", "__common"], "__block", ["__block", *key], "__place")
@@ -54,18 +64,22 @@ def set_aside(rows: DataFrame, fds: Sequence[Dependency], key: Sequence[str]) ->
     none that conflicts with no other.
     """
     by_key = lambda df, other: [df[k].eqNullSafe(other[k]) for k in key]
-    left = rows
-    for fd in fds:
-        gone = _paired(left, fd, key).checkpoint()
+    groups = [_groups_in_conflict(rows, fd) for fd in fds]
+    left, taken = rows, []
+    for fd, own in zip(fds, groups):
+        gone = kept(_paired(left, fd, own, key))
         left = left.join(gone, by_key(left, gone), "left_anti")
-    stay = left.select(*key).withColumn("__stays", F.lit(True)).checkpoint()
-    marked = rows.join(stay, by_key(rows, stay), "left").select(*[rows[c] for c in rows.columns], F.coalesce("__stays", F.lit(False)).alias("__stays")).checkpoint()
-    fits = marked.withColumn("__fits", F.lit(True))
-    for fd in fds:
+        taken.append(gone)
+    gone = reduce(DataFrame.unionByName, taken).withColumn("__gone", F.lit(True))
+    marked = rows.join(gone, by_key(rows, gone), "left").select(*[rows[c] for c in rows.columns], F.col("__gone").isNull().alias("__stays"))
+    fits = rows.withColumn("__fits", F.lit(True))
+    for fd, own in zip(fds, groups):
         x, y = _sides(fd)
         # the value of the rows that stay, or where none does, the most frequent one
-        counts = marked.groupBy(x.alias("__x"), y.alias("__y")).agg(F.struct(F.max("__stays").alias("__stays"), F.count(F.lit(1)).alias("__n")).alias("__weight"))
-        best = counts.groupBy("__x").agg(F.max(F.struct("__weight", "__y"))["__y"].alias("__best"))
-        joined = join_dimension(fits.withColumns({"__x": x, "__y": y}), best, "__x")
-        fits = joined.withColumn("__fits", F.col("__fits") & (F.col("__y") == F.col("__best"))).drop("__x", "__y", "__best")
-    return fits.withColumn("aside", ~F.col("__fits")).drop("__fits", "__stays")
+        in_conflict = join_dimension(marked.select(x.alias("__x"), y.alias("__y"), "__stays"), own, "__x", "left_semi")
+        counts = in_conflict.groupBy("__x", "__y").agg(F.struct(F.max("__stays").alias("__stays"), F.count(F.lit(1)).alias("__n")).alias("__weight"))
+        best = kept(counts.groupBy("__x").agg(F.max(F.struct("__weight", "__y"))["__y"].alias("__best")))
+        joined = join_dimension(fits.withColumns({"__x": x, "__y": y}), best, "__x", "left")
+        agrees = F.col("__best").isNull() | (F.col("__y") == F.col("__best"))
+        fits = joined.withColumn("__fits", F.col("__fits") & agrees).drop("__x", "__y", "__best")
+    return fits.withColumn("aside", ~F.col("__fits")).drop("__fits")

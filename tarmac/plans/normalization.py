@@ -16,7 +16,7 @@ from tarmac.operators import discovery, repair
 from tarmac.operators.dependencies import Dependency
 from tarmac.operators.joins import join_spreading_nulls
 from tarmac.session import prepare
-from tarmac.sources.catalog import TableStore
+from tarmac.sources.catalog import TableStore, kept
 from tarmac.sources.datasets import FD_DECLARATIONS, LEGACY_MANIFEST, SHEET_ROWS, read_table
 from tarmac.sources.saved_tables import SavedTables
 
@@ -390,7 +390,7 @@ def dependency_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     manifest, decls = _inputs(spark, data_dir)
     fds = [(fd.lhs, fd.rhs) for fd in decls.fds_with_ids(SPLIT_DECLARATIONS)]
-    judged = repair.set_aside(manifest.distinct().checkpoint(), fds, SPLIT_ORDER).checkpoint()
+    judged = kept(repair.set_aside(kept(manifest.distinct()), fds, SPLIT_ORDER))
     tables = repaired_tables(spark, data_dir)
     tables.save("manifest", judged.where("not aside").drop("aside"))
     tables.save("set_aside", judged.where("aside").drop("aside"))

@@ -114,3 +114,11 @@ def test_parts_and_frequent_values(spark, monkeypatch):
     monkeypatch.setattr(discovery, "LEAST_SETS", 1)
     monkeypatch.setattr(discovery, "FIRST_ROWS", 20)
     assert search() == whole
+
+
+def test_rows_without_conflicts_are_judged_where_they_are(spark):
+    rows = spark.range(200).selectExpr("id k", "cast(id % 50 as string) x", "if(id = 7, 'other', concat('y', id % 50)) y")
+    judged = repair.set_aside(rows, [(["x"], ["y"])], ["k"])
+    assert "hashpartitioning" not in judged._jdf.queryExecution().executedPlan().toString()
+    assert [r.k for r in judged.where("aside").collect()] == [7]
+    assert judged.count() == 200
